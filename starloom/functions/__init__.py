@@ -2,6 +2,7 @@
 
 from starloom.functions.text import (
     address_field,
+    after_first,
     coordinate_text,
     normalize_text,
     place_label_city,

@@ -31,6 +31,13 @@ def split_token(c: Column | str, sep: str, i: int) -> Column:
     return F.get(F.split(_col(c), re.escape(sep)), i)
 
 
+def after_first(c: Column | str, sep: str) -> Column:
+    """Text after the first ``sep``; NULL when ``sep`` does not occur."""
+    c = _col(c)
+    pos = F.instr(c, sep)
+    return F.when(pos > 0, F.substring(c, pos + len(sep), F.length(c)))
+
+
 def place_label_city(c: Column | str) -> Column:
     """City part of a 'CITY, ST note' label: text before the first comma, trimmed, lower-cased."""
     return F.lower(F.trim(split_token(c, ",", 0)))
