@@ -142,11 +142,12 @@ def _match_condition(left: DataFrame, right: DataFrame) -> Column:
 
 
 def matched_plays(play_rows: DataFrame, catalog: DataFrame, with_duration: bool = False) -> DataFrame:
-    """Plays joined to every catalogue record with the same title and artist name (exact text).
+    """Plays joined to each distinct (title, artist name, song id, artist id) with the same text.
 
-    ``with_duration`` also requires the record's duration to equal the play's
-    length exactly. Unmatched plays drop out; a play matching two records
-    gives two rows.
+    ``with_duration`` also requires the duration to equal the play's length
+    exactly. Unmatched plays drop out; a play matching two songs gives two
+    rows. Records repeated under another file name add nothing, which makes
+    no difference to distinct rows and distinct counts built on top.
     """
     cols = ["title", "artist_name", "song_id", "artist_id"] + (["duration"] if with_duration else [])
     keys = catalog.select(*cols).distinct()
@@ -167,8 +168,7 @@ def plays_left_rounded(play_rows: DataFrame, catalog: DataFrame) -> DataFrame:
 
     One row per matching record, or one row with NULL ids when none matches.
     """
-    keys = (catalog.select("title", "artist_name", rounded_duration("duration").alias("_dur"),
-                           "song_id", "artist_id").distinct())
+    keys = catalog.select("title", "artist_name", rounded_duration("duration").alias("_dur"), "song_id", "artist_id")
     p = play_rows.withColumn("_len", rounded_duration("length"))
     cond = _match_condition(p, keys) & (p["_len"] == keys["_dur"])
     return p.join(keys, cond, "left").drop("title", "artist_name", "_dur", "_len")
