@@ -15,7 +15,7 @@ from starloom.plans.arrivals.reports import strict_date
 from starloom.session import run_dir, use_utc
 from starloom.sources.sinks import layout_distributed
 
-# Known figures of the reference load (April 2016, air arrivals), used as default expectations.
+# Known figures of the April 2016 air-arrivals load, used as default expectations.
 EXPECTED_INVALID_STAYS = 268
 EXPECTED_FACT_ROWS = 2_994_504
 
