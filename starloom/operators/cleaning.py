@@ -38,27 +38,25 @@ def impute_mean(df: DataFrame, cols: list[str], complete_over: list[str] | None
 
     A row is complete when none of ``complete_over`` (default: every column)
     is NULL. Integer columns take the mean cut toward zero (2.9 gives 2). The
-    means form a one-row table that is broadcast to every task; nothing is
-    collected.
+    means come from one distributed aggregation whose single row (one number
+    per column) becomes literals of the fill expression.
     """
     complete_over = complete_over or df.columns
     complete = F.lit(True)
     for c in complete_over:
         complete = complete & F.col(c).isNotNull()
-    means = df.agg(*[F.avg(F.when(complete, F.col(c))).alias(f"_mean_{c}") for c in cols])
-    # The means are one row: an equi-join on a constant key broadcasts it.
-    joined = df.withColumn("_one", F.lit(1)).join(F.broadcast(means.withColumn("_one", F.lit(1))), "_one", "left")
+    means = df.agg(*[F.avg(F.when(complete, F.col(c))).alias(c) for c in cols]).first()
     kinds = dict(df.dtypes)
     filled = []
     for c in df.columns:
-        if c in cols:
-            mean = F.col(f"_mean_{c}")
+        if c in cols and means[c] is not None:
+            mean = means[c]
             if kinds[c] in ("int", "bigint", "smallint", "tinyint"):
-                mean = F.when(mean >= 0, F.floor(mean)).otherwise(F.ceil(mean))
-            filled.append(F.coalesce(F.col(c), mean.cast(df.schema[c].dataType)).alias(c))
+                mean = int(mean)
+            filled.append(F.coalesce(F.col(c), F.lit(mean).cast(df.schema[c].dataType)).alias(c))
         else:
             filled.append(F.col(c))
-    return joined.select(*filled)
+    return df.select(*filled)
 
 
 def keep_first_per_key(df: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:
