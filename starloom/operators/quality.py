@@ -68,6 +68,35 @@ def check_foreign_keys(fact: DataFrame, key: str, dim: DataFrame, dim_key: str)
     return fact.where(F.col(key).isNotNull()).join(keys, fact[key] == keys["_dk"], "left_anti")
 
 
+def check_contract(df: DataFrame, table: str, not_null: list[str] | None = None,
+                   unique: list[list[str]] | None = None, max_bytes: dict[str, int] | None = None) -> DataFrame:
+    """Declared constraints as counted violations: NOT NULL columns, UNIQUE (or primary) keys, text widths.
+
+    NULL and width rules share one aggregation; each unique key adds one
+    grouped count of repeated non-NULL key values.
+    """
+    counts: dict[str, Column] = {}
+    for c in not_null or []:
+        counts[f"not_null:{c}"] = F.col(c).isNull()
+    for c, w in (max_bytes or {}).items():
+        counts[f"max_bytes:{c}"] = F.octet_length(F.col(c)) > w
+    checks = TableChecks(table, df, counts=counts, not_empty=False)
+    parts = [checks.report()] if counts else []
+    for key in unique or []:
+        present = F.lit(True)
+        for k in key:
+            present = present & F.col(k).isNotNull()
+        dup = (df.where(present).groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+               .agg(F.count(F.lit(1)).cast("long").alias("failures"))
+               .select(F.lit(table).alias("table_name"), F.lit("unique:" + ",".join(key)).alias("check_name"),
+                       "failures", (F.col("failures") == 0).alias("passed")))
+        parts.append(dup)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 @dataclass
 class TableChecks:
     """Rules for one table, evaluated in one aggregation.

@@ -48,6 +48,11 @@ def join_enrich_keys(fact: DataFrame, key: Column | str, key_name: str, attrs: D
         if attr_key != key_name else keys.join(attrs, key_name, "left")
 
 
+def join_tuple_in(df: DataFrame, tuples: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows of ``df`` whose ``cols`` equal one of the rows of ``tuples`` (a row-valued IN)."""
+    return df.join(tuples.select(*cols).distinct(), cols, "left_semi")
+
+
 def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order``; planned as a per-task top-k followed by a final merge."""
     return df.orderBy(*order).limit(k)

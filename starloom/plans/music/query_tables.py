@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starloom.operators.merge import merge_last_write_wins
 from starloom.plans.music import model as m
 from starloom.session import run_dir, use_utc
-from starloom.sources.sinks import layout_query_table, scan_csv_typed, sink_csv
+from starloom.sources.sinks import NULL_MARKER, layout_query_table, scan_csv_typed, sink_csv
 
 EXTRACT_COLUMNS = ["artist", "firstName", "gender", "itemInSession", "lastName", "length", "level",
                    "location", "sessionId", "song", "userId"]
@@ -210,7 +210,7 @@ def music_query_tables_load(spark: SparkSession, data_dir: str, out_dir: str | N
     use_utc(spark)
     out = out_dir or run_dir(spark, "music_query_tables")
     extract = event_extract(m.read_log(spark, data_dir), keep_order=True)
-    sink_csv(extract.select(*EXTRACT_COLUMNS), f"{out}/event_extract", quote_all=True)
+    sink_csv(extract.select(*EXTRACT_COLUMNS), f"{out}/event_extract", quote_all=True, null_value=NULL_MARKER)
     layout_query_table(by_session_item(extract), ["session_id"], ["item_in_session"]) \
         .write.mode("overwrite").parquet(f"{out}/plays_by_session_item")
     layout_query_table(by_user_session(extract), ["user_id", "session_id"], ["item_in_session"]) \
@@ -219,7 +219,7 @@ def music_query_tables_load(spark: SparkSession, data_dir: str, out_dir: str | N
         .write.mode("overwrite").parquet(f"{out}/listeners_by_song")
     schema = ("artist string, firstName string, gender string, itemInSession int, lastName string, "
               "length double, level string, location string, sessionId long, song string, userId long")
-    return scan_csv_typed(spark, f"{out}/event_extract", schema)
+    return scan_csv_typed(spark, f"{out}/event_extract", schema, null_value=NULL_MARKER)
 
 
 MUSIC_QUERY_TABLES_LOAD_SQL = """

@@ -66,11 +66,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the shared checkpoint folder and cut its lineage.
+    """Write ``df`` as Parquet to a fresh folder under the shared folder and read it back.
 
     Use it where a result feeds several passes and must read the same in each
     (numbering, two-pass keys), or where a lost executor should not replay a
-    long plan.
+    long plan. Parquet keeps the copy columnar and compressed, and later
+    passes read only the columns they need.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_dir(spark, "lineage")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

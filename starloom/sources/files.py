@@ -50,8 +50,8 @@ def scan_lines(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     Each file is read whole and split in its task, so line numbers are exact;
     a single file must fit in one task's memory.
     """
-    whole = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", pattern).text(root)
+    whole = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
+             .text(root, wholetext=True)
              .select(F.col("_metadata.file_path").alias("file_name"), F.col("value")))
     lines = whole.select("file_name", F.posexplode(F.split(F.col("value"), "\r?\n")).alias("pos", "line"))
     return lines.where(~((F.col("line") == "") & (F.col("pos") > 0))) \
@@ -106,3 +106,29 @@ def file_manifest(spark: SparkSession, root: str, pattern: str = "*") -> DataFra
     """Input files below ``root`` matching ``pattern``: path and size in bytes."""
     return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
             .load(root).select("path", "length"))
+
+
+def scan_csv_header(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """CSV whose header names the columns; every column is read as text, quotes honoured."""
+    return spark.read.option("header", True).option("sep", sep).option("escape", '"').option("multiLine", True).csv(path)
+
+
+def scan_csv_positional(spark: SparkSession, root: str, columns: dict[int, tuple[str, str]],
+                        pattern: str = "*.csv") -> DataFrame:
+    """CSV files below ``root`` (header skipped), picking and typing fields by position.
+
+    ``columns`` maps a 0-based field position to (name, type). Fields are read
+    as text and cast with ``try_cast``, so a bad value becomes NULL.
+    """
+    raw = (spark.read.option("header", True).option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
+           .option("multiLine", True).csv(root))
+    names = raw.columns
+    return raw.select(*[F.col(f"`{names[i]}`").try_cast(t).alias(n) for i, (n, t) in sorted(columns.items())])
+
+
+def scan_parquet_by_name(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Parquet (partition columns included) resolved to a declared schema by column name, not position."""
+    df = spark.read.parquet(path)
+    have = {c.lower(): c for c in df.columns}
+    return df.select(*[(F.col(f"`{have[f.name.lower()]}`").cast(f.dataType) if f.name.lower() in have
+                        else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields])

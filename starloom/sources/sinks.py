@@ -26,16 +26,31 @@ def sink_partitioned(df: DataFrame, path: str, cols: list[str], dynamic: bool =
     writer.parquet(path)
 
 
-def sink_csv(df: DataFrame, path: str, quote_all: bool = False) -> None:
-    """CSV with a header, optionally quoting every field; text is written exactly, spaces included."""
-    (df.write.mode("overwrite").option("header", True).option("quoteAll", quote_all)
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+# Marker that keeps NULL apart from the empty string in quoted CSV.
+NULL_MARKER = "\\N"
 
 
-def scan_csv_typed(spark: SparkSession, path: str, schema: str, sep: str = ",", header: bool = True) -> DataFrame:
+def sink_csv(df: DataFrame, path: str, quote_all: bool = False, null_value: str | None = None) -> None:
+    """CSV with a header, optionally quoting every field; text is written exactly, spaces included.
+
+    ``null_value`` writes NULL as a marker (such as ``NULL_MARKER``) so that it
+    reads back as NULL while an empty string reads back as empty.
+    """
+    writer = (df.write.mode("overwrite").option("header", True).option("quoteAll", quote_all)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    if null_value is not None:
+        writer = writer.option("nullValue", null_value)
+    writer.csv(path)
+
+
+def scan_csv_typed(spark: SparkSession, path: str, schema: str, sep: str = ",", header: bool = True,
+                   null_value: str | None = None) -> DataFrame:
     """Typed CSV that keeps text exactly (spaces, quoted line breaks)."""
-    return (spark.read.schema(schema).option("header", header).option("sep", sep).option("multiLine", True)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    reader = (spark.read.schema(schema).option("header", header).option("sep", sep).option("multiLine", True)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    return reader.csv(path)
 
 
 def layout_query_table(df: DataFrame, partition_key: list[str], clustering: list[str],
@@ -97,3 +112,21 @@ def load_table(spark: SparkSession, df: DataFrame, path: str, mode: str, columns
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return spark.read.parquet(path)
+
+
+def reset_tables(spark: SparkSession, specs: dict[str, str], location: str, drop: bool = True) -> None:
+    """Drop and recreate catalog tables from ``name -> DDL column list`` specs, stored under ``location``.
+
+    With ``drop=False`` only missing tables are created.
+    """
+    for name, columns in specs.items():
+        if drop:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{location}/{name}'")
+
+
+def sql_over_views(spark: SparkSession, tables: dict[str, DataFrame], sql: str) -> DataFrame:
+    """Name DataFrames as temporary views and run one SQL statement over them."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
