@@ -135,3 +135,35 @@ UNION ALL SELECT 'artists', count(*) FROM (
   SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, artist_longitude FROM song_catalog)
 UNION ALL SELECT 'time', count(*) FROM (SELECT DISTINCT start_time FROM {_START_TIMES})
 """
+
+
+def artist_location_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artists whose catalogue records disagree on location or coordinates.
+
+    Such artists appear more than once in a distinct-row artist table and can
+    inflate joins; the keyed artist dimension takes the last record's place.
+    """
+    use_utc(spark)
+    cat = m.read_catalog(spark, data_dir)
+    place = F.struct("artist_location", "artist_latitude", "artist_longitude")
+    grouped = cat.groupBy("artist_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_distinct(place).alias("places"),
+        F.min_by("artist_location", "file_name").alias("first_location"),
+        F.max_by("artist_location", "file_name").alias("last_location"))
+    return grouped.where(F.col("places") > 1)
+
+
+ARTIST_LOCATION_CONFLICTS_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY file_name) AS f,
+            row_number() OVER (PARTITION BY artist_id ORDER BY file_name DESC) AS l
+  FROM song_catalog),
+g AS (
+  SELECT artist_id, count(*) AS records,
+         count(DISTINCT struct_pack(a := artist_location, b := artist_latitude, c := artist_longitude)) AS places,
+         any_value(artist_location) FILTER (WHERE f = 1) AS first_location,
+         any_value(artist_location) FILTER (WHERE l = 1) AS last_location
+  FROM r GROUP BY artist_id)
+SELECT * FROM g WHERE places > 1
+"""

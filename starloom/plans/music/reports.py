@@ -218,3 +218,36 @@ GROUP BY f.artist_id, a.artist_name
 ORDER BY songcount DESC, f.artist_id
 LIMIT 5
 """
+
+
+# ---------------------------------------------------------------- data-quality views of matching
+
+def play_length_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (artist, song): plays matched on title and artist, how many also match a duration exactly,
+    and the largest gap (seconds) between a play's length and its closest catalogue duration.
+
+    Explains why a join that also requires equal durations drops plays.
+    """
+    log, cat = _inputs(spark, data_dir)
+    plays = m.unique_lines(m.plays(log)).select("file_name", "line_no", "artist", "song", "length")
+    keys = cat.select("title", "artist_name", "duration").distinct()
+    joined = plays.join(keys, (plays["song"] == keys["title"]) & (plays["artist"] == keys["artist_name"]))
+    per_play = joined.groupBy("file_name", "line_no", "artist", "song").agg(
+        F.min(F.abs(F.col("length") - F.col("duration"))).alias("gap"))
+    return per_play.groupBy("artist", "song").agg(
+        F.count(F.lit(1)).alias("matched_plays"),
+        F.count_if(F.col("gap") == 0).alias("exact_plays"),
+        F.max("gap").alias("max_gap_seconds"))
+
+
+PLAY_LENGTH_MISMATCHES_SQL = """
+WITH p AS (SELECT DISTINCT ON (file_name, line_no) * FROM play_log WHERE page = 'NextSong'),
+k AS (SELECT DISTINCT title, artist_name, duration FROM song_catalog),
+per_play AS (
+  SELECT p.file_name, p.line_no, p.artist, p.song, min(abs(p.length - k.duration)) AS gap
+  FROM p JOIN k ON p.song = k.title AND p.artist = k.artist_name
+  GROUP BY 1, 2, 3, 4)
+SELECT artist, song, count(*) AS matched_plays, count(*) FILTER (WHERE gap = 0) AS exact_plays,
+       max(gap) AS max_gap_seconds
+FROM per_play GROUP BY artist, song
+"""

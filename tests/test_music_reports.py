@@ -16,6 +16,7 @@ CASES = [
     ("plays_by_level", r.plays_by_level, r.PLAYS_BY_LEVEL_SQL, False),
     ("traffic_by_hour", r.traffic_by_hour, r.TRAFFIC_BY_HOUR_SQL, True),
     ("top_artists", r.top_artists, r.TOP_ARTISTS_SQL, True),
+    ("play_length_mismatches", r.play_length_mismatches, r.PLAY_LENGTH_MISMATCHES_SQL, False),
 ]
 
 

@@ -17,6 +17,7 @@ CASES = [
     ("time_dimension", d.time_dimension, d.TIME_DIMENSION_SQL, False),
     ("latest_start_times", d.latest_start_times, d.LATEST_START_TIMES_SQL, True),
     ("star_row_counts", d.star_row_counts, d.STAR_ROW_COUNTS_SQL, False),
+    ("artist_location_conflicts", d.artist_location_conflicts, d.ARTIST_LOCATION_CONFLICTS_SQL, False),
     ("session_summary", a.session_summary, a.SESSION_SUMMARY_SQL, False),
     ("daily_active_users", a.daily_active_users, a.DAILY_ACTIVE_USERS_SQL, False),
     ("plan_upgrades", a.plan_upgrades, a.PLAN_UPGRADES_SQL, False),
