@@ -12,7 +12,7 @@ from starloom.plans.arrivals import base as b
 from starloom.plans.arrivals import cleaning as c
 from starloom.plans.arrivals import star as s
 from starloom.plans.arrivals.reports import strict_date
-from starloom.session import run_dir, use_utc
+from starloom.session import cut_lineage, run_dir, use_utc
 from starloom.sources.sinks import layout_distributed
 
 # Known figures of the April 2016 air-arrivals load, used as default expectations.
@@ -166,22 +166,24 @@ def arrivals_colocated_layout(spark: SparkSession, data_dir: str, buckets: int =
     """Store fact and tourist tables bucketed on Tourist_id and join them without a shuffle.
 
     Both tables get the same number of buckets; the fact's buckets are sorted
-    by arrival date for range skipping. The small date dimension is joined by
-    broadcast. Returns one row per cleaned arrival.
+    by arrival date for range skipping. The pair is joined by sort-merge over
+    the co-located buckets (neither side is broadcast, since both grow with
+    the data). The date dimension, one row per calendar day, is stored too and
+    broadcast to every task. Returns one row per cleaned arrival.
     """
     use_utc(spark)
     out = out_dir or run_dir(spark, "arrivals_layout")
-    arrivals = c.clean_arrival_rows(b.read_arrivals(spark, data_dir), b.read_codes(spark, data_dir))
+    arrivals = cut_lineage(c.clean_arrival_rows(b.read_arrivals(spark, data_dir), b.read_codes(spark, data_dir)))
     suffix = uuid.uuid4().hex[:12]
     fact_name, tourist_name = f"arrivals_fact_{suffix}", f"arrivals_tourist_{suffix}"
-    fact = s.arrivals_fact(arrivals)
-    layout_distributed(fact, fact_name, "Tourist_id", "arrivedate_id", buckets, f"{out}/fact")
+    layout_distributed(s.arrivals_fact(arrivals), fact_name, "Tourist_id", "arrivedate_id", buckets, f"{out}/fact")
     layout_distributed(s.tourist_dim(arrivals), tourist_name, "Tourist_id", None, buckets, f"{out}/tourist")
-    dates = arrivals.select(F.col("arrival_date")).distinct().select(
-        F.date_format("arrival_date", "yyyy-MM-dd").alias("arrivedate_id"))
-    f_t = spark.table(fact_name).alias("f").join(spark.table(tourist_name).alias("t"), "Tourist_id")
-    f_t = f_t.join(F.broadcast(dates), "arrivedate_id", "left_semi")
-    return f_t.select("Tourist_id", "arrivedate_id", "departdate", "gender", "Visa", "age")
+    arrivals.select(F.date_format("arrival_date", "yyyy-MM-dd").alias("arrivedate_id")).distinct() \
+        .write.mode("overwrite").parquet(f"{out}/arrival_date")
+    dates = spark.read.parquet(f"{out}/arrival_date")
+    joined = spark.table(fact_name).hint("merge").join(spark.table(tourist_name), "Tourist_id")
+    joined = joined.join(F.broadcast(dates), "arrivedate_id", "left_semi")
+    return joined.select("Tourist_id", "arrivedate_id", "departdate", "gender", "Visa", "age")
 
 
 ARRIVALS_COLOCATED_LAYOUT_SQL = "WITH" + b.AIR_ARRIVALS_CTE + "," + b.numeric_book_cte("visa") + f"""

@@ -32,3 +32,18 @@ def test_play_filter_and_pruning_reach_scan(spark):
     assert "PushedFilters: [IsNotNull(page), EqualTo(page,NextSong)]" in plan
     scan = [line for line in plan.splitlines() if "ReadSchema" in line][0]
     assert "userAgent" not in scan and "registration" not in scan
+
+
+def test_colocated_fact_and_tourist_join_without_shuffle(spark, tmp_path):
+    from starloom.plans.arrivals import checks as ck
+
+    plan = _plan(ck.arrivals_colocated_layout(spark, sf_dir("sf0.01"), buckets=4, out_dir=str(tmp_path / "lay")))
+    assert "SortMergeJoin" in plan
+    assert "Exchange hashpartitioning" not in plan
+    assert "Bucketed: true" in _formatted(ck.arrivals_colocated_layout(spark, sf_dir("sf0.001"), buckets=4,
+                                                                       out_dir=str(tmp_path / "lay2")))
+
+
+def _formatted(df) -> str:
+    return df._jdf.queryExecution().explainString(
+        df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
