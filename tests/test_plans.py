@@ -47,3 +47,19 @@ def test_colocated_fact_and_tourist_join_without_shuffle(spark, tmp_path):
 def _formatted(df) -> str:
     return df._jdf.queryExecution().explainString(
         df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+
+
+@pytest.mark.parametrize("job", [r.top_songs_by_listeners, d.user_dimension, a.plan_upgrades, st.airport_dimension],
+                         ids=lambda j: j.__name__)
+def test_results_do_not_depend_on_partitioning(spark, job):
+    from tests.conftest import assert_same_rows, rows_of_spark
+
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for n in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(rows_of_spark(job(spark, sf_dir("odd"))))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert_same_rows(results[0], results[1])
