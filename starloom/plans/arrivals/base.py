@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from starloom.functions.text import NIL
 from starloom.functions.time import date_key, day_offset_to_date
 from starloom.operators.cleaning import keep_last_per_key
-from starloom.operators.relational import bounded_broadcast
 from starloom.sources.tables import read_table
 
 NO_RECORD = "No record"
@@ -27,16 +26,38 @@ def read_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "code_labels")
 
 
-def codebook(codes: DataFrame, book: str) -> DataFrame:
+def codebook_table(codes: DataFrame, book: str) -> DataFrame:
     """One (code, label) row per code of one codebook; a code listed twice takes the byte-smallest label.
 
     Numeric codebooks key on the code read as a number, so ``132.0`` finds
-    ``'132'``. The lookup's size is checked before it is broadcast.
+    ``'132'``.
     """
     rows = codes.where(F.col("codebook") == book)
     key = F.col("code").try_cast("double") if book in NUMERIC_BOOKS else F.col("code")
-    table = rows.groupBy(key.alias("code")).agg(F.min("label").alias("label")).where(F.col("code").isNotNull())
-    return bounded_broadcast(table, CODEBOOK_ROW_LIMIT)
+    return rows.groupBy(key.alias("code")).agg(F.min("label").alias("label")).where(F.col("code").isNotNull())
+
+
+class Codebooks:
+    """The lookups of one code_labels table.
+
+    The size of every codebook is counted in one small job (one row per
+    codebook comes back); a lookup is broadcast only when its count is within
+    ``CODEBOOK_ROW_LIMIT``, otherwise the planner joins it like any table.
+    """
+
+    def __init__(self, codes: DataFrame):
+        self.codes = codes
+        self._sizes: dict[str, int] | None = None
+
+    def sizes(self) -> dict[str, int]:
+        if self._sizes is None:
+            counted = self.codes.groupBy("codebook").agg(F.count(F.lit(1)).alias("n")).collect()
+            self._sizes = {r["codebook"]: r["n"] for r in counted}
+        return self._sizes
+
+    def __getitem__(self, book: str) -> DataFrame:
+        table = codebook_table(self.codes, book)
+        return F.broadcast(table) if self.sizes().get(book, 0) <= CODEBOOK_ROW_LIMIT else table
 
 
 def decode(df: DataFrame, col: str, table: DataFrame, out: str, default: str | None = NO_RECORD) -> DataFrame:
@@ -92,9 +113,9 @@ def whole(c: str, kind: str = "int", null_as_zero: bool = False) -> Column:
     return v.try_cast(kind)
 
 
-def with_port_city(df: DataFrame, codes: DataFrame, out: str = "portOfEntryCity") -> DataFrame:
+def with_port_city(df: DataFrame, books: Codebooks, out: str = "portOfEntryCity") -> DataFrame:
     """Add the port-of-entry city decoded from i94port (unknown ports give 'no record')."""
-    return decode(df, "i94port", codebook(codes, "port"), "_port_label").withColumn(
+    return decode(df, "i94port", books["port"], "_port_label").withColumn(
         out, port_city("_port_label")).drop("_port_label")
 
 

@@ -36,12 +36,13 @@ def clean_arrival_rows(raw: DataFrame, codes: DataFrame) -> DataFrame:
     dates, and missing text becomes 'Nil'. Adds year and month of arrival
     for partitioning.
     """
+    books = b.Codebooks(codes)
     rows = b.air_arrivals(raw)
-    rows = b.decode(rows, "i94cit", b.codebook(codes, "country"), "citizenship")
-    rows = b.decode(rows, "i94res", b.codebook(codes, "country"), "resident")
-    rows = b.decode(rows, "i94visa", b.codebook(codes, "visa"), "visa")
-    rows = b.decode(rows, "i94mode", b.codebook(codes, "mode"), "mode")
-    rows = b.decode(rows, "i94port", b.codebook(codes, "port"), "port_label")
+    rows = b.decode(rows, "i94cit", books["country"], "citizenship")
+    rows = b.decode(rows, "i94res", books["country"], "resident")
+    rows = b.decode(rows, "i94visa", books["visa"], "visa")
+    rows = b.decode(rows, "i94mode", books["mode"], "mode")
+    rows = b.decode(rows, "i94port", books["port"], "port_label")
     second = F.trim(split_token("port_label", ",", 1))
     port_state = F.coalesce(F.when(F.get(F.split(second, " "), 0) != "", F.upper(F.get(F.split(second, " "), 0))),
                             F.lit(NIL))

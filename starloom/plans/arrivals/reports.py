@@ -115,13 +115,13 @@ def decode_arrival_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arrival record (repeats kept) with its country, visa, mode and port codes replaced by labels."""
     use_utc(spark)
     raw = b.read_arrivals(spark, data_dir)
-    codes = b.read_codes(spark, data_dir)
+    books = b.Codebooks(b.read_codes(spark, data_dir))
     rows = raw.select("_c0", "cicid", "i94cit", "i94res", "i94visa", "i94mode", "i94port")
-    rows = b.decode(rows, "i94cit", b.codebook(codes, "country"), "citizenship")
-    rows = b.decode(rows, "i94res", b.codebook(codes, "country"), "resident")
-    rows = b.decode(rows, "i94visa", b.codebook(codes, "visa"), "visa")
-    rows = b.decode(rows, "i94mode", b.codebook(codes, "mode"), "mode")
-    rows = b.decode(rows, "i94port", b.codebook(codes, "port"), "port")
+    rows = b.decode(rows, "i94cit", books["country"], "citizenship")
+    rows = b.decode(rows, "i94res", books["country"], "resident")
+    rows = b.decode(rows, "i94visa", books["visa"], "visa")
+    rows = b.decode(rows, "i94mode", books["mode"], "mode")
+    rows = b.decode(rows, "i94port", books["port"], "port")
     return rows.select("_c0", "cicid", "citizenship", "resident", "visa", "mode", "port")
 
 
@@ -147,8 +147,8 @@ def approx_stay_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10
     its stays in one place.
     """
     air = _air(spark, data_dir)
-    codes = b.read_codes(spark, data_dir)
-    rows = b.decode(air, "i94visa", b.codebook(codes, "visa"), "visa")
+    books = b.Codebooks(b.read_codes(spark, data_dir))
+    rows = b.decode(air, "i94visa", books["visa"], "visa")
     stays = rows.where(F.col("depdate").isNotNull() & (F.col("depdate") != 0) & (F.col("depdate") >= F.col("arrdate")))
     stays = stays.select("visa", F.datediff(b.departure_date(), b.arrival_date()).cast("double").alias("stay_days"))
     q = F.percentile_approx("stay_days", [0.5, 0.9], accuracy)
@@ -159,7 +159,7 @@ def approx_stay_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10
 def arrivals_by_port_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Air arrivals per port city and arrival month: count, distinct citizenships and mean reported age."""
     air = _air(spark, data_dir)
-    rows = b.with_port_city(air, b.read_codes(spark, data_dir), "port_city")
+    rows = b.with_port_city(air, b.Codebooks(b.read_codes(spark, data_dir)), "port_city")
     arrival = b.arrival_date()
     return rows.groupBy("port_city", F.year(arrival).alias("year"), F.month(arrival).alias("month")).agg(
         F.count(F.lit(1)).alias("arrivals"), F.count_distinct("i94cit").alias("citizenships"),
