@@ -86,7 +86,7 @@ def clean_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     use_utc(spark)
     out = out_dir or run_dir(spark, "clean_arrivals")
     rows = clean_arrival_rows(b.read_arrivals(spark, data_dir), b.read_codes(spark, data_dir))
-    rows.repartition("year", "month").write.mode("overwrite").partitionBy("year", "month").parquet(out)
+    rows.hint("rebalance", "year", "month").write.mode("overwrite").partitionBy("year", "month").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -289,7 +289,7 @@ def clean_temperatures(spark: SparkSession, data_dir: str, out_dir: str | None =
     use_utc(spark)
     out = out_dir or run_dir(spark, "clean_temperatures")
     rows = clean_temperature_rows(read_table(spark, data_dir, "land_temperatures"))
-    rows.repartition("year").write.mode("overwrite").partitionBy("year").parquet(out)
+    rows.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(out)
     back = spark.read.parquet(out)
     return back.select("id", "dt", "AverageTemperature", "AverageTemperatureUncertainty", "Country", "state",
                        F.col("year").cast("int").alias("year"))

@@ -132,16 +132,17 @@ def music_lake_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     log, cat = m.read_log(spark, data_dir), m.read_catalog(spark, data_dir)
     plays = m.plays(log)
     songs = m.distinct_songs(cat)
-    songs.repartition("year", "artist_id").write.mode("overwrite").partitionBy("year", "artist_id") \
+    songs.hint("rebalance", "year", "artist_id").write.mode("overwrite").partitionBy("year", "artist_id") \
         .parquet(f"{out}/songs")
     _write(m.distinct_artists(cat), f"{out}/artists")
     _write(m.distinct_users(plays), f"{out}/users")
     time = m.time_dimension_from(plays.select(m.start_second().alias("start_time")), "monday")
-    time.repartition("year", "month").write.mode("overwrite").partitionBy("year", "month").parquet(f"{out}/time")
+    (time.hint("rebalance", "year", "month").write.mode("overwrite").partitionBy("year", "month")
+     .parquet(f"{out}/time"))
     matched = m.matched_plays(plays, cat, with_duration=True)
     fact = matched.select(*m.fact_columns(matched)).distinct()
     fact = fact.withColumn("year", F.year("start_time")).withColumn("month", F.month("start_time"))
-    fact.repartition("year", "month").write.mode("overwrite").partitionBy("year", "month") \
+    fact.hint("rebalance", "year", "month").write.mode("overwrite").partitionBy("year", "month") \
         .parquet(f"{out}/songplays")
     back = spark.read.parquet(f"{out}/songplays")
     return back.select(*m.FACT_COLUMNS, F.col("year").cast("int").alias("year"),
@@ -337,7 +338,7 @@ def backfill(spark: SparkSession, fact_path: str, rows: DataFrame, first: str, l
     existing = cut_lineage(existing)
     fresh = merge_insert_ignore(None, rows.where(_in_range(first, last)), ["songplay_id"], hash_key_order())
     fresh = fresh.join(existing, "songplay_id", "left_anti").select(*HASHED_COLUMNS, "load_date")
-    (fresh.repartition("load_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (fresh.hint("rebalance", "load_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_date").parquet(fact_path))
 
 
@@ -352,7 +353,7 @@ def music_backfill(spark: SparkSession, data_dir: str, first: str = "2018-11-10"
     rows = cut_lineage(rows)
     outside = merge_insert_ignore(None, rows.where(~_in_range(first, last)), ["songplay_id"], hash_key_order())
     fact_path = f"{out}/songplays"
-    (outside.select(*HASHED_COLUMNS, "load_date").repartition("load_date").write.mode("overwrite")
+    (outside.select(*HASHED_COLUMNS, "load_date").hint("rebalance", "load_date").write.mode("overwrite")
      .partitionBy("load_date").parquet(fact_path))
     backfill(spark, fact_path, rows, first, last)
     back = spark.read.parquet(fact_path)

@@ -81,7 +81,7 @@ def log_dedup_by_day(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out = out_dir or run_dir(spark, "log_by_day")
     log = m.read_log(spark, data_dir)
     rows = m.unique_lines(log).withColumn("event_date", F.to_date(F.timestamp_millis("ts")))
-    (rows.repartition("event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rows.hint("rebalance", "event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date").parquet(out))
     back = spark.read.parquet(out)
     cols = ["file_name", "line_no", "event_date"] + [c for c in log.columns if c not in ("file_name", "line_no")]

@@ -16,11 +16,13 @@ def sink_parquet(df: DataFrame, path: str) -> None:
 def sink_partitioned(df: DataFrame, path: str, cols: list[str], dynamic: bool = False) -> None:
     """Write Parquet partitioned by ``cols``.
 
-    Rows are first clustered by the partition columns so each task writes few
-    folders (no small-file explosion). ``dynamic`` replaces only the partitions
-    present in ``df`` and leaves the rest of the folder untouched.
+    A rebalance hint clusters rows by the partition columns, so each task
+    writes few folders, while adaptive execution splits a partition value
+    that holds too many rows (one busy month) over several tasks instead of
+    one. ``dynamic`` replaces only the partitions present in ``df`` and
+    leaves the rest of the folder untouched.
     """
-    writer = df.repartition(*[F.col(c) for c in cols]).write.mode("overwrite").partitionBy(*cols)
+    writer = df.hint("rebalance", *cols).write.mode("overwrite").partitionBy(*cols)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
