@@ -62,17 +62,20 @@ FROM p GROUP BY 1, 2
 """
 
 
-def level_upgrades(rows: DataFrame, chunk_ms: int = 3_600_000) -> DataFrame:
+def level_upgrades(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     """Each row where a user's level goes from 'free' to 'paid', with the start of the free run before it.
 
     ``rows`` hold userId, level and the columns of the event order. The scan
-    runs in two levels so that no single user's rows meet in one task: first
-    per (user, hour of ts), keeping only the rows that open a run inside their
-    hour; then per user over those run openers, whose number is bounded by
-    the user's active hours plus level changes, not by their row count.
+    runs in two levels so that no user's rows, however many, meet in one
+    task. Rows are range-partitioned on (user, event order) into balanced
+    chunks; inside each chunk only the rows that open a run (first of the
+    user in the chunk, or a level change) are kept. A per-user scan over those
+    run openers, whose number is bounded by the user's chunks plus level
+    changes, then finds upgrades and where each free run began.
     """
+    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c) for c in m.EVENT_ORDER]
-    chunked = rows.withColumn("_chunk", F.floor(F.col("ts") / F.lit(chunk_ms)))
+    chunked = rows.repartitionByRange(n, F.col("userId"), *order).withColumn("_chunk", F.spark_partition_id())
     in_chunk = Window.partitionBy("userId", "_chunk").orderBy(*order)
     openers = (chunked.withColumn("_prev", F.lag("level").over(in_chunk))
                .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("level")))

@@ -52,3 +52,17 @@ def test_approx_listeners_within_error(spark):
     assert set(got) == set(exact)
     for k, n in exact.items():
         assert abs(got[k] - n) <= 0.05 * n, (k, got[k], n)
+
+
+def test_upgrades_split_over_many_chunks_match_one_chunk(spark):
+    from pyspark.sql import functions as F
+
+    from starloom.plans.music import model as m
+
+    log = m.read_log(spark, sf_dir("sf0.01"))
+    rows = m.unique_lines(log.where((F.col("userId") != "") & F.col("level").isNotNull())) \
+        .select("userId", "level", *m.EVENT_ORDER)
+    many = rows_of_spark(a.level_upgrades(rows, partitions=64))
+    one = rows_of_spark(a.level_upgrades(rows, partitions=1))
+    assert_same_rows(many, one)
+    assert len(many) > 0
