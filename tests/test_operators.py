@@ -184,8 +184,9 @@ def _brute_nearest(points, places, max_km):
     return out
 
 
+@pytest.mark.parametrize("levels", [1, 3])
 @pytest.mark.parametrize("max_km", [5.0, 50.0, 400.0])
-def test_nearest_place_equals_brute_force(spark, max_km):
+def test_nearest_place_equals_brute_force(spark, max_km, levels):
     rng = random.Random(int(max_km))
     places = [(i, rng.uniform(-89.9, 89.9), rng.uniform(-180, 180)) for i in range(300)]
     # Points near the antimeridian and the poles, plus random ones.
@@ -194,7 +195,8 @@ def test_nearest_place_equals_brute_force(spark, max_km):
     points += [(500, 10.0, -179.99), (501, 89.95, 170.0), (502, -89.97, -90.0), (503, 0.0, 0.0)]
     pts = spark.createDataFrame(points, "id long, lat double, lon double")
     pls = spark.createDataFrame(places, "pid long, plat double, plon double")
-    got = {r.id: r.pid for r in nearest_place(pts, "id", "lat", "lon", pls, "pid", "plat", "plon", [], max_km)
+    got = {r.id: r.pid for r in nearest_place(pts, "id", "lat", "lon", pls, "pid", "plat", "plon", [], max_km,
+                                                   levels=levels)
            .select("id", "pid").collect()}
     assert got == _brute_nearest(points, places, max_km)
 
