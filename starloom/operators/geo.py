@@ -57,7 +57,7 @@ def _pairs_within(points: DataFrame, places: DataFrame, radius_km: float) -> Dat
 
 def nearest_place(points: DataFrame, point_id: str, lat: str, lon: str, places: DataFrame, place_id: str,
                   place_lat: str, place_lon: str, carry: list[str], max_km: float,
-                  distance_col: str = "distance_km", levels: int = 3) -> DataFrame:
+                  distance_col: str = "distance_km", levels: int = 2) -> DataFrame:
     """Attach to each point the nearest place within ``max_km`` (ties to the smaller place id).
 
     The search is exact and runs from fine to coarse: radii ``max_km / 4**i``
