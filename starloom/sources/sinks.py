@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,12 +121,14 @@ def load_table(spark: SparkSession, df: DataFrame, path: str, mode: str, columns
 def reset_tables(spark: SparkSession, specs: dict[str, str], location: str, drop: bool = True) -> None:
     """Drop and recreate catalog tables from ``name -> DDL column list`` specs, stored under ``location``.
 
-    With ``drop=False`` only missing tables are created.
+    A recreated table gets a fresh folder, so it starts empty without deleting
+    any earlier files. With ``drop=False`` only missing tables are created.
     """
     for name, columns in specs.items():
         if drop:
             spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{location}/{name}'")
+        folder = f"{location}/{name}/{uuid.uuid4().hex}"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{folder}'")
 
 
 def sql_over_views(spark: SparkSession, tables: dict[str, DataFrame], sql: str) -> DataFrame:
