@@ -14,7 +14,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.text import play_key_hash
 from starloom.operators.keys import key_sequence, next_key_start
 from starloom.operators.merge import merge_insert_ignore, merge_update_columns
 from starloom.operators.quality import check_not_empty
