@@ -90,6 +90,37 @@ def clean_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return spark.read.parquet(out)
 
 
+CLEAN_ARRIVALS_SQL = "WITH" + b.AIR_ARRIVALS_CTE + "," + b.numeric_book_cte("country") + "," + \
+    b.numeric_book_cte("visa") + "," + b.numeric_book_cte("mode") + "," + b.PORT_LABELS_CTE + f""",
+labelled AS (
+  SELECT a.*, coalesce(p.label, 'No record') AS port_label, ci.label AS cit, re.label AS res, v.label AS vis,
+         m.label AS md
+  FROM air a
+  LEFT JOIN ports p ON p.code = a.i94port
+  LEFT JOIN country_book ci ON ci.code = a.i94cit
+  LEFT JOIN country_book re ON re.code = a.i94res
+  LEFT JOIN visa_book v ON v.code = a.i94visa
+  LEFT JOIN mode_book m ON m.code = a.i94mode)
+SELECT CAST(cicid AS BIGINT) AS cicid, coalesce(cit, 'No record') AS citizenship,
+       coalesce(res, 'No record') AS resident, i94port AS port_code,
+       lower(trim(split_part(port_label, ',', 1))) AS port_city,
+       coalesce(nullif(upper(split_part(trim(split_part(port_label, ',', 2)), ' ', 1)), ''), 'Nil') AS port_state,
+       {b.SQL_ARRIVAL_DATE} AS arrival_date, coalesce(md, 'No record') AS mode, {b.SQL_ADDRESS_TO} AS address_to,
+       {b.SQL_DEPARTURE_DATE} AS departure_date, CAST(trunc(coalesce(i94bir, 0)) AS INTEGER) AS age,
+       coalesce(vis, 'No record') AS visa, CAST(trunc(coalesce(count, 0)) AS INTEGER) AS count,
+       coalesce(dtadfile, 'Nil') AS date_filed, coalesce(visapost, 'Nil') AS visapost,
+       coalesce(occup, 'Nil') AS occupation, coalesce(entdepa, 'Nil') AS arrival_flag,
+       coalesce(entdepd, 'Nil') AS departure_flag, coalesce(entdepu, 'Nil') AS update_flag,
+       coalesce(matflag, 'Nil') AS match_flag, CAST(trunc(coalesce(biryear, 0)) AS INTEGER) AS birth_year,
+       coalesce(dtaddto, 'Nil') AS admitted_until, coalesce(gender, 'Nil') AS gender,
+       coalesce(insnum, 'Nil') AS ins_number, coalesce(airline, 'Nil') AS airline,
+       CAST(trunc(admnum) AS BIGINT) AS admission_number, coalesce(fltno, 'Nil') AS flight_number,
+       coalesce(visatype, 'Nil') AS visatype,
+       CAST(year({b.SQL_ARRIVAL_DATE}) AS INTEGER) AS year, CAST(month({b.SQL_ARRIVAL_DATE}) AS INTEGER) AS month
+FROM labelled
+"""
+
+
 # ---------------------------------------------------------------- airports
 
 def read_airports(spark: SparkSession, data_dir: str) -> DataFrame:

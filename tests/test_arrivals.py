@@ -11,6 +11,7 @@ from starloom.plans.arrivals import star as st
 from tests.conftest import assert_same_rows, duck_for, rows_of_duck, rows_of_spark, sf_dir
 
 CASES = [
+    ("clean_arrivals", cl.clean_arrivals, cl.CLEAN_ARRIVALS_SQL, False),
     ("clean_airports", cl.clean_airports, cl.CLEAN_AIRPORTS_SQL, False),
     ("prepare_airports", cl.prepare_airports, cl.PREPARE_AIRPORTS_SQL, False),
     ("clean_demographics", cl.clean_demographics, cl.CLEAN_DEMOGRAPHICS_SQL, False),
