@@ -99,11 +99,13 @@ def check_contract(df: DataFrame, table: str, not_null: list[str] | None = None,
 
 @dataclass
 class TableChecks:
-    """Rules for one table, evaluated in one aggregation.
+    """Rules for one table, evaluated in one pass over it.
 
     ``counts`` maps a check name to a condition counted over rows;
-    ``duplicate_keys`` names key columns whose repeated values are counted;
-    ``not_empty`` adds a check that fails on an empty table.
+    ``duplicate_keys`` names key columns whose repeated (non-NULL) values are
+    counted; ``not_empty`` adds a check that fails on an empty table. With a
+    key, the table is grouped once by it and every other rule is summed from
+    the per-key counts; a second key costs one more grouped pass.
     """
 
     name: str
@@ -113,22 +115,34 @@ class TableChecks:
     not_empty: bool = True
 
     def report(self) -> DataFrame:
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for check, cond in (self.counts or {}).items():
-            aggs.append(F.count_if(cond).alias(check))
-        base = self.df.agg(*aggs)
+        counts = self.counts or {}
+        keys = list(self.duplicate_keys or [])
+        if keys:
+            key = keys.pop(0)
+            grouped = self.df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"),
+                                               *[F.count_if(cond).alias(check) for check, cond in counts.items()])
+            base = grouped.agg(F.sum("_n").alias("_rows"),
+                               F.count_if((F.col("_n") > 1) & F.col(key).isNotNull()).alias("_dup"),
+                               *[F.sum(check).alias(check) for check in counts])
+        else:
+            base = self.df.agg(F.count(F.lit(1)).alias("_rows"),
+                               *[F.count_if(cond).alias(check) for check, cond in counts.items()])
         rows = []
         if self.not_empty:
             rows.append(F.struct(F.lit("not_empty").alias("check_name"),
-                                 F.when(F.col("_rows") == 0, 1).otherwise(0).cast("long").alias("failures")))
-        for check in (self.counts or {}):
-            rows.append(F.struct(F.lit(check).alias("check_name"), F.col(check).cast("long").alias("failures")))
+                                 F.when(F.coalesce(F.col("_rows"), F.lit(0)) == 0, 1).otherwise(0).cast("long")
+                                 .alias("failures")))
+        for check in counts:
+            rows.append(F.struct(F.lit(check).alias("check_name"),
+                                 F.coalesce(F.col(check), F.lit(0)).cast("long").alias("failures")))
+        if self.duplicate_keys:
+            rows.append(F.struct(F.lit("unique_key").alias("check_name"), F.col("_dup").cast("long").alias("failures")))
         out = base.select(F.explode(F.array(*rows)).alias("r")).select(
-            F.lit(self.name).alias("table_name"), "r.check_name", "r.failures") if rows else None
-        for key in self.duplicate_keys or []:
+            F.lit(self.name).alias("table_name"), "r.check_name", "r.failures")
+        for key in keys:
             dup = check_duplicates(self.df, key, "_n").agg(F.count(F.lit(1)).cast("long").alias("failures")).select(
-                F.lit(self.name).alias("table_name"), F.lit("unique_key").alias("check_name"), "failures")
-            out = dup if out is None else out.unionByName(dup)
+                F.lit(self.name).alias("table_name"), F.lit(f"unique_key:{key}").alias("check_name"), "failures")
+            out = out.unionByName(dup)
         return out.withColumn("passed", F.col("failures") == 0)
 
 

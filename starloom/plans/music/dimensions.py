@@ -108,12 +108,20 @@ def warehouse_tables(log: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]
     }
 
 
-def star_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts of the warehouse star tables, staging tables included, in one job."""
+def star_row_counts(spark: SparkSession, data_dir: str, where: dict[str, str] | None = None) -> DataFrame:
+    """Row counts of the warehouse star tables, staging tables included, in one job.
+
+    ``where`` optionally maps a table name to an SQL condition on its columns;
+    that table then counts only the rows meeting it.
+    """
     use_utc(spark)
     tables = warehouse_tables(m.read_log(spark, data_dir), m.read_catalog(spark, data_dir))
-    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-              for name, df in tables.items()]
+    where = where or {}
+    unknown = set(where) - set(tables)
+    if unknown:
+        raise ValueError(f"no such star tables: {sorted(unknown)}")
+    counts = [(df.where(where[name]) if name in where else df).agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(name).alias("table_name"), "row_count") for name, df in tables.items()]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

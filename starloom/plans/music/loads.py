@@ -242,11 +242,11 @@ def merge_users(target: DataFrame | None, plays: DataFrame) -> DataFrame:
 
 
 def load_period(store: PeriodStore, log_path: str, catalog: DataFrame, year: int, month: int,
-                fmt: str = "parquet", mode: str = "append") -> DataFrame:
+                fmt: str = "parquet", mode: str = "append", fail_on_empty: bool = True) -> DataFrame:
     """One scheduled run: stage a month of log files, merge the fact and users, refresh the rest, check.
 
     Format and load mode are validated before any table changes. Raises when
-    a dimension ends up empty.
+    a dimension ends up empty, unless ``fail_on_empty`` is off.
     """
     check_format(fmt)
     check_load_mode(mode)
@@ -264,18 +264,20 @@ def load_period(store: PeriodStore, log_path: str, catalog: DataFrame, year: int
     report = checks[0]
     for c in checks[1:]:
         report = report.unionByName(c)
-    failed = report.where(~F.col("passed")).collect()
+    failed = report.where(~F.col("passed")).collect() if fail_on_empty else []
     if failed:
         raise RuntimeError("empty dimension tables: " + ", ".join(r.table_name for r in failed))
     return fact
 
 
-def run_periods(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> PeriodStore:
+def run_periods(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                fail_on_empty: bool = True) -> PeriodStore:
+    """Run the scheduled load for each period in turn; returns the store holding the tables."""
     use_utc(spark)
     store = PeriodStore(spark, out_dir or run_dir(spark, "music_periods"))
     catalog = m.read_catalog(spark, data_dir)
     for year, month in PERIODS:
-        load_period(store, table_path(data_dir, m.LOG_TABLE), catalog, year, month)
+        load_period(store, table_path(data_dir, m.LOG_TABLE), catalog, year, month, fail_on_empty=fail_on_empty)
     return store
 
 
@@ -297,8 +299,11 @@ FROM k WHERE rn = 1
 
 
 def dimensions_not_empty_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After the scheduled load of both months: each dimension's row count and whether it has rows."""
-    store = run_periods(spark, data_dir)
+    """After the scheduled load of both months: each dimension's row count and whether it has rows.
+
+    The check reports an empty table as not passed; it does not raise.
+    """
+    store = run_periods(spark, data_dir, fail_on_empty=False)
     parts = [check_not_empty(store.read(t), t) for t in ("users", "songs", "artists", "time")]
     out = parts[0]
     for p in parts[1:]:

@@ -61,3 +61,26 @@ def test_align_and_reset_tables(spark, tmp_path):
     reset_tables(spark, {"things_a": "id INT, v STRING"}, loc)
     assert spark.table("things_a").count() == 0
     spark.sql("DROP TABLE things_a")
+
+
+def test_table_checks_one_pass_with_key(spark):
+    from starloom.operators.quality import TableChecks
+
+    df = spark.createDataFrame([(1, None), (1, "a"), (2, "b"), (None, "c"), (None, "d")], "k int, v string")
+    got = {r.check_name: (r.failures, r.passed) for r in
+           TableChecks("t", df, counts={"null_v": F.col("v").isNull()}, duplicate_keys=["k"]).report().collect()}
+    assert got == {"not_empty": (0, True), "null_v": (1, False), "unique_key": (1, False)}
+    empty = spark.createDataFrame([], "k int, v string")
+    got = {r.check_name: r.failures for r in TableChecks("e", empty, duplicate_keys=["k"]).report().collect()}
+    assert got == {"not_empty": 1, "unique_key": 0}
+
+
+def test_star_row_counts_filtered(spark):
+    import os
+
+    from starloom.plans.music.dimensions import star_row_counts
+
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    every = {r.table_name: r.row_count for r in star_row_counts(spark, path).collect()}
+    paid = {r.table_name: r.row_count for r in star_row_counts(spark, path, {"users": "level = 'paid'"}).collect()}
+    assert paid["users"] < every["users"] and paid["songs"] == every["songs"]

@@ -106,3 +106,12 @@ def test_contract_and_tuple_in(spark):
     assert [tuple(r) for r in join_tuple_in(df, tuples, ["k", "t"]).collect()] == [(1, "ab")]
     views = sk.sql_over_views(spark, {"things": df}, "SELECT count(*) AS n FROM things WHERE k IS NULL")
     assert views.first().n == 1
+
+
+def test_csv_with_several_header_lines(spark, tmp_path):
+    root = str(tmp_path / "demo")
+    # Made-up export: two lines of notes and a header before the rows, ';'-separated.
+    _write(f"{root}/a.csv", ["exported 2016", "City;Count", "x;y", "Elm;3", "Oak;not a number"])
+    got = sorted((r.line_no, r.city, r.n) for r in
+                 fs.scan_csv_skip_lines(spark, root, "city string, n int", skip=3, sep=";").collect())
+    assert got == [(4, "Elm", 3), (5, "Oak", None)]
