@@ -132,3 +132,19 @@ def scan_parquet_by_name(spark: SparkSession, path: str, schema: T.StructType) -
     have = {c.lower(): c for c in df.columns}
     return df.select(*[(F.col(f"`{have[f.name.lower()]}`").cast(f.dataType) if f.name.lower() in have
                         else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields])
+
+
+def scan_csv_skip_lines(spark: SparkSession, root: str, schema: str, skip: int, sep: str = ",",
+                        pattern: str = "*") -> DataFrame:
+    """Typed CSV files whose first ``skip`` lines are headers or notes; fields are cast with ``try_cast``.
+
+    Lines are numbered per file (each file read whole in its task), the
+    first ``skip`` dropped, and the rest parsed with the schema.
+    """
+    fields = [f.strip().split()[0] for f in schema.split(",")]
+    types = [f.strip().split(None, 1)[1] for f in schema.split(",")]
+    as_text = ", ".join(f"{n} string" for n in fields)
+    lines = scan_lines(spark, root, pattern).where((F.col("line_no") > skip) & (F.col("line") != ""))
+    parsed = lines.select("file_name", "line_no", F.from_csv("line", as_text, {"sep": sep}).alias("_r"))
+    return parsed.select("file_name", "line_no",
+                         *[F.col(f"_r.{n}").try_cast(t).alias(n) for n, t in zip(fields, types)])
