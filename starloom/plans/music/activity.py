@@ -46,12 +46,17 @@ GROUP BY r.sessionId, r.userId
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct listening users and plays per UTC day (of the event) and level."""
+    """Distinct listening users and plays per UTC day (of the event) and level.
+
+    Plays are reduced to counts per (day, level, user) first, so both
+    measures come from one small second aggregation.
+    """
     use_utc(spark)
     rows = m.unique_lines(m.plays(m.read_log(spark, data_dir)))
     day = F.to_date(F.timestamp_millis("ts")).alias("day")
-    return rows.groupBy(day, "level").agg(F.count_distinct("userId").alias("active_users"),
-                                          F.count(F.lit(1)).alias("plays"))
+    per_user = rows.groupBy(day, "level", "userId").agg(F.count(F.lit(1)).alias("_n"))
+    return per_user.groupBy("day", "level").agg(F.count("userId").alias("active_users"),
+                                                F.sum("_n").cast("long").alias("plays"))
 
 
 DAILY_ACTIVE_USERS_SQL = """

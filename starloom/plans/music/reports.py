@@ -141,13 +141,20 @@ LIMIT 15
 
 
 def unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plays whose (title, artist name) no catalogue record carries, counted per title and artist."""
+    """Plays whose (title, artist name) no catalogue record carries, counted per title and artist.
+
+    Plays are first reduced to play counts per (artist, song, user), so the
+    anti-join to the catalogue and the final grouping carry one row per
+    listener and song instead of one per play.
+    """
     log, cat = _inputs(spark, data_dir)
     rows = m.unique_lines(m.plays(log))
+    per_user = rows.groupBy("artist", "song", "userId").agg(F.count(F.lit(1)).alias("_n"))
     keys = cat.select("title", "artist_name").distinct()
-    missing = rows.join(keys, (rows["song"] == keys["title"]) & (rows["artist"] == keys["artist_name"]), "left_anti")
-    return missing.groupBy("artist", "song").agg(F.count(F.lit(1)).alias("plays"),
-                                                 F.count_distinct("userId").alias("listeners"))
+    missing = per_user.join(keys, (per_user["song"] == keys["title"]) & (per_user["artist"] == keys["artist_name"]),
+                            "left_anti")
+    return missing.groupBy("artist", "song").agg(F.sum("_n").cast("long").alias("plays"),
+                                                 F.count("userId").alias("listeners"))
 
 
 UNMATCHED_PLAYS_SQL = """
