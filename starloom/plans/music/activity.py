@@ -10,19 +10,29 @@ from starloom.session import use_utc
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per (session, user): start, end, events, plays, distinct songs, seconds and last level."""
+    """One row per (session, user): start, end, events, plays, distinct songs, seconds and last level.
+
+    Two plain aggregations: first per (session, user, is-play, artist, song),
+    so each distinct song of a session is one row, then per session. No row
+    is expanded for the distinct count, and each level combines partial
+    results before its shuffle.
+    """
     use_utc(spark)
     rows = m.unique_lines(m.read_log(spark, data_dir))
-    is_play = F.col("page") == m.PLAY_PAGE
-    last = F.struct("ts", "itemInSession", "file_name", "line_no")
-    return rows.groupBy(F.col("sessionId").alias("session_id"), F.col("userId").alias("user_id")).agg(
-        F.timestamp_millis(F.min("ts")).alias("started"),
-        F.timestamp_millis(F.max("ts")).alias("ended"),
-        F.count(F.lit(1)).alias("events"),
-        F.count(F.when(is_play, 1)).alias("plays"),
-        F.count_distinct(F.when(is_play, F.struct("artist", "song"))).alias("songs"),
-        F.coalesce(F.sum(F.when(is_play, F.col("length"))), F.lit(0.0)).alias("seconds"),
-        F.max_by("level", last).alias("last_level"),
+    is_play = (F.col("page") == m.PLAY_PAGE).alias("_play")
+    last = F.struct("ts", "itemInSession", "file_name", "line_no", "level")
+    parts = rows.groupBy("sessionId", "userId", is_play, "artist", "song").agg(
+        F.min("ts").alias("_min"), F.max("ts").alias("_max"), F.count(F.lit(1)).alias("_n"),
+        F.sum("length").alias("_len"), F.max(last).alias("_last"))
+    play = F.col("_play")
+    return parts.groupBy(F.col("sessionId").alias("session_id"), F.col("userId").alias("user_id")).agg(
+        F.timestamp_millis(F.min("_min")).alias("started"),
+        F.timestamp_millis(F.max("_max")).alias("ended"),
+        F.sum("_n").cast("long").alias("events"),
+        F.coalesce(F.sum(F.when(play, F.col("_n"))), F.lit(0)).cast("long").alias("plays"),
+        F.count_if(play).cast("long").alias("songs"),
+        F.coalesce(F.sum(F.when(play, F.col("_len"))), F.lit(0.0)).alias("seconds"),
+        F.max("_last").getField("level").alias("last_level"),
     )
 
 
