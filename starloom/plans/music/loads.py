@@ -251,7 +251,8 @@ def load_period(store: PeriodStore, log_path: str, catalog: DataFrame, year: int
     check_format(fmt)
     check_load_mode(mode)
     spark = store.spark
-    staged = stage_period(spark, log_path, fmt, m.month_prefix(year, month), f"{store.root}/staging_events")
+    schema = None if fmt == "parquet" else m.LOG_SCHEMA
+    staged = stage_period(spark, log_path, fmt, m.month_prefix(year, month), f"{store.root}/staging_events", schema)
     store.replace("staging_songs", catalog)
     plays = m.unique_lines(m.plays(staged))
     fact = store.write_version("songplays", merge_hashed(store.read("songplays"), hashed_rows(plays, catalog)))

@@ -26,6 +26,14 @@ LOAD_ORDER = ["file_name", "line_no"]
 LOG_TABLE = "play_log"
 CATALOG_TABLE = "song_catalog"
 
+# Fixed schema of a play-log row as delivered, with its file and line.
+LOG_SCHEMA = (
+    "file_name string, line_no long, artist string, auth string, firstName string, gender string, "
+    "itemInSession int, lastName string, length double, level string, location string, method string, "
+    "page string, registration long, sessionId long, song string, status int, ts long, userAgent string, "
+    "userId string"
+)
+
 FACT_COLUMNS = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"]
 
 

@@ -18,13 +18,7 @@ from starloom.plans.music import model as m
 from starloom.plans.music.loads import HASHED_COLUMNS, hash_key_order, hashed_rows
 from starloom.session import use_utc
 
-# Fixed schema of a play-log file row, with its file and line.
-LOG_SCHEMA = (
-    "file_name string, line_no long, artist string, auth string, firstName string, gender string, "
-    "itemInSession int, lastName string, length double, level string, location string, method string, "
-    "page string, registration long, sessionId long, song string, status int, ts long, userAgent string, "
-    "userId string"
-)
+LOG_SCHEMA = m.LOG_SCHEMA
 LATENESS = "4 days"
 
 

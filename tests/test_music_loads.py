@@ -74,3 +74,18 @@ def test_sequence_keys_dense_and_ordered(spark):
     nov_max = keys.where(F.col("file_name").startswith("log_data/2018/11/")).agg(F.max("songplay_id")).first()[0]
     dec_min = keys.where(F.col("file_name").startswith("log_data/2018/12/")).agg(F.min("songplay_id")).first()[0]
     assert nov_max < dec_min
+
+
+def test_period_load_from_json_files_equals_parquet(spark, tmp_path):
+    path = sf_dir("sf0.001")
+    log = m.read_log(spark, path)
+    json_dir = str(tmp_path / "log_json")
+    log.write.mode("overwrite").json(json_dir)
+    catalog = m.read_catalog(spark, path)
+    from_json = ld.PeriodStore(spark, str(tmp_path / "j"))
+    from_parquet = ld.PeriodStore(spark, str(tmp_path / "p"))
+    for year, month in ld.PERIODS:
+        ld.load_period(from_json, json_dir, catalog, year, month, fmt="json")
+        ld.load_period(from_parquet, f"{path}/play_log.parquet", catalog, year, month)
+    for table in ("songplays", "users"):
+        assert_same_rows(rows_of_spark(from_json.read(table)), rows_of_spark(from_parquet.read(table)))
