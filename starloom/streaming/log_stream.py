@@ -60,20 +60,56 @@ def ingest_songplays(spark: SparkSession, landing: str, catalog: DataFrame, stor
     _run(read_log_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(merge_batch), checkpoint)
 
 
+def _live_rows(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """Rows of the latest snapshot of ``name`` plus every batch written after it.
+
+    Batches live in ``<name>_batches/batch_id=N``; a compaction writes
+    ``<name>_snapshots/upto=N`` holding the merged rows of batches up to N.
+    Because every merge here is order-free and idempotent, merging a
+    snapshot with newer batches gives the same rows as merging all batches.
+    """
+    batches = spark.read.parquet(f"{store}/{name}_batches")
+    snapshots_path = f"{store}/{name}_snapshots"
+    try:
+        snapshots = spark.read.parquet(snapshots_path)
+    except Exception:
+        return batches.drop("batch_id")
+    upto = snapshots.agg(F.max("upto")).first()[0]
+    latest = snapshots.where(F.col("upto") == upto).drop("upto")
+    newer = batches.where(F.col("batch_id") > upto).drop("batch_id")
+    return latest.unionByName(newer)
+
+
+def _merge_songplays(rows: DataFrame) -> DataFrame:
+    order = F.struct(*hash_key_order())
+    return rows.groupBy("songplay_id").agg(F.min_by(F.struct(*rows.columns), order).alias("r")).select("r.*")
+
+
+def _merge_users(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("user_id").agg(F.min_by("_n", "_first").alias("_n"), F.min("_first").alias("_first"),
+                                       F.max_by("level", "_last").alias("level"), F.max("_last").alias("_last"))
+
+
+def compact(spark: SparkSession, store: str, name: str) -> None:
+    """Fold the batches of ``name`` ('songplay', 'user' or 'hourly') into a new snapshot.
+
+    Later reads start from the snapshot and merge only newer batches, so
+    their cost follows the data since the last compaction, not all history.
+    """
+    merge = {"songplay": _merge_songplays, "user": _merge_users, "hourly": _merge_hourly}[name]
+    upto = spark.read.parquet(f"{store}/{name}_batches").agg(F.max("batch_id")).first()[0]
+    merge(_live_rows(spark, store, name)).write.mode("overwrite").parquet(f"{store}/{name}_snapshots/upto={upto}")
+
+
 def current_songplays(spark: SparkSession, store: str) -> DataFrame:
     """The songplay fact: per hashed key, the winning row over every batch so far."""
-    rows = spark.read.parquet(f"{store}/songplay_batches").drop("batch_id")
-    order = F.struct(*hash_key_order())
-    return rows.groupBy("songplay_id").agg(F.min_by(F.struct(*rows.columns), order).alias("r")) \
-        .select("r.*").select(*HASHED_COLUMNS)
+    return _merge_songplays(_live_rows(spark, store, "songplay")).select(*HASHED_COLUMNS)
 
 
 def current_users(spark: SparkSession, store: str) -> DataFrame:
     """Users: names from the earliest play and level from the latest, over every batch so far."""
-    parts = spark.read.parquet(f"{store}/user_batches")
-    return parts.groupBy("user_id").agg(F.min_by("_n", "_first").alias("_n"), F.max_by("level", "_last")
-                                        .alias("level")).select("user_id", "_n.first_name", "_n.last_name",
-                                                                "_n.gender", "level")
+    return _merge_users(_live_rows(spark, store, "user")).select("user_id", "_n.first_name", "_n.last_name",
+                                                                 "_n.gender", "level")
 
 
 # ---------------------------------------------------------------- hourly plays
@@ -95,15 +131,19 @@ def ingest_hourly_plays(spark: SparkSession, landing: str, store: str, checkpoin
         F.count(F.lit(1)).alias("plays"))
 
     def append_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.select(F.col("w.start").alias("window_start"), "userId", "plays") \
+        batch.select(F.col("w.start").alias("window_start"), "userId", "plays", F.lit(batch_id).alias("_seq")) \
             .write.mode("overwrite").parquet(f"{store}/hourly_batches/batch_id={batch_id}")
 
     _run(per_user.writeStream.outputMode("update").foreachBatch(append_updates), checkpoint)
 
 
+def _merge_hourly(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("window_start", "userId").agg(F.max_by("plays", "_seq").alias("plays"),
+                                                      F.max("_seq").alias("_seq"))
+
+
 def current_hourly_plays(spark: SparkSession, store: str) -> DataFrame:
     """Plays and distinct listeners per hour window, from the latest count of each (hour, user)."""
-    ups = spark.read.parquet(f"{store}/hourly_batches")
-    latest = ups.groupBy("window_start", "userId").agg(F.max_by("plays", "batch_id").alias("plays"))
+    latest = _merge_hourly(_live_rows(spark, store, "hourly"))
     return latest.groupBy("window_start").agg(F.sum("plays").cast("long").alias("plays"),
                                               F.count(F.lit(1)).alias("listeners"))

@@ -29,11 +29,14 @@ def test_restart_and_duplicate_delivery_give_one_batch_result(spark, tmp_path):
     _land(spark, log, landing, days[:half])
     ls.ingest_songplays(spark, landing, catalog, store, cp, max_files_per_trigger=3)
     ls.ingest_hourly_plays(spark, landing, store, cp + "-hourly", max_files_per_trigger=3)
+    for name in ("songplay", "user", "hourly"):
+        ls.compact(spark, store, name)
     _land(spark, log, landing, days[half:])
     # A second delivery of an early day's file, arriving after the rest.
     shutil.copytree(f"{landing}/{days[1]}", f"{landing}/again-{days[1]}")
     ls.ingest_songplays(spark, landing, catalog, store, cp, max_files_per_trigger=2)
     ls.ingest_hourly_plays(spark, landing, store, cp + "-hourly", max_files_per_trigger=2)
+    ls.compact(spark, store, "user")
 
     plays = m.unique_lines(m.plays(log))
     want_fact = merge_insert_ignore(None, ld.hashed_rows(plays, catalog), ["songplay_id"], ld.hash_key_order())
