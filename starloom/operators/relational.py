@@ -53,6 +53,19 @@ def join_tuple_in(df: DataFrame, tuples: DataFrame, cols: list[str]) -> DataFram
     return df.join(tuples.select(*cols).distinct(), cols, "left_semi")
 
 
+def join_star(fact: DataFrame, dims: list[tuple[DataFrame, str, bool]], how: str = "inner") -> DataFrame:
+    """Join a fact to its dimensions, each given as (dimension, key column, small).
+
+    A dimension marked small (bounded by its nature: codes, states, calendar
+    days) is size-checked and broadcast; the others are left to the planner.
+    """
+    out = fact
+    for dim, key, small in dims:
+        side = bounded_broadcast(dim) if small else dim
+        out = out.join(side, key, how)
+    return out
+
+
 def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order``; planned as a per-task top-k followed by a final merge."""
     return df.orderBy(*order).limit(k)

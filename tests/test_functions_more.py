@@ -84,3 +84,30 @@ def test_star_row_counts_filtered(spark):
     every = {r.table_name: r.row_count for r in star_row_counts(spark, path).collect()}
     paid = {r.table_name: r.row_count for r in star_row_counts(spark, path, {"users": "level = 'paid'"}).collect()}
     assert paid["users"] < every["users"] and paid["songs"] == every["songs"]
+
+
+def test_cleaning_and_relational_helpers(spark):
+    from starloom.operators.cleaning import drop_nulls, fill_sentinels, filter_non_empty, label_case, project_rename
+    from starloom.operators.relational import conditional_count, join_enrich_keys, join_star
+
+    raw = spark.createDataFrame([(1, "x", None), (2, "", 3.0), (3, None, None)], "`Median Age` int, `Foreign-born` string, v double")
+    renamed = project_rename(raw, {"Foreign-born": "foreign_born", "Median Age": "median_age"})
+    assert renamed.columns == ["foreign_born", "median_age"]
+    assert filter_non_empty(renamed, "foreign_born").count() == 1
+    filled = fill_sentinels(renamed, {"foreign_born": "Nil"})
+    assert sorted(r.foreign_born for r in filled.collect()) == ["", "Nil", "x"]
+    assert drop_nulls(raw, "any").count() == 1 and drop_nulls(raw, "all").count() == 3
+    assert drop_nulls(raw, subset=["v"]).count() == 1
+    labels = raw.select(label_case(F.col("v") > 1, "invalid", "valid").alias("l")).collect()
+    assert sorted(r.l for r in labels) == ["invalid", "valid", "valid"]
+    counted = raw.agg(conditional_count(F.col("v").isNull()).alias("n")).first().n
+    empty = raw.where("false").agg(conditional_count(F.col("v").isNull()).alias("n")).first().n
+    assert (counted, empty) == (2, None)
+
+    fact = spark.createDataFrame([(1, "A"), (2, "A"), (3, "Z"), (4, None)], "id int, code string")
+    attrs = spark.createDataFrame([("A", "alpha")], "code string, name string")
+    keys = sorted((r.code, r.name) for r in join_enrich_keys(fact, "code", "code", attrs, "code").collect()
+                  if r.code is not None)
+    assert keys == [("A", "alpha"), ("Z", None)]
+    starred = join_star(fact, [(attrs, "code", True)])
+    assert sorted(r.id for r in starred.collect()) == [1, 2]
