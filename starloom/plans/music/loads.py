@@ -29,10 +29,12 @@ DECEMBER = m.month_prefix(2018, 12)
 PERIODS = [(2018, 11), (2018, 12)]
 
 
-
 def hash_key_order() -> list:
-    """Which of several new rows sharing a hashed key wins: lowest item, then a matched song
-    (lowest id), then file and line."""
+    """The order that picks one of several new rows sharing a hashed key.
+
+    Lowest item in session first, then a matched song (lowest id, unmatched
+    last), then file and line.
+    """
     return [F.col("itemInSession"), F.col("song_id").isNull(), F.col("song_id"), F.col("file_name"),
             F.col("line_no")]
 
