@@ -114,30 +114,49 @@ def current_users(spark: SparkSession, store: str) -> DataFrame:
 
 # ---------------------------------------------------------------- hourly plays
 
+# A log row that only moves event time past every real play: it closes all open hours.
+END_OF_STREAM_PAGE = "EndOfStream"
+END_OF_STREAM_TS = 253402300799000  # 9999-12-31 23:59:59 UTC in epoch milliseconds
+END_OF_STREAM_FOLDER = "end-of-stream"
+
+
 def ingest_hourly_plays(spark: SparkSession, landing: str, store: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> None:
-    """Count plays per (hour of event time, user) as files arrive.
-
-    Repeated (file, line) rows are dropped within the lateness bound; the
-    per-hour state is kept until the watermark (latest event time minus four
-    days) passes the hour, so no row up to four days late is lost. Each
-    batch appends the (hour, user) counts it changed.
+    """Count plays per (hour of event time, user) as files arrive, emitting each hour once it is final.
+
+    The watermark trails the latest event time by four days. Repeated (file,
+    line) rows are dropped while the watermark can still see them, and an
+    hour's counts stay in the checkpointed state until the watermark passes
+    the hour's end; only then are they emitted (append mode), once. No row up
+    to four days late is lost. After ``close_hourly_stream``, the next run
+    emits every hour still open.
     """
     use_utc(spark)
-    events = read_log_stream(spark, landing, max_files_per_trigger).where(F.col("page") == m.PLAY_PAGE)
-    events = events.withColumn("event_time", F.timestamp_millis("ts"))
+    events = read_log_stream(spark, landing, max_files_per_trigger).withColumn("event_time", F.timestamp_millis("ts"))
     unique = events.withWatermark("event_time", LATENESS).dropDuplicatesWithinWatermark(["file_name", "line_no"])
-    per_user = unique.groupBy(F.window("event_time", "1 hour").alias("w"), "userId").agg(
-        F.count(F.lit(1)).alias("plays"))
+    per_user = unique.where(F.col("page") == m.PLAY_PAGE).groupBy(
+        F.window("event_time", "1 hour").alias("w"), "userId").agg(F.count(F.lit(1)).alias("plays"))
 
-    def append_updates(batch: DataFrame, batch_id: int) -> None:
+    def append_final(batch: DataFrame, batch_id: int) -> None:
         batch.select(F.col("w.start").alias("window_start"), "userId", "plays", F.lit(batch_id).alias("_seq")) \
             .write.mode("overwrite").parquet(f"{store}/hourly_batches/batch_id={batch_id}")
 
-    _run(per_user.writeStream.outputMode("update").foreachBatch(append_updates), checkpoint)
+    _run(per_user.writeStream.outputMode("append").foreachBatch(append_final), checkpoint)
+
+
+def close_hourly_stream(spark: SparkSession, landing: str) -> None:
+    """Mark the end of the log in ``landing`` so the next run closes and emits every open hour.
+
+    Writes one non-play row whose event time lies past every real play. Rows
+    arriving after it would be too late, so call it only when the log ends.
+    """
+    marker = spark.createDataFrame([(END_OF_STREAM_FOLDER, 0, END_OF_STREAM_PAGE, END_OF_STREAM_TS)],
+                                   "file_name string, line_no long, page string, ts long")
+    marker.write.mode("append").json(f"{landing}/{END_OF_STREAM_FOLDER}")
 
 
 def _merge_hourly(rows: DataFrame) -> DataFrame:
+    # Append mode emits each (hour, user) once; a replayed batch rewrites its own folder.
     return rows.groupBy("window_start", "userId").agg(F.max_by("plays", "_seq").alias("plays"),
                                                       F.max("_seq").alias("_seq"))
 

@@ -29,11 +29,16 @@ def test_restart_and_duplicate_delivery_give_one_batch_result(spark, tmp_path):
     _land(spark, log, landing, days[:half])
     ls.ingest_songplays(spark, landing, catalog, store, cp, max_files_per_trigger=3)
     ls.ingest_hourly_plays(spark, landing, store, cp + "-hourly", max_files_per_trigger=3)
+    emitted = ls.current_hourly_plays(spark, store).agg(F.max("window_start")).first()[0]
+    seen = log.where(F.col("file_name").rlike("|".join(days[:half]))).agg(F.max("ts")).first()[0]
+    # Before the log ends, only hours whose end lies four days behind the latest event are final.
+    assert emitted is not None and emitted.timestamp() * 1000 + 3_600_000 <= seen - 4 * 86_400_000
     for name in ("songplay", "user", "hourly"):
         ls.compact(spark, store, name)
     _land(spark, log, landing, days[half:])
     # A second delivery of an early day's file, arriving after the rest.
     shutil.copytree(f"{landing}/{days[1]}", f"{landing}/again-{days[1]}")
+    ls.close_hourly_stream(spark, landing)
     ls.ingest_songplays(spark, landing, catalog, store, cp, max_files_per_trigger=2)
     ls.ingest_hourly_plays(spark, landing, store, cp + "-hourly", max_files_per_trigger=2)
     ls.compact(spark, store, "user")
