@@ -125,3 +125,31 @@ UNION ALL SELECT 'location', 50, max(octet_length(encode(location))),
 UNION ALL SELECT 'method', 10, max(octet_length(encode(method))), count(*) FILTER (WHERE octet_length(encode(method)) > 10) FROM r
 UNION ALL SELECT 'page', 20, max(octet_length(encode(page))), count(*) FILTER (WHERE octet_length(encode(page)) > 20) FROM r
 """
+
+
+def late_rows_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery day (the date in the file name): lines delivered, lines whose event day is earlier, and
+    the largest delay in days.
+
+    Sizes how much lateness a stream of these files must allow.
+    """
+    use_utc(spark)
+    rows = m.unique_lines(m.read_log(spark, data_dir))
+    delivered = file_date()
+    delay = F.datediff(delivered, F.to_date(F.timestamp_millis("ts")))
+    return rows.groupBy(delivered.alias("file_date")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(delay > 0).alias("late_rows"),
+        F.max(F.when(delay > 0, delay)).alias("max_days_late"))
+
+
+LATE_ROWS_BY_DELIVERY_SQL = """
+WITH r AS (
+  SELECT *, CAST(regexp_extract(file_name, '(\\d{4}-\\d{2}-\\d{2})-events', 1) AS DATE) AS file_date,
+         CAST(make_timestamp(ts * 1000) AS DATE) AS event_date
+  FROM (SELECT DISTINCT ON (file_name, line_no) * FROM play_log))
+SELECT file_date, count(*) AS rows, count(*) FILTER (WHERE event_date < file_date) AS late_rows,
+       CAST(max(datediff('day', event_date, file_date)) FILTER (WHERE event_date < file_date) AS INTEGER)
+         AS max_days_late
+FROM r GROUP BY file_date
+"""

@@ -32,6 +32,7 @@ CASES = [
     ("log_period_stage", lg.log_period_stage, lg.LOG_PERIOD_STAGE_SQL, False),
     ("log_dedup_by_day", lg.log_dedup_by_day, lg.LOG_DEDUP_BY_DAY_SQL, False),
     ("log_width_check", lg.log_width_check, lg.LOG_WIDTH_CHECK_SQL, False),
+    ("late_rows_by_delivery", lg.late_rows_by_delivery, lg.LATE_ROWS_BY_DELIVERY_SQL, False),
 ]
 
 
