@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,24 +59,27 @@ def impute_mean(df: DataFrame, cols: list[str], complete_over: list[str] | None
     return df.select(*filled)
 
 
+def _one_per_key(df: DataFrame, keys: list[str], order: list[Column], name: str) -> DataFrame:
+    ranked = df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.where(F.col(name) == 1).drop(name)
+
+
 def keep_first_per_key(df: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:
-    """One row per key: the first in ``order``.
+    """One row per key: the first in ``order`` (ascending, NULLs first).
 
-    A keyed aggregation with ``min_by`` rather than a window, so partial
-    aggregation runs before the shuffle and a hot key never sorts in one task.
+    Planned as a group limit: each task keeps its first row per key before
+    the shuffle, and the final pick runs after it, so a hot key ships one
+    row per task rather than its whole group. ``order`` must break ties, or
+    tied rows must be copies.
     """
-    values = [c for c in df.columns if c not in keys]
-    ordering = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
-    packed = df.groupBy(*keys).agg(F.min_by(F.struct(*values), ordering).alias("_row"))
-    return packed.select(*[F.col(k) for k in keys], *[F.col(f"_row.{v}").alias(v) for v in values]).select(*df.columns)
+    cols = [F.col(o).asc_nulls_first() if isinstance(o, str) else o for o in order]
+    return _one_per_key(df, keys, cols, "_first_rn")
 
 
 def keep_last_per_key(df: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:
-    """One row per key: the last in ``order``."""
-    values = [c for c in df.columns if c not in keys]
-    ordering = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
-    packed = df.groupBy(*keys).agg(F.max_by(F.struct(*values), ordering).alias("_row"))
-    return packed.select(*[F.col(k) for k in keys], *[F.col(f"_row.{v}").alias(v) for v in values]).select(*df.columns)
+    """One row per key: the last in ``order`` (NULLs count as smallest), with the same group-limit plan."""
+    cols = [F.col(o).desc_nulls_last() if isinstance(o, str) else o.desc_nulls_last() for o in order]
+    return _one_per_key(df, keys, cols, "_last_rn")
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
