@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.plans.music import model as m
-from starloom.session import use_utc
+from starloom.session import cut_lineage, use_utc
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,3 +146,83 @@ def approx_song_listeners(spark: SparkSession, data_dir: str, lg_config_k: int =
     rows = m.plays(m.read_log(spark, data_dir))
     sketches = rows.groupBy("artist", "song").agg(F.hll_sketch_agg("userId", lg_config_k).alias("_sk"))
     return sketches.select("artist", "song", F.hll_sketch_estimate("_sk").cast("double").alias("listeners_estimate"))
+
+
+def rebuilt_sessions(rows: DataFrame, gap_ms: int = 30 * 60 * 1000, partitions: int | None = None) -> DataFrame:
+    """Sessions rebuilt from event time: a user's row more than ``gap_ms`` after their previous row starts one.
+
+    ``rows`` hold userId, the event-order columns and sessionId. No user's
+    rows meet in one task: rows are range-partitioned on (user, event order)
+    into balanced chunks; gaps are found inside chunks, and each chunk learns
+    the last event time and the last session start of the same user's earlier
+    chunks from a per-user scan over one summary row per (user, chunk).
+    """
+    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(c) for c in m.EVENT_ORDER]
+    chunked = rows.repartitionByRange(n, F.col("userId"), *order).withColumn("_chunk", F.spark_partition_id())
+    # Both the chunk summaries and the rows read these chunks; range bounds are
+    # sampled per read, so the assignment is written once and shared.
+    chunked = cut_lineage(chunked)
+    in_chunk = Window.partitionBy("userId", "_chunk").orderBy(*order)
+    chunked = chunked.withColumn("_prev_ts", F.lag("ts").over(in_chunk))
+    inner_start = F.col("_prev_ts").isNotNull() & (F.col("ts") - F.col("_prev_ts") > gap_ms)
+    chunked = chunked.withColumn("_inner_start", inner_start)
+
+    # One row per (user, chunk): its first and last event time and its last inner session start.
+    summary = chunked.groupBy("userId", "_chunk").agg(
+        F.min("ts").alias("_first_ts"), F.max("ts").alias("_last_ts"),
+        F.max(F.when(F.col("_inner_start"), F.struct(*order))).alias("_last_inner"),
+        F.min(F.struct(*order)).alias("_first_row"))
+    per_user = Window.partitionBy("userId").orderBy("_chunk")
+    earlier = per_user.rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumn("_before_ts", F.lag("_last_ts").over(per_user))
+    # The chunk's first row opens a session when nothing came before it or the gap is too long.
+    summary = summary.withColumn("_opens", F.col("_before_ts").isNull()
+                                 | (F.col("_first_ts") - F.col("_before_ts") > gap_ms))
+    summary = summary.withColumn("_opening", F.when(F.col("_opens"), F.col("_first_row")))
+    summary = summary.withColumn("_chunk_last_start", F.coalesce(F.col("_last_inner"), F.col("_opening")))
+    summary = summary.withColumn("_carried", F.max("_chunk_last_start").over(earlier))
+    carry = summary.select("userId", "_chunk", "_opens", "_carried")
+
+    # Each row's session is the latest start at or before it: inside the chunk, or carried from earlier chunks.
+    joined = chunked.join(carry, ["userId", "_chunk"])
+    row = F.struct(*order)
+    is_first = F.col("_prev_ts").isNull()
+    starts_here = F.col("_inner_start") | (is_first & F.col("_opens"))
+    joined = joined.withColumn("_start", F.when(starts_here, row))
+    running = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
+    joined = joined.withColumn("_session", F.coalesce(F.max("_start").over(running), F.col("_carried")))
+    return joined.groupBy(F.col("userId").alias("user_id"), F.col("_session").alias("_s")).agg(
+        F.timestamp_millis(F.min("ts")).alias("started"), F.timestamp_millis(F.max("ts")).alias("ended"),
+        F.count(F.lit(1)).alias("events"), F.count_distinct("sessionId").alias("logged_sessions")).drop("_s")
+
+
+def session_gaps(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Sessions rebuilt from ``gap_minutes`` of inactivity per user, with how many logged session ids each spans.
+
+    A rebuilt session spanning several logged ids shows sessions the service
+    split; several rebuilt sessions under one logged id show sessions it kept
+    open across a break.
+    """
+    use_utc(spark)
+    log = m.read_log(spark, data_dir)
+    rows = m.unique_lines(log.where(F.col("userId") != "")).select("userId", *m.EVENT_ORDER)
+    return rebuilt_sessions(rows, gap_minutes * 60 * 1000)
+
+
+SESSION_GAPS_SQL = """
+WITH r AS (
+  SELECT DISTINCT ON (file_name, line_no) userId, ts, sessionId, itemInSession, file_name, line_no
+  FROM play_log WHERE userId <> ''),
+o AS (
+  SELECT *, lag(ts) OVER (PARTITION BY userId ORDER BY ts, sessionId, itemInSession, file_name, line_no) AS prev_ts
+  FROM r),
+s AS (
+  SELECT *, sum(CASE WHEN prev_ts IS NULL OR ts - prev_ts > 1800000 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY userId ORDER BY ts, sessionId, itemInSession, file_name, line_no
+                    ROWS UNBOUNDED PRECEDING) AS session_no
+  FROM o)
+SELECT userId AS user_id, make_timestamp(min(ts) * 1000) AS started, make_timestamp(max(ts) * 1000) AS ended,
+       count(*) AS events, count(DISTINCT sessionId) AS logged_sessions
+FROM s GROUP BY userId, session_no
+"""

@@ -21,6 +21,7 @@ CASES = [
     ("session_summary", a.session_summary, a.SESSION_SUMMARY_SQL, False),
     ("daily_active_users", a.daily_active_users, a.DAILY_ACTIVE_USERS_SQL, False),
     ("plan_upgrades", a.plan_upgrades, a.PLAN_UPGRADES_SQL, False),
+    ("session_gaps", a.session_gaps, a.SESSION_GAPS_SQL, False),
     ("plays_by_session_item", qt.plays_by_session_item, qt.PLAYS_BY_SESSION_ITEM_SQL, False),
     ("plays_by_user_session", qt.plays_by_user_session, qt.PLAYS_BY_USER_SESSION_SQL, False),
     ("listeners_by_song", qt.listeners_by_song, qt.LISTENERS_BY_SONG_SQL, False),
@@ -67,3 +68,16 @@ def test_upgrades_split_over_many_chunks_match_one_chunk(spark):
     one = rows_of_spark(a.level_upgrades(rows, partitions=1))
     assert_same_rows(many, one)
     assert len(many) > 0
+
+
+def test_rebuilt_sessions_do_not_depend_on_chunks(spark):
+    from pyspark.sql import functions as F
+
+    from starloom.plans.music import model as m
+
+    log = m.read_log(spark, sf_dir("odd"))
+    rows = m.unique_lines(log.where(F.col("userId") != "")).select("userId", *m.EVENT_ORDER)
+    for gap in (60_000, 1_800_000):
+        one = rows_of_spark(a.rebuilt_sessions(rows, gap, partitions=1))
+        many = rows_of_spark(a.rebuilt_sessions(rows, gap, partitions=97))
+        assert_same_rows(one, many)
