@@ -111,3 +111,13 @@ def test_cleaning_and_relational_helpers(spark):
     assert keys == [("A", "alpha"), ("Z", None)]
     starred = join_star(fact, [(attrs, "code", True)])
     assert sorted(r.id for r in starred.collect()) == [1, 2]
+
+
+def test_command_line_runs_a_job(spark, tmp_path):
+    import os
+
+    from starloom.__main__ import main
+
+    out = str(tmp_path / "artists")
+    main(["plans.music.reports.top_artists", os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "--out", out])
+    assert spark.read.parquet(out).count() == 5
