@@ -37,9 +37,13 @@ def to_event_time(c: Column | str, unit: str = "ms") -> Column:
 
 
 def day_offset_to_date(c: Column | str, zero_as_null: bool = True) -> Column:
-    """Day number counted from 1960-01-01 to a date; 0 gives NULL when asked."""
+    """Day number counted from 1960-01-01 to a date; 0 gives NULL when asked.
+
+    NaN and numbers beyond about 27,000 years give NULL rather than an error.
+    """
     c = _col(c)
-    days = F.floor(c).cast("int")
+    usable = F.when(~F.isnan(c) & (F.abs(c) < F.lit(1e7)), c)
+    days = F.floor(usable).try_cast("int")
     out = F.date_add(F.lit(SAS_EPOCH).cast("date"), days)
     if zero_as_null:
         out = F.when(c != 0, out)

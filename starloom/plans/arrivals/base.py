@@ -125,7 +125,7 @@ def arrival_flags() -> list[Column]:
 
 
 def stay_columns() -> list[Column]:
-    return [F.col("cicid").cast("long").alias("Tourist_id"), date_key(arrival_date()).alias("arrivedate_id"),
+    return [F.col("cicid").try_cast("long").alias("Tourist_id"), date_key(arrival_date()).alias("arrivedate_id"),
             departure_date().alias("departdate")]
 
 

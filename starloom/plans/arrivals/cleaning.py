@@ -48,7 +48,7 @@ def clean_arrival_rows(raw: DataFrame, codes: DataFrame) -> DataFrame:
                             F.lit(NIL))
     arrival = b.arrival_date()
     out = rows.select(
-        F.col("cicid").cast("long").alias("cicid"),
+        F.col("cicid").try_cast("long").alias("cicid"),
         "citizenship", "resident",
         F.col("i94port").alias("port_code"),
         b.port_city("port_label").alias("port_city"),

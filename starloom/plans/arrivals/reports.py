@@ -88,7 +88,7 @@ def overstays(spark: SparkSession, data_dir: str, as_of: str = "2017-06-30") ->
     admitted = strict_date("dtaddto", "MMddyyyy")
     departure = b.departure_date()
     end = F.coalesce(departure, F.lit(dt.date.fromisoformat(as_of)))
-    rows = air.select(F.col("cicid").cast("long").alias("cicid"), b.arrival_date().alias("arrival_date"),
+    rows = air.select(F.col("cicid").try_cast("long").alias("cicid"), b.arrival_date().alias("arrival_date"),
                       admitted.alias("admitted_until"), departure.alias("departure_date"), end.alias("_end"))
     over = rows.where(F.col("admitted_until").isNotNull() & (F.col("_end") > F.col("admitted_until")))
     return over.select("cicid", "arrival_date", "admitted_until", "departure_date",

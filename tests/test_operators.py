@@ -36,9 +36,9 @@ def test_iso_week_at_year_end(spark):
 
 
 def test_day_numbers(spark):
-    df = spark.createDataFrame([(20545.0,), (0.0,), (None,)], "d double")
+    df = spark.createDataFrame([(20545.0,), (0.0,), (None,), (float("nan"),), (1e12,), (-0.5,)], "d double")
     got = [r[0] for r in df.select(day_offset_to_date("d", zero_as_null=True)).collect()]
-    assert got == [dt.date(2016, 4, 1), None, None]
+    assert got == [dt.date(2016, 4, 1), None, None, None, None, dt.date(1959, 12, 31)]
 
 
 def test_text_to_int(spark):
