@@ -166,7 +166,9 @@ WITH home AS (
       nullif(regexp_extract(geocode, '[''"]city[''"]\s*:\s*"([^"]*)"', 1), '')))), 'Nil') AS city
   FROM airport_codes WHERE iso_country = 'US'),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY city ORDER BY ident, _c0) AS rn FROM home)
-SELECT city, ident, type, name, iso_country, upper(CASE WHEN strpos(iso_region, '-') > 0 THEN substr(iso_region, strpos(iso_region, '-') + 1) END) AS iso_region_state,
+SELECT city, ident, type, name, iso_country,
+       upper(CASE WHEN strpos(iso_region, '-') > 0 THEN substr(iso_region, strpos(iso_region, '-') + 1) END)
+         AS iso_region_state,
        coalesce(municipality, 'Nil') AS municipality, coalesce(gps_code, 'Nil') AS gps_code,
        coalesce(iata_code, 'Nil') AS iata_code, coalesce(local_code, 'Nil') AS local_code,
        coalesce(CAST(trunc(TRY_CAST(elevation_ft AS DOUBLE)) AS INTEGER), 0) AS elevation_ft,
@@ -220,7 +222,9 @@ best AS (
     FROM pairs WHERE distance_km <= 50.0)
   WHERE rn = 1)
 SELECT h._c0, h.ident, h.type, h.name, h.elevation_ft, h.iso_country, h.iso_region, h.municipality, h.gps_code,
-       h.iata_code, h.local_code, upper(CASE WHEN strpos(h.iso_region, '-') > 0 THEN substr(h.iso_region, strpos(h.iso_region, '-') + 1) END) AS state_code,
+       h.iata_code, h.local_code,
+       upper(CASE WHEN strpos(h.iso_region, '-') > 0 THEN substr(h.iso_region, strpos(h.iso_region, '-') + 1) END)
+         AS state_code,
        h.latitude_deg, h.longitude_deg, h.latitude_deg || ',' || h.longitude_deg AS coordinate,
        b.place_id, b.place_name, b.distance_km
 FROM home h LEFT JOIN best b ON h._c0 = b._c0

@@ -179,7 +179,8 @@ def state_arrival_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly air arrivals per destination state, per 100,000 of the state's population."""
     air = _air(spark, data_dir)
     states = bounded_broadcast(c.clean_demographic_rows(c.read_demographics(spark, data_dir)))
-    counts = air.groupBy(F.trim(F.get(F.split("i94addr", " "), 0)).alias("_addr"), F.month(b.arrival_date()).alias("month")).agg(
+    addr = F.trim(F.get(F.split("i94addr", " "), 0)).alias("_addr")
+    counts = air.groupBy(addr, F.month(b.arrival_date()).alias("month")).agg(
         F.count(F.lit(1)).alias("arrivals"))
     joined = counts.join(states, counts["_addr"] == states["StateCode"])
     pop = F.col("TotalPopulation")

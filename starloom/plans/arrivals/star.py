@@ -132,7 +132,9 @@ def airport_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 AIRPORT_DIMENSION_SQL = "WITH" + b.AIR_ARRIVALS_CTE + "," + b.PORT_LABELS_CTE + """,
-keys AS (SELECT DISTINCT """ + b.SQL_PORT_CITY + """ AS portOfEntryCity FROM air a LEFT JOIN ports p ON p.code = a.i94port),
+keys AS (
+  SELECT DISTINCT """ + b.SQL_PORT_CITY + """ AS portOfEntryCity
+  FROM air a LEFT JOIN ports p ON p.code = a.i94port),
 ap AS (""" + c.CLEAN_AIRPORTS_SQL + """)
 SELECT row_number() OVER (ORDER BY k.portOfEntryCity) AS airport_id, k.portOfEntryCity, ap.ident AS airport_code,
        ap.gps_code, ap.iata_code, ap.local_code, ap.name, ap.type, ap.iso_country, ap.municipality,

@@ -49,7 +49,8 @@ def user_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 USER_DIMENSION_SQL = """
 WITH p AS (SELECT * FROM play_log WHERE page = 'NextSong'),
 ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY userId ORDER BY ts, sessionId, itemInSession, file_name, line_no) AS first_rn,
+  SELECT *, row_number() OVER (PARTITION BY userId
+                               ORDER BY ts, sessionId, itemInSession, file_name, line_no) AS first_rn,
             row_number() OVER (PARTITION BY userId ORDER BY ts DESC, sessionId DESC, itemInSession DESC,
                                                          file_name DESC, line_no DESC) AS last_rn
   FROM p)

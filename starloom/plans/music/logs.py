@@ -118,12 +118,16 @@ LOG_WIDTH_CHECK_SQL = """
 WITH r AS (SELECT DISTINCT ON (file_name, line_no) * FROM play_log)
 SELECT 'auth' AS column_name, 20 AS max_bytes, max(octet_length(encode(auth))) AS longest,
        count(*) FILTER (WHERE octet_length(encode(auth)) > 20) AS violations FROM r
-UNION ALL SELECT 'gender', 2, max(octet_length(encode(gender))), count(*) FILTER (WHERE octet_length(encode(gender)) > 2) FROM r
-UNION ALL SELECT 'level', 10, max(octet_length(encode(level))), count(*) FILTER (WHERE octet_length(encode(level)) > 10) FROM r
+UNION ALL SELECT 'gender', 2, max(octet_length(encode(gender))),
+  count(*) FILTER (WHERE octet_length(encode(gender)) > 2) FROM r
+UNION ALL SELECT 'level', 10, max(octet_length(encode(level))),
+  count(*) FILTER (WHERE octet_length(encode(level)) > 10) FROM r
 UNION ALL SELECT 'location', 50, max(octet_length(encode(location))),
   count(*) FILTER (WHERE octet_length(encode(location)) > 50) FROM r
-UNION ALL SELECT 'method', 10, max(octet_length(encode(method))), count(*) FILTER (WHERE octet_length(encode(method)) > 10) FROM r
-UNION ALL SELECT 'page', 20, max(octet_length(encode(page))), count(*) FILTER (WHERE octet_length(encode(page)) > 20) FROM r
+UNION ALL SELECT 'method', 10, max(octet_length(encode(method))),
+  count(*) FILTER (WHERE octet_length(encode(method)) > 10) FROM r
+UNION ALL SELECT 'page', 20, max(octet_length(encode(page))),
+  count(*) FILTER (WHERE octet_length(encode(page)) > 20) FROM r
 """
 
 

@@ -104,7 +104,8 @@ def listeners_by_song(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 LISTENERS_BY_SONG_SQL = """
 SELECT song, TRY_CAST(userId AS BIGINT) AS user_id, firstName AS first_name, lastName AS last_name FROM (
-  SELECT *, row_number() OVER (PARTITION BY song, TRY_CAST(userId AS BIGINT) ORDER BY file_name DESC, line_no DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY song, TRY_CAST(userId AS BIGINT)
+                               ORDER BY file_name DESC, line_no DESC) AS rn
   FROM play_log WHERE artist <> '')
 WHERE rn = 1
 """
@@ -194,7 +195,8 @@ SONG_LISTENERS_SQL = """
 WITH rows AS (SELECT * FROM play_log WHERE artist <> ''),
 target AS (SELECT song FROM rows GROUP BY song ORDER BY count(*) DESC, song LIMIT 1),
 winner AS (
-  SELECT *, row_number() OVER (PARTITION BY song, TRY_CAST(userId AS BIGINT) ORDER BY file_name DESC, line_no DESC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY song, TRY_CAST(userId AS BIGINT)
+                               ORDER BY file_name DESC, line_no DESC) AS rn
   FROM rows)
 SELECT TRY_CAST(w.userId AS BIGINT) AS user_id, w.firstName AS first_name, w.lastName AS last_name
 FROM winner w JOIN target t USING (song) WHERE w.rn = 1

@@ -110,7 +110,8 @@ def file_manifest(spark: SparkSession, root: str, pattern: str = "*") -> DataFra
 
 def scan_csv_header(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """CSV whose header names the columns; every column is read as text, quotes honoured."""
-    return spark.read.option("header", True).option("sep", sep).option("escape", '"').option("multiLine", True).csv(path)
+    return (spark.read.option("header", True).option("sep", sep).option("escape", '"').option("multiLine", True)
+            .csv(path))
 
 
 def scan_csv_positional(spark: SparkSession, root: str, columns: dict[int, tuple[str, str]],

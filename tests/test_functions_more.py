@@ -90,7 +90,8 @@ def test_cleaning_and_relational_helpers(spark):
     from starloom.operators.cleaning import drop_nulls, fill_sentinels, filter_non_empty, label_case, project_rename
     from starloom.operators.relational import conditional_count, join_enrich_keys, join_star
 
-    raw = spark.createDataFrame([(1, "x", None), (2, "", 3.0), (3, None, None)], "`Median Age` int, `Foreign-born` string, v double")
+    raw = spark.createDataFrame([(1, "x", None), (2, "", 3.0), (3, None, None)],
+                                "`Median Age` int, `Foreign-born` string, v double")
     renamed = project_rename(raw, {"Foreign-born": "foreign_born", "Median Age": "median_age"})
     assert renamed.columns == ["foreign_born", "median_age"]
     assert filter_non_empty(renamed, "foreign_born").count() == 1

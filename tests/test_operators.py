@@ -70,7 +70,8 @@ def test_play_key_hash(spark):
 
 
 def test_three_merge_rules(spark):
-    rows = spark.createDataFrame([(1, "Ann", "free", 1), (1, "Anne", "paid", 2)], "id int, name string, level string, o int")
+    rows = spark.createDataFrame([(1, "Ann", "free", 1), (1, "Anne", "paid", 2)],
+                                 "id int, name string, level string, o int")
     ignore = merge_insert_ignore(None, rows, ["id"], ["o"]).select("name", "level").first()
     update = merge_update_columns(None, rows, ["id"], ["level"], ["o"]).select("name", "level").first()
     last = merge_last_write_wins(None, rows, ["id"], ["o"]).select("name", "level").first()
@@ -97,8 +98,8 @@ def _dict_model(target, batch, rule):
 
 
 @settings(max_examples=15, deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 4), st.sampled_from(["a", "b", None]), st.sampled_from(["free", "paid", None])),
-                min_size=1, max_size=12),
+@given(st.lists(st.tuples(st.integers(0, 4), st.sampled_from(["a", "b", None]),
+                          st.sampled_from(["free", "paid", None])), min_size=1, max_size=12),
        st.sampled_from(["ignore", "update", "last"]))
 def test_merges_equal_row_by_row_model(spark, rows, rule):
     batch = [(k, n, lv, i) for i, (k, n, lv) in enumerate(rows)]
@@ -159,8 +160,9 @@ def test_enforce_names_failed_checks(spark):
 def test_song_matching_rules(spark):
     plays = spark.createDataFrame([("t", "a", 200.4, "u", "s1")], "song string, artist string, length double, "
                                                                    "userId string, file_name string")
-    catalog = spark.createDataFrame([("t", "a", 200.1, "S1", "A1"), ("t", "a", 200.5, "S2", "A1")],
-                                    "title string, artist_name string, duration double, song_id string, artist_id string")
+    catalog = spark.createDataFrame(
+        [("t", "a", 200.1, "S1", "A1"), ("t", "a", 200.5, "S2", "A1")],
+        "title string, artist_name string, duration double, song_id string, artist_id string")
     assert m.matched_plays(plays, catalog).count() == 2
     assert m.matched_plays(plays, catalog, with_duration=True).count() == 0
     rounded = m.plays_left_rounded(plays, catalog).collect()
