@@ -122,3 +122,27 @@ def test_command_line_runs_a_job(spark, tmp_path):
     out = str(tmp_path / "artists")
     main(["plans.music.reports.top_artists", os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "--out", out])
     assert spark.read.parquet(out).count() == 5
+
+
+def test_star_report_names_every_failed_check(spark):
+    import pytest
+
+    from starloom.operators.quality import enforce
+    from starloom.plans.arrivals.checks import star_report
+
+    fact = spark.createDataFrame([(1, "AB"), (2, "ZZ")], "Tourist_id long, AddressTo string")
+    state = spark.createDataFrame([("AB",), (None,)], "AddressTo string")
+    tourist = spark.createDataFrame([(1,), (1,)], "Tourist_id long")
+    airport = spark.createDataFrame([], "airport_id long")
+    dates = spark.createDataFrame([("2016-04-01",), ("2016-04-01",), ("2016-04-02",)], "arrivedate_id string")
+    report = star_report({"fact": fact, "state": state, "tourist": tourist, "airport": airport,
+                          "arrival_date": dates})
+    got = {(r.table_name, r.check_name): r.failures for r in report.collect()}
+    assert got == {("fact", "not_empty"): 0, ("state", "not_empty"): 0, ("state", "null_key"): 1,
+                   ("tourist", "not_empty"): 0, ("tourist", "unique_key"): 1, ("airport", "not_empty"): 1,
+                   ("arrival_date", "not_empty"): 0, ("arrival_date", "unique_key"): 1, ("fact", "orphan_state"): 1}
+    with pytest.raises(RuntimeError) as err:
+        enforce(report)
+    for name in ("state.null_key", "tourist.unique_key", "airport.not_empty", "arrival_date.unique_key",
+                 "fact.orphan_state"):
+        assert name in str(err.value)
