@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from starloom.operators.keys import key_sequence, next_key_start
 from starloom.operators.merge import merge_insert_ignore, merge_update_columns
@@ -256,9 +257,11 @@ def load_period(store: PeriodStore, log_path: str, catalog: DataFrame, year: int
     schema = None if fmt == "parquet" else m.LOG_SCHEMA
     staged = stage_period(spark, log_path, fmt, m.month_prefix(year, month), f"{store.root}/staging_events", schema)
     store.replace("staging_songs", catalog)
-    plays = m.unique_lines(m.plays(staged))
+    # The period's plays feed both merges; kept for this run only (a lost block re-reads the staged files).
+    plays = m.unique_lines(m.plays(staged)).persist(StorageLevel.MEMORY_AND_DISK)
     fact = store.write_version("songplays", merge_hashed(store.read("songplays"), hashed_rows(plays, catalog)))
     users = store.write_version("users", merge_users(store.read("users"), plays))
+    plays.unpersist()
     songs = store.replace("songs", m.song_dimension(catalog))
     artists = store.replace("artists", m.artist_dimension(catalog))
     time = store.replace("time", m.time_dimension_from(fact.select("start_time"), "sunday"))
