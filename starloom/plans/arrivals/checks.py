@@ -134,7 +134,7 @@ def load_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None
     """Run every check over the arrivals star, write the report, and raise if any check failed."""
     use_utc(spark)
     out = out_dir or run_dir(spark, "arrivals_quality")
-    c.arrivals_lake_clean(spark, data_dir, f"{out}/clean").collect()
+    c.write_clean_tables(spark, data_dir, f"{out}/clean")
     tables = s.build_star(spark, f"{out}/clean", f"{out}/star")
     star_report(tables).write.mode("overwrite").parquet(f"{out}/report")
     report = spark.read.parquet(f"{out}/report")

@@ -337,16 +337,21 @@ FROM land_temperatures WHERE Country = 'United States' AND AverageTemperature IS
 """
 
 
-def arrivals_lake_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean all four arrival inputs into Parquet folders; returns each folder's name, path and row count."""
-    use_utc(spark)
-    out = out_dir or run_dir(spark, "arrivals_lake")
-    written = {
+def write_clean_tables(spark: SparkSession, data_dir: str, out: str) -> dict[str, DataFrame]:
+    """Clean all four arrival inputs into Parquet folders below ``out``; returns each folder read back."""
+    return {
         "arrivals": clean_arrivals(spark, data_dir, f"{out}/arrivals"),
         "airports": clean_airports(spark, data_dir, f"{out}/airports"),
         "demographics": clean_demographics(spark, data_dir, f"{out}/demographics"),
         "temperatures": clean_temperatures(spark, data_dir, f"{out}/temperatures"),
     }
+
+
+def arrivals_lake_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean all four arrival inputs into Parquet folders; returns each folder's name, path and row count."""
+    use_utc(spark)
+    out = out_dir or run_dir(spark, "arrivals_lake")
+    written = write_clean_tables(spark, data_dir, out)
     counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(name).alias("table_name"), F.lit(f"{out}/{name}").alias("path"), "rows") for name, df in written.items()]
     result = counts[0]

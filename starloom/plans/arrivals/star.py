@@ -206,5 +206,5 @@ def arrivals_warehouse_load(spark: SparkSession, data_dir: str, out_dir: str | N
     """Clean the inputs to Parquet, build the arrivals star from them and return its fact."""
     use_utc(spark)
     out = out_dir or run_dir(spark, "arrivals_warehouse")
-    c.arrivals_lake_clean(spark, data_dir, f"{out}/clean").collect()
+    c.write_clean_tables(spark, data_dir, f"{out}/clean")
     return build_star(spark, f"{out}/clean", f"{out}/star")["fact"].select(*FACT_COLUMNS)
