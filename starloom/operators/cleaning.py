@@ -91,3 +91,35 @@ def nan_to_null(df: DataFrame) -> DataFrame:
         else:
             cols.append(F.col(f.name))
     return df.select(*cols)
+
+
+def regrain(df: DataFrame, keys: list[str], sums: list[str] | None = None, means: list[str] | None = None,
+            rename: dict[str, str] | None = None) -> DataFrame:
+    """Aggregate to a coarser key: sums and unweighted means of measures, keeping (or renaming) their names.
+
+    NULLs are ignored by both; sums of integer columns come out as whole numbers.
+    """
+    rename = rename or {}
+    aggs = [F.sum(c).alias(rename.get(c, c)) for c in sums or []] + \
+           [F.avg(c).alias(rename.get(c, c)) for c in means or []]
+    return df.groupBy(*[F.col(k).alias(rename.get(k, k)) for k in keys]).agg(*aggs)
+
+
+def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast the named columns; a value that does not convert becomes NULL instead of failing the job.
+
+    Text to a whole-number type goes through double, so '11.0' reads as 11.
+    """
+    whole = ("int", "integer", "bigint", "long", "smallint", "tinyint")
+    cols = []
+    for c in df.columns:
+        if c not in types:
+            cols.append(F.col(c))
+            continue
+        kind = types[c]
+        value = F.col(c)
+        if kind in whole and dict(df.dtypes)[c] == "string":
+            value = value.try_cast("double")
+            value = F.when(~F.isnan(value), value)
+        cols.append(value.try_cast(kind).alias(c))
+    return df.select(*cols)

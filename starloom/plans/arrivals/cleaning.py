@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.text import NIL, address_field, after_first, coordinate_text, split_token
-from starloom.operators.cleaning import impute_mean, keep_first_per_key
+from starloom.operators.cleaning import impute_mean, keep_first_per_key, regrain
 from starloom.operators.geo import nearest_place
 from starloom.operators.keys import key_unique
 from starloom.plans.arrivals import base as b
@@ -235,6 +235,13 @@ FROM home h LEFT JOIN best b ON h._c0 = b._c0
 
 MEASURES = ["median_age", "male_population", "female_population", "total_population", "number_of_veterans",
             "foreign_born", "average_household_size"]
+# Output names of the state-level demographics.
+STATE_COLUMNS = {
+    "state_code": "StateCode", "state_name": "State", "median_age": "MedianAge", "male_population": "MalePopulation",
+    "female_population": "FemalePopulation", "total_population": "TotalPopulation",
+    "number_of_veterans": "NumberOfVeterans", "foreign_born": "ForeignBorn",
+    "average_household_size": "AverageHouseholdSize",
+}
 IMPUTED = ["male_population", "female_population", "number_of_veterans", "foreign_born", "average_household_size"]
 
 
@@ -254,15 +261,13 @@ def clean_demographic_rows(raw: DataFrame) -> DataFrame:
                        F.upper("state_code").alias("state_code"), "race", *MEASURES)
     filled = impute_mean(cased, IMPUTED, complete_over=["city", "state_name", *MEASURES, "state_code", "race"])
     cities = filled.select("city", "state_name", "state_code", *MEASURES).distinct()
-    return cities.groupBy(F.col("state_code").alias("StateCode"), F.col("state_name").alias("State")).agg(
-        F.avg("median_age").alias("MedianAge"),
-        F.sum("male_population").cast("long").alias("MalePopulation"),
-        F.sum("female_population").cast("long").alias("FemalePopulation"),
-        F.sum("total_population").cast("long").alias("TotalPopulation"),
-        F.sum("number_of_veterans").cast("long").alias("NumberOfVeterans"),
-        F.sum("foreign_born").cast("long").alias("ForeignBorn"),
-        F.avg("average_household_size").alias("AverageHouseholdSize"),
-    )
+    states = regrain(cities, ["state_code", "state_name"],
+                     sums=["male_population", "female_population", "total_population", "number_of_veterans",
+                           "foreign_born"],
+                     means=["median_age", "average_household_size"], rename=STATE_COLUMNS)
+    return states.select("StateCode", "State", "MedianAge", *[F.col(c).cast("long").alias(c) for c in (
+        "MalePopulation", "FemalePopulation", "TotalPopulation", "NumberOfVeterans", "ForeignBorn")],
+        "AverageHouseholdSize")
 
 
 def clean_demographics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -146,3 +146,16 @@ def test_star_report_names_every_failed_check(spark):
     for name in ("state.null_key", "tourist.unique_key", "airport.not_empty", "arrival_date.unique_key",
                  "fact.orphan_state"):
         assert name in str(err.value)
+
+
+def test_regrain_and_cast_columns(spark):
+    from starloom.operators.cleaning import cast_columns, regrain
+
+    df = spark.createDataFrame([("a", 1, 2.0), ("a", None, 4.0), ("b", 5, None)], "k string, n int, m double")
+    got = sorted(tuple(r) for r in regrain(df, ["k"], sums=["n"], means=["m"], rename={"k": "key"}).collect())
+    assert got == [("a", 1, 3.0), ("b", 5, None)]
+    text = spark.createDataFrame([("11.0", "x", "2016-04-01"), ("", "7", "nope"), ("NaN", None, None)],
+                                 "a string, b string, d string")
+    cast = cast_columns(text, {"a": "int", "b": "long", "d": "date"})
+    assert [tuple(r) for r in cast.collect()] == [
+        (11, None, __import__("datetime").date(2016, 4, 1)), (None, 7, None), (None, None, None)]
