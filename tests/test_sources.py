@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.operators.quality import check_contract
@@ -115,3 +116,25 @@ def test_csv_with_several_header_lines(spark, tmp_path):
     got = sorted((r.line_no, r.city, r.n) for r in
                  fs.scan_csv_skip_lines(spark, root, "city string, n int", skip=3, sep=";").collect())
     assert got == [(4, "Elm", 3), (5, "Oak", None)]
+
+
+def test_song_records_tree_round_trip(spark, tmp_path):
+    import json
+
+    from starloom.plans.music import model as m
+    from tests.conftest import assert_same_rows, rows_of_spark, sf_dir
+
+    catalog = m.read_catalog(spark, sf_dir("sf0.001"))
+    root = tmp_path / "records"
+    for row in catalog.collect():
+        record = row.asDict()
+        target = root / record.pop("file_name")
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_text(json.dumps(record) + "\n", encoding="utf-8")
+    schema = ("num_songs int, artist_id string, artist_latitude double, artist_longitude double, "
+              "artist_location string, artist_name string, song_id string, title string, duration double, year int")
+    scanned = fs.scan_tree(spark, str(root), "*.json", "json", schema)
+    prefix = "file:" + str(root) + "/"
+    relative = scanned.withColumn("file_name", F.expr(f"substring(file_name, {len(prefix) + 1})"))
+    assert_same_rows(rows_of_spark(m.song_dimension(relative)), rows_of_spark(m.song_dimension(catalog)))
+    assert_same_rows(rows_of_spark(m.artist_dimension(relative)), rows_of_spark(m.artist_dimension(catalog)))
