@@ -55,7 +55,11 @@ def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> D
 
 def rowstore_fact(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """One fact row per play in load order, serial keys from 1, song matched on title and artist (lowest id)."""
-    rows = m.unique_lines(m.plays(log))
+    return rowstore_fact_from_plays(m.unique_lines(m.plays(log)), catalog)
+
+
+def rowstore_fact_from_plays(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``rowstore_fact`` over plays already reduced to one row per (file, line)."""
     lookup = (catalog.groupBy("title", "artist_name")
               .agg(F.min_by(F.struct("song_id", "artist_id"), "song_id").alias("_m"))
               .select("title", "artist_name", "_m.song_id", "_m.artist_id"))
@@ -70,7 +74,8 @@ def music_rowstore_load(spark: SparkSession, data_dir: str, out_dir: str | None
     use_utc(spark)
     out = out_dir or run_dir(spark, "music_rowstore")
     log, cat = m.read_log(spark, data_dir), m.read_catalog(spark, data_dir)
-    plays = m.unique_lines(m.plays(log))
+    # Users, time and the fact all read the plays; kept for this run only.
+    plays = m.unique_lines(m.plays(log)).persist(StorageLevel.MEMORY_AND_DISK)
     _write(m.song_dimension(cat), f"{out}/songs")
     _write(m.artist_dimension(cat), f"{out}/artists")
     users = merge_update_columns(
@@ -79,7 +84,9 @@ def music_rowstore_load(spark: SparkSession, data_dir: str, out_dir: str | None
         ["user_id"], ["level"], m.LOAD_ORDER)
     _write(users.select("user_id", "first_name", "last_name", "gender", "level"), f"{out}/users")
     _write(m.time_dimension_from(plays.select(F.timestamp_millis("ts").alias("start_time"))), f"{out}/time")
-    return _write(rowstore_fact(log, cat), f"{out}/songplays")
+    fact = _write(rowstore_fact_from_plays(plays, cat), f"{out}/songplays")
+    plays.unpersist()
+    return fact
 
 
 MUSIC_ROWSTORE_LOAD_SQL = """
