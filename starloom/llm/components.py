@@ -1,0 +1,34 @@
+"""Connected components of a graph held as a table of links, computed by Spark joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starloom.session import cut_lineage
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) of every node that a link (a, b) touches; a component is named by its smallest node.
+
+    Each round hangs every node's larger neighbours, then its smaller ones,
+    under the smallest node it knows. Paths shrink to stars within a number of
+    rounds that grows with the logarithm of the longest path. Links stay in
+    tables; only their count and one checksum a round reach the driver.
+    """
+    edges = cut_lineage(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    before = None
+    while True:
+        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m"))
+        large = (both.join(least, "a").where("b > a")
+                 .select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct())
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        edges = cut_lineage(small.union(least.select("a", F.col("m").alias("b"))).distinct())
+        now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+        if now == before:
+            break
+        before = now
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
