@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,13 +17,18 @@ def labelled_sample(labelled: DataFrame, texts: DataFrame, key: str, label: str,
     """Texts of at most ``per_label`` keys of every label, as (label, text).
 
     The keys with the smallest hashes are taken, so the same rows give the same
-    sample on any cluster. Only keys and labels are ranked; the texts are then
+    sample on any cluster. A frequent label's keys are first thinned out to about
+    twice the number wanted, so that ranking them stays small. The texts are then
     fetched by a join with the chosen keys, whose number ``per_label`` bounds.
     Rows without a label or text take no part.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64(key), key)
+    turn = F.xxhash64(key)
+    order = Window.partitionBy(label).orderBy(turn, key)
+    known = labelled.where(F.col(label).isNotNull()).select(key, label)
+    large = known.groupBy(label).count().where(F.col("count") > 2 * per_label + 1000).collect()
+    above = [(F.col(label) == r[label]) & (turn > int((2 * per_label + 1000) / r["count"] * 2**64) - 2**63) for r in large]
     chosen = (
-        labelled.where(F.col(label).isNotNull()).select(key, label).dropDuplicates([key])
+        known.where(~reduce(Column.__or__, above, F.lit(False))).dropDuplicates([key])
         .withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= per_label).drop("_place")
     )
     return (
