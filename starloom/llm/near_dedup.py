@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.bloom import probably_in
 from starloom.llm.components import connected_components
 from starloom.llm.hashing import mix, shingles, word_hashes
 from starloom.session import cut_lineage
@@ -184,12 +185,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", shingle_words: int = S
         _likely_pairs(percent / 100 - ESTIMATE_SLACK), "a long, b long")
     families = connected_components(likely)
     blocks = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = (
+    placed = cut_lineage(
         families.join(blocks, "component")
         .select(F.col("node").alias("doc"), F.col("component").alias("family"), "blocks",
                 F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block")))
     # each pair of blocks of a family becomes one group; a single block meets itself
-    met = (placed.join(docs, "doc")
+    met = (placed.join(probably_in(docs, "doc", placed, "doc"), "doc")  # most texts stay out of the shuffle
            .select("doc", "family", "text", "block", F.explode(F.expr(
                "if(blocks = 1, array(0), array_remove(sequence(0, blocks - 1), block))")).alias("other"))
            .select("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "doc", "text"))

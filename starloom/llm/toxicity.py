@@ -33,11 +33,11 @@ _CHUNK = 1 << 16
 def word_features(text: str | None) -> np.ndarray:
     """Table rows of every word: one for the word, one for each prefix length; row 0 is padding.
 
-    Two padding rows at the end give even an empty text one window of each width.
+    Padding at the end gives even an empty text a window of each width.
     """
     hashes = np.stack(word_hashes((text or "").lower(), NOT_ALPHANUMERIC, PREFIXES), 1)
     rows = (hashes % np.uint64(BUCKETS - 1)).astype(np.int64) + 1
-    return np.vstack([rows, np.zeros((max(WIDTHS) - 1, rows.shape[1]), np.int64)])
+    return np.vstack([rows, np.zeros((max(WIDTHS), rows.shape[1]), np.int64)])
 
 
 @dataclass

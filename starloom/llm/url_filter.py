@@ -1,17 +1,16 @@
 """URL filter: host rules first, then a list of blocked URLs behind a blocked Bloom filter.
 
-Only DataFrame functions are used. The Bloom filter is a table of 64-bit
-blocks; a URL's hash picks one block and a few bits in it. URLs whose bits are
-all set may be listed, and an exact join with the list removes the false ones.
+Only DataFrame functions are used. URLs whose bits are all set in the filter
+may be listed, and an exact join with the list removes the false ones.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.bloom import block_count, bloom_blocks, bloom_place
+
 #: (verdict, host, start of the path). A rule holds for its host and all subdomains; the longest that fits wins.
 RULES = [
     ("allow", "com", "/"),
@@ -22,9 +21,6 @@ RULES = [
 ]
 #: Words of gambling sites' host names.
 LISTED_HOST_WORDS = ["bet", "bets", "casino", "jackpot", "poker", "slots"]
-URLS_PER_BLOCK = 4
-BITS_PER_URL = 4
-BROADCAST_BLOCKS = 1 << 20
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -53,20 +49,6 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
     return F.lit(None).cast("struct<rule: string, verdict: string>") if cases is None else cases
 
 
-def _place(url: Column, blocks: int) -> tuple[Column, Column]:
-    """Block of a URL and the bits it sets there."""
-    bits = F.xxhash64(url, F.lit("bits"))
-    masks = [F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftrightunsigned(bits, 6 * i), F.lit(64)).cast("int"))
-             for i in range(BITS_PER_URL)]
-    return F.pmod(F.xxhash64(url), F.lit(blocks)), reduce(lambda a, b: a.bitwiseOR(b), masks)
-
-
-def bloom_blocks(listed: DataFrame, blocks: int) -> DataFrame:
-    """Blocked Bloom filter of the column ``listed``: (block, bits), empty blocks left out."""
-    block, bits = _place(F.col("listed"), blocks)
-    return listed.select(block.alias("_block"), bits.alias("_own")).groupBy("_block").agg(F.bit_or("_own").alias("_bits"))
-
-
 def judge_urls(pages: DataFrame, listed: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> DataFrame:
     """All rows of ``pages`` with host, path, rule and verdict (``allow`` or ``block``).
 
@@ -75,14 +57,12 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: list[tuple[str, str,
     blocked if the list has it. Null URLs and those without ``://`` are allowed.
     """
     listed = listed.where("listed is not null").distinct()
-    blocks = max(1, listed.count() // URLS_PER_BLOCK)
-    bloom = bloom_blocks(listed, blocks)
-    if blocks <= BROADCAST_BLOCKS:  # 16 bytes a block
-        bloom = F.broadcast(bloom)
+    blocks = block_count(listed.count())
+    bloom = F.broadcast(bloom_blocks(listed, "listed", blocks))
     host, path = url_host(F.col("url")), url_path(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn(
         "_rule", matching_rule(F.col("host"), F.col("path"), rules))
-    block, own = _place(F.col("_url"), blocks)
+    block, own = bloom_place(F.col("_url"), blocks)
     tested = (
         urls.withColumn("_url", F.when(F.col("_rule").isNull() & (F.col("host") != ""), canonical_url(F.col("host"), F.col("path"))))
         .withColumn("_block", F.when(F.col("_url").isNotNull(), block)).withColumn("_own", own)
