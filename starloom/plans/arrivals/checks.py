@@ -135,7 +135,7 @@ def load_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None
     use_utc(spark)
     out = out_dir or run_dir(spark, "arrivals_quality")
     c.write_clean_tables(spark, data_dir, f"{out}/clean")
-    tables = s.build_star(spark, f"{out}/clean", f"{out}/star")
+    tables = s.build_star(spark, f"{out}/clean", f"{out}/star", check_keys=False)
     star_report(tables).write.mode("overwrite").parquet(f"{out}/report")
     report = spark.read.parquet(f"{out}/report")
     q.enforce(report)

@@ -11,6 +11,7 @@ from starloom.operators.geo import nearest_place
 from starloom.operators.keys import key_unique
 from starloom.plans.arrivals import base as b
 from starloom.session import run_dir, use_utc
+from starloom.sources.sinks import replace_partitioned
 from starloom.sources.tables import read_table
 
 HOME_COUNTRY = "US"
@@ -86,8 +87,7 @@ def clean_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     use_utc(spark)
     out = out_dir or run_dir(spark, "clean_arrivals")
     rows = clean_arrival_rows(b.read_arrivals(spark, data_dir), b.read_codes(spark, data_dir))
-    rows.hint("rebalance", "year", "month").write.mode("overwrite").partitionBy("year", "month").parquet(out)
-    return spark.read.parquet(out)
+    return replace_partitioned(rows, out, ["year", "month"])
 
 
 CLEAN_ARRIVALS_SQL = "WITH" + b.AIR_ARRIVALS_CTE + "," + b.numeric_book_cte("country") + "," + \
@@ -329,8 +329,7 @@ def clean_temperatures(spark: SparkSession, data_dir: str, out_dir: str | None =
     use_utc(spark)
     out = out_dir or run_dir(spark, "clean_temperatures")
     rows = clean_temperature_rows(read_table(spark, data_dir, "land_temperatures"))
-    rows.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(out)
-    back = spark.read.parquet(out)
+    back = replace_partitioned(rows, out, ["year"])
     return back.select("id", "dt", "AverageTemperature", "AverageTemperatureUncertainty", "Country", "state",
                        F.col("year").cast("int").alias("year"))
 

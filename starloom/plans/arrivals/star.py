@@ -173,11 +173,12 @@ FROM air a LEFT JOIN ports p ON p.code = a.i94port
 """
 
 
-def build_star(spark: SparkSession, cleaned_dir: str, star_dir: str) -> dict[str, DataFrame]:
+def build_star(spark: SparkSession, cleaned_dir: str, star_dir: str, check_keys: bool = True) -> dict[str, DataFrame]:
     """Stage the cleaned Parquet outputs by column name and load the five star tables.
 
     Each table is dropped and recreated (overwritten) and read back. The date
-    key must be unique and the state key never NULL; otherwise this raises.
+    key must be unique and the state key never NULL; otherwise this raises,
+    unless ``check_keys`` leaves that to a later report.
     """
     arrivals = spark.read.parquet(f"{cleaned_dir}/arrivals")
     airports = spark.read.parquet(f"{cleaned_dir}/airports")
@@ -194,6 +195,8 @@ def build_star(spark: SparkSession, cleaned_dir: str, star_dir: str) -> dict[str
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(f"{star_dir}/{name}")
         loaded[name] = spark.read.parquet(f"{star_dir}/{name}")
+    if not check_keys:
+        return loaded
     dup_dates = loaded["arrival_date"].groupBy("arrivedate_id").count().where(F.col("count") > 1)
     null_states = loaded["state"].where(F.col("AddressTo").isNull())
     problems = dup_dates.limit(1).count() + null_states.limit(1).count()

@@ -9,7 +9,6 @@ path its own plan still reads.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from starloom.plans.music import model as m
 from starloom.plans.music.logs import file_date, stage_period
 from starloom.session import cut_lineage, run_dir, use_utc
 from starloom.sources.files import check_format
-from starloom.sources.sinks import check_load_mode
+from starloom.sources.sinks import check_load_mode, read_if_there, replace_partitioned, sink_parquet, sink_partitioned
 from starloom.sources.tables import table_path
 
 NOVEMBER = m.month_prefix(2018, 11)
@@ -151,9 +150,7 @@ def music_lake_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     matched = m.matched_plays(plays, cat, with_duration=True)
     fact = matched.select(*m.fact_columns(matched)).distinct()
     fact = fact.withColumn("year", F.year("start_time")).withColumn("month", F.month("start_time"))
-    fact.hint("rebalance", "year", "month").write.mode("overwrite").partitionBy("year", "month") \
-        .parquet(f"{out}/songplays")
-    back = spark.read.parquet(f"{out}/songplays")
+    back = replace_partitioned(fact, f"{out}/songplays", ["year", "month"])
     return back.select(*m.FACT_COLUMNS, F.col("year").cast("int").alias("year"),
                        F.col("month").cast("int").alias("month"))
 
@@ -207,32 +204,37 @@ def merge_hashed(target: DataFrame | None, rows: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- scheduled loads
 
 class PeriodStore:
-    """Folder layout of the scheduled music load: staging, fact, users and refreshed dimensions.
+    """Folder of the scheduled music load: staging, fact, users and refreshed dimensions.
 
-    Merged tables are written as new versions; ``current`` names the version
-    in use. Reruns of a period produce the same rows.
+    Tables are found from the folder alone, so runs in different processes
+    carry on from each other. The fact grows by appended files. Users are
+    written as numbered versions, of which the latest counts.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
-        self.current: dict[str, str] = {}
 
-    def read(self, table: str) -> DataFrame | None:
-        path = self.current.get(table)
-        return self.spark.read.parquet(path) if path else None
+    def _version(self) -> int:
+        versions = read_if_there(self.spark, f"{self.root}/users")
+        return 0 if versions is None else versions.agg(F.max("version")).first()[0] or 0
 
-    def write_version(self, table: str, df: DataFrame) -> DataFrame:
-        path = f"{self.root}/{table}/v-{uuid.uuid4().hex}"
-        df.write.mode("overwrite").parquet(path)
-        self.current[table] = path
-        return self.spark.read.parquet(path)
+    def read(self, table: str) -> DataFrame | None:
+        """The table as stored, or None before its first load."""
+        return read_if_there(self.spark, f"{self.root}/{table}" + (f"/version={self._version()}" if table == "users" else ""))
 
     def replace(self, table: str, df: DataFrame) -> DataFrame:
-        path = f"{self.root}/{table}/current"
+        """Write the table anew and return it."""
+        path = f"{self.root}/{table}" + (f"/version={self._version() + 1}" if table == "users" else "")
         df.write.mode("overwrite").parquet(path)
-        self.current[table] = path
         return self.spark.read.parquet(path)
 
+    def append_new(self, table: str, df: DataFrame, key: str) -> DataFrame:
+        """Add the rows whose key the table lacks; files written by earlier loads stay as they are."""
+        stored = self.read(table)
+        new = df if stored is None else df.join(stored.select(key), key, "left_anti").select(*df.columns)
+        new.write.mode("append").parquet(f"{self.root}/{table}")
+        return self.spark.read.parquet(f"{self.root}/{table}")
+
 
 def merge_users(target: DataFrame | None, plays: DataFrame) -> DataFrame:
     """Users merged by userId: names and gender of the earliest play, level of the latest (event order).
@@ -253,8 +255,10 @@ def merge_users(target: DataFrame | None, plays: DataFrame) -> DataFrame:
 
 def load_period(store: PeriodStore, log_path: str, catalog: DataFrame, year: int, month: int,
                 fmt: str = "parquet", mode: str = "append", fail_on_empty: bool = True) -> DataFrame:
-    """One scheduled run: stage a month of log files, merge the fact and users, refresh the rest, check.
+    """One scheduled run: stage a month of log files, add to the fact, merge users, refresh the rest, check.
 
+    ``append`` and ``staged_append`` keep the fact's rows and add new keys.
+    ``truncate_insert`` replaces the fact by this period's rows.
     Format and load mode are validated before any table changes. Raises when
     a dimension ends up empty, unless ``fail_on_empty`` is off.
     """
@@ -266,9 +270,12 @@ def load_period(store: PeriodStore, log_path: str, catalog: DataFrame, year: int
     store.replace("staging_songs", catalog)
     # The period's plays feed both merges; kept for this run only (a lost block re-reads the staged files).
     plays = m.unique_lines(m.plays(staged)).persist(StorageLevel.MEMORY_AND_DISK)
-    fact = store.write_version("songplays", merge_hashed(store.read("songplays"), hashed_rows(plays, catalog)))
-    users = store.write_version("users", merge_users(store.read("users"), plays))
-    plays.unpersist()
+    try:
+        rows = merge_hashed(None, hashed_rows(plays, catalog))
+        fact = store.replace("songplays", rows) if mode == "truncate_insert" else store.append_new("songplays", rows, "songplay_id")
+        users = store.replace("users", merge_users(store.read("users"), plays))
+    finally:
+        plays.unpersist()
     songs = store.replace("songs", m.song_dimension(catalog))
     artists = store.replace("artists", m.artist_dimension(catalog))
     time = store.replace("time", m.time_dimension_from(fact.select("start_time"), "sunday"))
@@ -348,15 +355,19 @@ def backfill(spark: SparkSession, fact_path: str, rows: DataFrame, first: str, l
     """Rebuild the load_date partitions in [first, last] of a hashed fact from ``rows``; others stay untouched.
 
     New rows are merged by key among themselves; a key already held by a
-    partition outside the range keeps that row. Only the rebuilt partitions
-    are overwritten (dynamic partition overwrite).
+    partition outside the range keeps that row. A date in the range whose
+    rebuild has no rows ends up empty.
     """
-    existing = spark.read.parquet(fact_path).where(~_in_range(first, last)).select("songplay_id").distinct()
+    stored = spark.read.parquet(fact_path)
+    dates = [r[0] for r in stored.where(_in_range(first, last)).select(F.col("load_date").cast("string")).distinct().collect()]
+    existing = stored.where(~_in_range(first, last)).select("songplay_id").distinct()
     existing = cut_lineage(existing)
     fresh = merge_insert_ignore(None, rows.where(_in_range(first, last)), ["songplay_id"], hash_key_order())
-    fresh = fresh.join(existing, "songplay_id", "left_anti").select(*HASHED_COLUMNS, "load_date")
-    (fresh.hint("rebalance", "load_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_date").parquet(fact_path))
+    fresh = cut_lineage(fresh.join(existing, "songplay_id", "left_anti").select(*HASHED_COLUMNS, "load_date"))
+    rebuilt = {r[0] for r in fresh.select(F.col("load_date").cast("string")).distinct().collect()}
+    sink_partitioned(fresh, fact_path, ["load_date"], dynamic=True)
+    for date in sorted(set(dates) - rebuilt):  # at most one a day of the range
+        sink_parquet(fresh.drop("load_date").limit(0), f"{fact_path}/load_date={date}")
 
 
 def music_backfill(spark: SparkSession, data_dir: str, first: str = "2018-11-10", last: str = "2018-11-20",
@@ -370,8 +381,7 @@ def music_backfill(spark: SparkSession, data_dir: str, first: str = "2018-11-10"
     rows = cut_lineage(rows)
     outside = merge_insert_ignore(None, rows.where(~_in_range(first, last)), ["songplay_id"], hash_key_order())
     fact_path = f"{out}/songplays"
-    (outside.select(*HASHED_COLUMNS, "load_date").hint("rebalance", "load_date").write.mode("overwrite")
-     .partitionBy("load_date").parquet(fact_path))
+    replace_partitioned(outside.select(*HASHED_COLUMNS, "load_date"), fact_path, ["load_date"])
     backfill(spark, fact_path, rows, first, last)
     back = spark.read.parquet(fact_path)
     return back.select(*HASHED_COLUMNS, F.col("load_date").cast("date").alias("load_date"))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.plans.music import model as m
-from starloom.session import run_dir, use_utc
+from starloom.session import cut_lineage, run_dir, use_utc
 from starloom.sources.files import check_format
+from starloom.sources.sinks import read_if_there, replace_partitioned
 from starloom.sources.tables import table_path
 
 # Declared widths of the log staging table's text columns, in UTF-8 bytes.
@@ -25,11 +26,13 @@ def log_file_manifest(spark: SparkSession, data_dir: str, prefix: str = "log_dat
     log = m.read_log(spark, data_dir).where(m.in_folder(prefix))
     fdate = file_date()
     late = F.to_date(F.timestamp_millis("ts")) < fdate
-    return log.groupBy("file_name").agg(
+    # One row a line first, so that no distinct count has to multiply the log before the shuffle.
+    lines = log.groupBy("file_name", "line_no").agg(F.count(F.lit(1)).alias("n"), F.bool_or(late).alias("late"))
+    return lines.groupBy("file_name").agg(
         F.first(fdate).alias("file_date"),
-        F.count_distinct("line_no").alias("lines"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.when(late, F.col("line_no"))).alias("late_rows"),
+        F.count("line_no").alias("lines"),
+        F.sum("n").alias("rows"),
+        F.count_if(F.col("late") & F.col("line_no").isNotNull()).alias("late_rows"),
     )
 
 
@@ -75,15 +78,18 @@ def log_dedup_by_day(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Rewrite the raw log once per line, partitioned by the UTC day of the event.
 
     Rows repeated by a second delivery collapse; late rows land under their
-    own event day. Only the partitions present in this run are replaced.
+    own event day. Days already stored below ``out_dir`` keep their lines: a run
+    replaces only the days that it has lines of, with old and new lines merged.
     """
     use_utc(spark)
     out = out_dir or run_dir(spark, "log_by_day")
     log = m.read_log(spark, data_dir)
     rows = m.unique_lines(log).withColumn("event_date", F.to_date(F.timestamp_millis("ts")))
-    (rows.hint("rebalance", "event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("event_date").parquet(out))
-    back = spark.read.parquet(out)
+    stored = read_if_there(spark, out)
+    if stored is not None:
+        touched = stored.join(rows.select("event_date").distinct(), "event_date", "left_semi")
+        rows = cut_lineage(m.unique_lines(rows.unionByName(touched)))  # written aside, as it reads what it replaces
+    back = replace_partitioned(rows, out, ["event_date"], dynamic=True)
     cols = ["file_name", "line_no", "event_date"] + [c for c in log.columns if c not in ("file_name", "line_no")]
     return back.select(*[F.col(c).cast("date").alias(c) if c == "event_date" else F.col(c) for c in cols])
 

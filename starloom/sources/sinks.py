@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,30 @@ def sink_partitioned(df: DataFrame, path: str, cols: list[str], dynamic: bool =
     writer.parquet(path)
 
 
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing has been written yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
+def replace_partitioned(df: DataFrame, path: str, cols: list[str], dynamic: bool = False) -> DataFrame:
+    """``sink_partitioned``, then the table as it now reads, also where it has no row.
+
+    A partitioned write of no rows leaves no file, so an empty table gets one
+    that tells its columns.
+    """
+    sink_partitioned(df, path, cols, dynamic)
+    back = read_if_there(df.sparkSession, path)
+    if back is None:
+        sink_parquet(df.limit(0), path)
+        back = df.sparkSession.read.parquet(path)
+    return back
+
+
 # Marker that keeps NULL apart from the empty string in quoted CSV.
 NULL_MARKER = "\\N"
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
+from starloom.plans.arrivals import checks
 from starloom.plans.arrivals import cleaning as cl
 from starloom.plans.arrivals import reports as rp
 from tests.conftest import assert_same_rows, duck_for, rows_of_duck, rows_of_spark, sf_dir
@@ -71,3 +73,13 @@ def test_stay_quantiles_within_one_percent_of_rank(spark):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_quality_report_without_air_arrivals_names_the_failed_checks(spark, tmp_path):
+    path = sf_dir("sf0.001")
+    for name in ("code_labels", "airport_codes", "city_demographics", "land_temperatures", "gazetteer"):
+        spark.read.parquet(f"{path}/{name}.parquet").write.parquet(str(tmp_path / "in" / f"{name}.parquet"))
+    spark.read.parquet(f"{path}/arrival_records.parquet").where("i94mode = 2").write.parquet(str(tmp_path / "in" / "arrival_records.parquet"))
+    with pytest.raises(Exception, match="fact.*not_empty"):
+        checks.load_quality_report(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert spark.read.parquet(str(tmp_path / "out" / "report")).where("not passed").count() > 0

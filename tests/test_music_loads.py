@@ -49,7 +49,7 @@ def test_period_rejects_unknown_format_before_changes(spark, tmp_path):
         ld.load_period(store, f"{path}/play_log.parquet", m.read_catalog(spark, path), 2018, 11, fmt="xml")
     with pytest.raises(ValueError):
         ld.load_period(store, f"{path}/play_log.parquet", m.read_catalog(spark, path), 2018, 11, mode="upsert")
-    assert store.current == {}
+    assert store.read("songplays") is None
     assert not (tmp_path / "store").exists()
 
 
@@ -89,3 +89,26 @@ def test_period_load_from_json_files_equals_parquet(spark, tmp_path):
         ld.load_period(from_parquet, f"{path}/play_log.parquet", catalog, year, month)
     for table in ("songplays", "users"):
         assert_same_rows(rows_of_spark(from_json.read(table)), rows_of_spark(from_parquet.read(table)))
+
+
+def test_runs_in_new_processes_carry_on(spark, tmp_path):
+    path, root = sf_dir("sf0.001"), tmp_path / "store"
+    catalog, log = m.read_catalog(spark, path), f"{path}/play_log.parquet"
+    november = ld.load_period(ld.PeriodStore(spark, str(root)), log, catalog, 2018, 11).count()
+    files = {f.name: f.stat().st_mtime_ns for f in (root / "songplays").glob("*.parquet")}
+    both = ld.load_period(ld.PeriodStore(spark, str(root)), log, catalog, 2018, 12)
+    assert both.count() == ld.music_period_load(spark, path).count() > november
+    assert files.items() <= {f.name: f.stat().st_mtime_ns for f in (root / "songplays").glob("*.parquet")}.items()
+    replaced = ld.load_period(ld.PeriodStore(spark, str(root)), log, catalog, 2018, 11, mode="truncate_insert")
+    assert replaced.count() == november
+
+
+def test_backfill_empties_a_date_without_files(spark, tmp_path):
+    path, out = sf_dir("sf0.001"), str(tmp_path / "bf")
+    ld.music_backfill(spark, path, out_dir=out)
+    plays = m.unique_lines(m.plays(m.read_log(spark, path))).withColumn("load_date", ld.file_date())
+    rows = m.hashed_fact(plays, m.read_catalog(spark, path), extra=["itemInSession", "file_name", "line_no", "load_date"])
+    before = {r[0]: r[1] for r in spark.read.parquet(f"{out}/songplays").groupBy(F.col("load_date").cast("string")).count().collect()}
+    ld.backfill(spark, f"{out}/songplays", rows.where("load_date <> '2018-11-15'"), "2018-11-10", "2018-11-20")
+    after = {r[0]: r[1] for r in spark.read.parquet(f"{out}/songplays").groupBy(F.col("load_date").cast("string")).count().collect()}
+    assert before.pop("2018-11-15") and after == before

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.plans.music import activity as a
 from starloom.plans.music import dimensions as d
@@ -81,3 +82,13 @@ def test_rebuilt_sessions_do_not_depend_on_chunks(spark):
         one = rows_of_spark(a.rebuilt_sessions(rows, gap, partitions=1))
         many = rows_of_spark(a.rebuilt_sessions(rows, gap, partitions=97))
         assert_same_rows(one, many)
+
+
+def test_later_log_files_keep_the_lines_of_a_day(spark, tmp_path):
+    log, out = spark.read.parquet(f"{sf_dir('sf0.001')}/play_log.parquet"), str(tmp_path / "days")
+    early = F.col("file_name") < "log_data/2018/11/20"
+    log.where(early).write.parquet(str(tmp_path / "a" / "play_log.parquet"))
+    log.where(~early).write.parquet(str(tmp_path / "b" / "play_log.parquet"))
+    lg.log_dedup_by_day(spark, str(tmp_path / "a"), out)
+    both = lg.log_dedup_by_day(spark, str(tmp_path / "b"), out)
+    assert both.count() == log.select("file_name", "line_no").distinct().count()
