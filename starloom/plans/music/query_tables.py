@@ -116,15 +116,11 @@ def song_at_position(spark: SparkSession, data_dir: str, session: int | None = N
     """Artist, title and length heard at one (session, item); defaults to the earliest position logged."""
     use_utc(spark)
     log = m.read_log(spark, data_dir).where(F.col("artist") != "")
-    table = by_session_item(event_extract(log, keep_order=True))
     if session is None or item is None:
-        target = log.agg(F.min_by(F.struct(F.col("sessionId").alias("s"), F.col("itemInSession").alias("i")),
-                                  F.struct("ts", "sessionId", "itemInSession")).alias("t")).select("t.s", "t.i")
-    else:
-        target = spark.createDataFrame([(int(session), int(item))], "s long, i int")
-    hit = table.join(target, (table["session_id"] == target["s"]) & (table["item_in_session"] == target["i"]),
-                     "left_semi")
-    return hit.select("artist", "song", "length")
+        first = log.agg(F.min(F.struct("ts", "sessionId", "itemInSession")).alias("t")).select("t.*").first()
+        session, item = first["sessionId"], first["itemInSession"]
+    hit = log.where((F.col("sessionId") == F.lit(session)) & (F.col("itemInSession") == F.lit(item)))
+    return by_session_item(event_extract(hit, keep_order=True)).select("artist", "song", "length")
 
 
 SONG_AT_POSITION_SQL = """
@@ -145,17 +141,11 @@ def session_playlist(spark: SparkSession, data_dir: str, user: str = "42", sessi
     """
     use_utc(spark)
     log = m.read_log(spark, data_dir).where(F.col("artist") != "")
-    extract = event_extract(log, keep_order=True)
-    table = by_user_session(extract)
-    mine = log.where(F.col("userId") == user)
     if session is None:
-        target = (mine.groupBy("sessionId").agg(F.count(F.lit(1)).alias("n"))
-                  .agg(F.min_by("sessionId", F.struct(-F.col("n"), F.col("sessionId"))).alias("s")))
-    else:
-        target = spark.createDataFrame([(int(session),)], "s long")
-    uid = F.lit(user).try_cast("long")
-    picked = table.where(F.col("user_id") == uid)
-    picked = picked.join(target, picked["session_id"] == target["s"], "left_semi")
+        sizes = log.where(F.col("userId") == user).groupBy("sessionId").agg(F.count(F.lit(1)).alias("n"))
+        session = sizes.agg(F.min_by("sessionId", F.struct(-F.col("n"), F.col("sessionId")))).first()[0]
+    mine = log.where((F.col("sessionId") == F.lit(session)) & (F.col("userId").try_cast("long") == F.lit(user).try_cast("long")))
+    picked = by_user_session(event_extract(mine, keep_order=True))
     return picked.select("item_in_session", "artist", "song", "first_name", "last_name").orderBy("item_in_session")
 
 
@@ -181,13 +171,10 @@ def song_listeners(spark: SparkSession, data_dir: str, title: str | None = None)
     """
     use_utc(spark)
     log = m.read_log(spark, data_dir).where(F.col("artist") != "")
-    table = by_song(event_extract(log, keep_order=True))
     if title is None:
-        target = (log.groupBy("song").agg(F.count(F.lit(1)).alias("n"))
-                  .agg(F.min_by("song", F.struct(-F.col("n"), F.col("song"))).alias("t")))
-    else:
-        target = spark.createDataFrame([(title,)], "t string")
-    hit = table.join(target, table["song"] == target["t"], "left_semi")
+        counts = log.where(F.col("song").isNotNull()).groupBy("song").agg(F.count(F.lit(1)).alias("n"))
+        title = counts.agg(F.min_by("song", F.struct(-F.col("n"), F.col("song")))).first()[0]
+    hit = by_song(event_extract(log.where(F.col("song") == F.lit(title)), keep_order=True))
     return hit.select("user_id", "first_name", "last_name")
 
 

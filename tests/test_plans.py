@@ -63,3 +63,12 @@ def test_results_do_not_depend_on_partitioning(spark, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert_same_rows(results[0], results[1])
+
+
+def test_lookups_push_their_key_to_the_scan(spark, capsys):
+    from starloom.plans.music import query_tables as qt
+
+    for df, key in ((qt.song_at_position(spark, sf_dir("sf0.001"), 5, 1), "EqualTo(sessionId,5)"),
+                    (qt.song_listeners(spark, sf_dir("sf0.001"), "A title"), "EqualTo(song,A title)")):
+        df.explain("formatted")
+        assert key in capsys.readouterr().out
