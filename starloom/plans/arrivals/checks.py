@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators import quality as q
@@ -161,6 +162,64 @@ UNION ALL SELECT 'fact', 'orphan_state', count(*), count(*) = 0 FROM air
 """
 
 
+def foreign_key_row(fact: DataFrame, key: str, name: str, dimension: DataFrame, bare: Column) -> DataFrame:
+    """One row on a fact key: NULL keys, keys that the dimension lacks, and rows whose dimension row has no data.
+
+    The fact is counted per key before it meets the dimension, so a key that
+    many rows share costs one row in the join. ``bare`` marks dimension rows
+    without looked-up data.
+    """
+    used = fact.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+    known = dimension.groupBy(F.col(key).alias("_known")).agg(F.bool_or(F.coalesce(bare, F.lit(False))).alias("_bare"))
+    orphan = F.col("_key").isNotNull() & F.col("_known").isNull()
+    rows = lambda which: F.coalesce(F.sum(F.when(which, F.col("_n"))), F.lit(0)).cast("long")
+    return used.join(known, F.col("_key") == F.col("_known"), "left").agg(
+        rows(F.lit(True)).alias("fact_rows"), rows(F.col("_key").isNull()).alias("null_rows"),
+        rows(orphan).alias("orphan_rows"), F.count_if(orphan).alias("orphan_keys"), rows(F.col("_bare")).alias("bare_rows"),
+    ).select(F.lit(key).alias("column_name"), F.lit(name).alias("dimension"), "*",
+             ((F.col("null_rows") == 0) & (F.col("orphan_rows") == 0)).alias("passed"))
+
+
+def arrivals_foreign_key_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the arrivals star and check each of the four keys that tie its fact to a dimension; never raises on a failed key."""
+    use_utc(spark)
+    out = out_dir or run_dir(spark, "arrivals_foreign_keys")
+    c.write_clean_tables(spark, data_dir, f"{out}/clean")
+    tables = s.build_star(spark, f"{out}/clean", f"{out}/star", check_keys=False)
+    keys = [
+        ("Tourist_id", "tourist", F.col("citizenship") == "No record"),
+        ("arrivedate_id", "arrival_date", F.col("AverageTemperature").isNull()),
+        ("AddressTo", "state", F.col("StateCode").isNull()),
+        ("portOfEntryCity", "airport", F.col("airport_code").isNull()),
+    ]
+    return reduce(DataFrame.unionByName,
+                  [foreign_key_row(tables["fact"], key, name, tables[name], bare) for key, name, bare in keys])
+
+
+ARRIVALS_FOREIGN_KEY_REPORT_SQL = f"""
+WITH fact AS ({s.ARRIVALS_FACT_SQL}), tourist AS ({s.TOURIST_DIMENSION_SQL}), state AS ({s.STATE_DIMENSION_SQL}),
+arrival_date AS ({s.ARRIVAL_DATE_DIMENSION_SQL}), airport AS ({s.AIRPORT_DIMENSION_SQL}),
+refs AS (
+  SELECT 'Tourist_id' AS column_name, 'tourist' AS dimension, CAST(f.Tourist_id AS VARCHAR) AS k,
+         d.Tourist_id IS NOT NULL AS known, d.citizenship = 'No record' AS bare
+  FROM fact f LEFT JOIN tourist d USING (Tourist_id)
+  UNION ALL
+  SELECT 'arrivedate_id', 'arrival_date', f.arrivedate_id, d.arrivedate_id IS NOT NULL, d.AverageTemperature IS NULL
+  FROM fact f LEFT JOIN arrival_date d USING (arrivedate_id)
+  UNION ALL
+  SELECT 'AddressTo', 'state', f.AddressTo, d.AddressTo IS NOT NULL, d.StateCode IS NULL
+  FROM fact f LEFT JOIN state d USING (AddressTo)
+  UNION ALL
+  SELECT 'portOfEntryCity', 'airport', f.portOfEntryCity, d.portOfEntryCity IS NOT NULL, d.airport_code IS NULL
+  FROM fact f LEFT JOIN airport d USING (portOfEntryCity))
+SELECT column_name, dimension, count(*) AS fact_rows, count(*) FILTER (WHERE k IS NULL) AS null_rows,
+       count(*) FILTER (WHERE k IS NOT NULL AND NOT known) AS orphan_rows,
+       count(DISTINCT k) FILTER (WHERE NOT known) AS orphan_keys, count(*) FILTER (WHERE known AND bare) AS bare_rows,
+       count(*) FILTER (WHERE NOT known) = 0 AS passed
+FROM refs GROUP BY column_name, dimension
+"""
+
+
 def arrivals_colocated_layout(spark: SparkSession, data_dir: str, buckets: int = 8,
                               out_dir: str | None = None) -> DataFrame:
     """Store fact and tourist tables bucketed on Tourist_id and join them without a shuffle.

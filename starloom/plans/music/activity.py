@@ -226,3 +226,101 @@ SELECT userId AS user_id, make_timestamp(min(ts) * 1000) AS started, make_timest
        count(*) AS events, count(DISTINCT sessionId) AS logged_sessions
 FROM s GROUP BY userId, session_no
 """
+
+
+def level_periods(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Unbroken runs of one level per user: (user_id, period, level, valid_from, valid_to, is_current, plays).
+
+    ``rows`` hold userId, level, page and the event-order columns. Rows are
+    range-partitioned on (user, event order), so a busy user spreads over
+    several chunks. Each chunk reduces its rows to one row per run; the scan
+    per user then joins runs that continue across chunks.
+    """
+    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(c) for c in m.EVENT_ORDER]
+    chunked = rows.repartitionByRange(n, F.col("userId"), *order).withColumn("_chunk", F.spark_partition_id())
+    in_chunk = Window.partitionBy("userId", "_chunk").orderBy(*order)
+    opens = lambda w: (F.row_number().over(w) == 1) | ~F.lag("level").over(w).eqNullSafe(F.col("level"))
+    upto = lambda w: w.rowsBetween(Window.unboundedPreceding, 0)
+    runs = (chunked.withColumn("_opens", opens(in_chunk).cast("int"))
+            .withColumn("_run", F.sum("_opens").over(upto(in_chunk)))
+            .groupBy("userId", "_chunk", "_run")
+            .agg(F.first("level").alias("level"), F.min("ts").alias("_from"),
+                 F.count_if(F.col("page") == m.PLAY_PAGE).alias("_plays")))
+    per_user = Window.partitionBy("userId").orderBy("_chunk", "_run")
+    periods = (runs.withColumn("_opens", opens(per_user).cast("int"))
+               .withColumn("period", F.sum("_opens").over(upto(per_user)).cast("int"))
+               .groupBy("userId", "period")
+               .agg(F.first("level").alias("level"), F.min("_from").alias("_from"), F.sum("_plays").alias("plays")))
+    following = F.lead("_from").over(Window.partitionBy("userId").orderBy("period"))
+    return periods.withColumn("_to", following).select(
+        F.col("userId").alias("user_id"), "period", "level", F.timestamp_millis("_from").alias("valid_from"),
+        F.timestamp_millis("_to").alias("valid_to"), F.col("_to").isNull().alias("is_current"), "plays")
+
+
+def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period that a user spent on one subscription level, with the plays in it."""
+    use_utc(spark)
+    rows = m.unique_lines(m.read_log(spark, data_dir).where(F.col("userId") != ""))
+    return level_periods(rows.select("userId", "level", "page", *m.EVENT_ORDER))
+
+
+USER_LEVEL_HISTORY_SQL = """
+WITH r AS (SELECT DISTINCT ON (file_name, line_no) * FROM play_log WHERE userId <> ''),
+o AS (
+  SELECT *, row_number() OVER w AS rn, lag(level) OVER w AS before
+  FROM r WINDOW w AS (PARTITION BY userId ORDER BY ts, sessionId, itemInSession, file_name, line_no)),
+p AS (
+  SELECT *, sum(CASE WHEN rn = 1 OR before IS DISTINCT FROM level THEN 1 ELSE 0 END)
+              OVER (PARTITION BY userId ORDER BY rn ROWS UNBOUNDED PRECEDING) AS period
+  FROM o),
+g AS (
+  SELECT userId, period, any_value(level) AS level, min(ts) AS f, count(*) FILTER (WHERE page = 'NextSong') AS plays
+  FROM p GROUP BY userId, period)
+SELECT userId AS user_id, CAST(period AS INTEGER) AS period, level, make_timestamp(f * 1000) AS valid_from,
+       make_timestamp(lead(f) OVER u * 1000) AS valid_to, lead(f) OVER u IS NULL AS is_current, plays
+FROM g WINDOW u AS (PARTITION BY userId ORDER BY period)
+"""
+
+
+def listener_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listeners by the week they started in, and how many of them play in each later week.
+
+    A listener's plays shrink to the set of their weeks before the only large
+    shuffle. Weeks start on Monday, UTC; those without a returning listener
+    count 0.
+    """
+    use_utc(spark)
+    plays = m.plays(m.read_log(spark, data_dir))
+    week = F.to_date(F.date_trunc("week", F.timestamp_millis("ts")))
+    weeks_after = lambda late, early: F.expr(f"cast(datediff({late}, {early}) / 7 as int)")
+    listeners = plays.groupBy("userId").agg(F.collect_set(week).alias("_weeks"))
+    active = (listeners.select(F.array_min("_weeks").alias("cohort_week"), F.explode("_weeks").alias("_week"))
+              .groupBy("cohort_week", weeks_after("_week", "cohort_week").alias("_later")).count())
+    cohorts = (active.groupBy("cohort_week")
+               .agg(F.map_from_entries(F.collect_list(F.struct("_later", "count"))).alias("_active"))
+               .withColumn("_last", plays.agg(F.max(week)).scalar()))
+    return (cohorts.select("cohort_week", "_active",
+                           F.explode(F.sequence(F.lit(0), weeks_after("_last", "cohort_week"))).alias("weeks_later"))
+            .select("cohort_week", "weeks_later", F.element_at("_active", F.lit(0)).alias("cohort_size"),
+                    F.coalesce(F.element_at("_active", F.col("weeks_later")), F.lit(0).cast("long")).alias("active"))
+            .withColumn("share", F.col("active") / F.col("cohort_size")))
+
+
+LISTENER_RETENTION_SQL = """
+WITH w AS (
+  SELECT DISTINCT userId, CAST(date_trunc('week', make_timestamp(ts * 1000)) AS DATE) AS week
+  FROM play_log WHERE page = 'NextSong'),
+c AS (SELECT userId, min(week) AS cohort_week FROM w GROUP BY userId),
+s AS (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY cohort_week),
+g AS (
+  SELECT cohort_week, cohort_size,
+         unnest(range(0, CAST(date_diff('day', cohort_week, (SELECT max(week) FROM w)) // 7 + 1 AS BIGINT))) AS later
+  FROM s),
+a AS (
+  SELECT cohort_week, date_diff('day', cohort_week, week) // 7 AS later, count(*) AS active
+  FROM w JOIN c USING (userId) GROUP BY ALL)
+SELECT g.cohort_week, CAST(g.later AS INTEGER) AS weeks_later, cohort_size, coalesce(active, 0) AS active,
+       coalesce(active, 0) / cohort_size AS share
+FROM g LEFT JOIN a ON a.cohort_week = g.cohort_week AND a.later = g.later
+"""

@@ -34,6 +34,7 @@ CASES = [
     ("arrival_null_profile", ck.arrival_null_profile, ck.ARRIVAL_NULL_PROFILE_SQL, False),
     ("arrival_load_errors", ck.arrival_load_errors, ck.ARRIVAL_LOAD_ERRORS_SQL, False),
     ("load_quality_report", ck.load_quality_report, ck.LOAD_QUALITY_REPORT_SQL, False),
+    ("arrivals_foreign_key_report", ck.arrivals_foreign_key_report, ck.ARRIVALS_FOREIGN_KEY_REPORT_SQL, False),
     ("arrivals_colocated_layout", ck.arrivals_colocated_layout, ck.ARRIVALS_COLOCATED_LAYOUT_SQL, False),
 ]
 
