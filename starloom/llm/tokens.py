@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import cache
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,11 +41,12 @@ class PieceEncoder:
     def _learn(self, known: dict[str, bytes], wanted: set[str], prefix: str) -> None:
         if len(known) > CACHED_PIECES:
             known.clear()
-        new = sorted(wanted.difference(known))
+        new = list(wanted.difference(known))
         for start in range(0, len(new), 10_000):
             part = new[start : start + 10_000]
             for piece, found in zip(part, self.tokenizer.encode_batch_fast([prefix + p for p in part], add_special_tokens=False)):
-                known[piece] = np.array(found.ids, "<u4").tobytes()
+                ids = found.ids
+                known[piece] = struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of every text as little-endian unsigned 32-bit integers; none for null and empty texts."""
