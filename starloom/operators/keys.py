@@ -27,16 +27,19 @@ def key_sequence(df: DataFrame, order: list[Column | str], key: str = "id", star
     into one task.
     """
     n = _partitions(df, partitions)
+    return key_dense(df.repartitionByRange(n, *order).sortWithinPartitions(*order), key, start)
+
+
+def key_dense(df: DataFrame, key: str = "id", start: int = 0) -> DataFrame:
+    """Number the rows ``start, start + 1, ...`` with no gaps, partition by partition in the order they have.
+
+    Rows are not moved: they are written once with their position in their
+    partition, and the row counts of the partitions give the offsets.
+    """
     pid = F.spark_partition_id()
-    staged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_kpart", pid)
-        # The lower 33 bits of monotonically_increasing_id are the row's
-        # position inside its partition.
-        .withColumn("_kpos", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33))
-    )
-    staged = cut_lineage(staged)
+    # The lower 33 bits of monotonically_increasing_id are the row's position inside its partition.
+    position = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
+    staged = cut_lineage(df.withColumn("_kpart", pid).withColumn("_kpos", position))
     sizes = staged.groupBy("_kpart").agg(F.count(F.lit(1)).alias("_kn"))
     before = Window.orderBy("_kpart").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_kpart", F.coalesce(F.sum("_kn").over(before), F.lit(0)).alias("_koff"))

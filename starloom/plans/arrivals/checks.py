@@ -91,14 +91,13 @@ def arrival_load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival date values that a date column would reject, one row per (record, column)."""
     use_utc(spark)
     raw = b.read_arrivals(spark, data_dir)
-    checks = [("dtadfile", "yyyyMMdd"), ("dtaddto", "MMddyyyy")]
-    parts = []
-    for col, pattern in checks:
-        bad = raw.where(F.col(col).isNotNull() & strict_date(col, pattern).isNull())
-        parts.append(bad.select(F.lit("arrival_records").alias("table_name"), F.col("_c0").alias("record"),
-                                F.lit(col).alias("column_name"), F.col(col).alias("value"),
-                                F.lit("not a date").alias("reason")))
-    return parts[0].unionByName(parts[1]).distinct()
+    dates = [("dtadfile", "yyyyMMdd"), ("dtaddto", "MMddyyyy")]
+    values = F.explode(F.array(*[
+        F.struct(F.lit(col).alias("column_name"), F.col(col).alias("value"), strict_date(col, pattern).alias("date"))
+        for col, pattern in dates]))
+    return raw.select(F.col("_c0").alias("record"), values.alias("v")).where("v.value IS NOT NULL AND v.date IS NULL").select(
+        F.lit("arrival_records").alias("table_name"), "record", "v.column_name", "v.value",
+        F.lit("not a date").alias("reason")).distinct()
 
 
 ARRIVAL_LOAD_ERRORS_SQL = """
@@ -117,18 +116,16 @@ WHERE dtaddto IS NOT NULL
 
 def star_report(tables: dict[str, DataFrame]) -> DataFrame:
     """All checks of the arrivals star, one aggregation per table."""
-    fact, state = tables["fact"], tables["state"]
-    orphans = q.check_foreign_keys(fact, "AddressTo", state, "AddressTo").agg(
-        F.count(F.lit(1)).cast("long").alias("failures")).select(
-        F.lit("fact").alias("table_name"), F.lit("orphan_state").alias("check_name"), "failures",
-        (F.col("failures") == 0).alias("passed"))
+    state = tables["state"]
+    known = state.select(F.col("AddressTo").alias("_state")).distinct()
+    fact = tables["fact"].select("AddressTo").join(known, F.col("AddressTo") == F.col("_state"), "left")
     return q.quality_report([
-        q.TableChecks("fact", fact),
+        q.TableChecks("fact", fact, counts={"orphan_state": F.col("AddressTo").isNotNull() & F.col("_state").isNull()}),
         q.TableChecks("state", state, counts={"null_key": F.col("AddressTo").isNull()}),
         q.TableChecks("tourist", tables["tourist"], duplicate_keys=["Tourist_id"]),
         q.TableChecks("airport", tables["airport"]),
         q.TableChecks("arrival_date", tables["arrival_date"], duplicate_keys=["arrivedate_id"]),
-    ], extra=[orphans])
+    ])
 
 
 def load_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -220,28 +217,30 @@ FROM refs GROUP BY column_name, dimension
 """
 
 
-def arrivals_colocated_layout(spark: SparkSession, data_dir: str, buckets: int = 8,
+def arrivals_colocated_layout(spark: SparkSession, data_dir: str, buckets: int | None = None,
                               out_dir: str | None = None) -> DataFrame:
     """Store fact and tourist tables bucketed on Tourist_id and join them without a shuffle.
 
-    Both tables get the same number of buckets; the fact's buckets are sorted
-    by arrival date for range skipping. The pair is joined by sort-merge over
-    the co-located buckets (neither side is broadcast, since both grow with
-    the data). The date dimension, one row per calendar day, is stored too and
-    broadcast to every task. Returns one row per cleaned arrival.
+    Both tables get the same number of buckets, by default the session's
+    shuffle partitions; the fact's buckets are sorted by arrival date for range
+    skipping. The pair is joined by sort-merge over the co-located buckets
+    (neither side is broadcast, since both grow with the data). The keys of the
+    date, state and airport dimensions are stored too; Spark sends each to
+    every task while its size is below the broadcast threshold. Returns one row
+    per cleaned arrival.
     """
     use_utc(spark)
     out = out_dir or run_dir(spark, "arrivals_layout")
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     arrivals = cut_lineage(c.clean_arrival_rows(b.read_arrivals(spark, data_dir), b.read_codes(spark, data_dir)))
     suffix = uuid.uuid4().hex[:12]
     fact_name, tourist_name = f"arrivals_fact_{suffix}", f"arrivals_tourist_{suffix}"
     layout_distributed(s.arrivals_fact(arrivals), fact_name, "Tourist_id", "arrivedate_id", buckets, f"{out}/fact")
     layout_distributed(s.tourist_dim(arrivals), tourist_name, "Tourist_id", None, buckets, f"{out}/tourist")
-    arrivals.select(F.date_format("arrival_date", "yyyy-MM-dd").alias("arrivedate_id")).distinct() \
-        .write.mode("overwrite").parquet(f"{out}/arrival_date")
-    dates = spark.read.parquet(f"{out}/arrival_date")
     joined = spark.table(fact_name).hint("merge").join(spark.table(tourist_name), "Tourist_id")
-    joined = joined.join(F.broadcast(dates), "arrivedate_id", "left_semi")
+    for name, key in (("arrival_date", "arrivedate_id"), ("state", "AddressTo"), ("airport", "portOfEntryCity")):
+        spark.table(fact_name).select(key).distinct().write.mode("overwrite").parquet(f"{out}/{name}")
+        joined = joined.join(spark.read.parquet(f"{out}/{name}"), key, "left")
     return joined.select("Tourist_id", "arrivedate_id", "departdate", "gender", "Visa", "age")
 
 

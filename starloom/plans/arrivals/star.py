@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.time import calendar_parts, date_key
-from starloom.operators.keys import key_sequence
+from starloom.operators.keys import key_sequence, key_unique
 from starloom.operators.relational import bounded_broadcast
 from starloom.plans.arrivals import base as b
 from starloom.plans.arrivals import cleaning as c
@@ -69,14 +69,14 @@ def arrival_date_dim(arrivals: DataFrame, temperatures: DataFrame) -> DataFrame:
 
 
 def arrivals_fact(arrivals: DataFrame) -> DataFrame:
-    """One row per cleaned arrival with its dimension keys, flags and a dense key in Tourist_id order."""
+    """One row per cleaned arrival with its dimension keys, flags and a unique key with gaps."""
     rows = arrivals.select(
         F.col("cicid").alias("Tourist_id"), date_key("arrival_date").alias("arrivedate_id"),
         F.col("address_to").alias("AddressTo"), F.col("port_city").alias("portOfEntryCity"),
         F.col("departure_date").alias("departdate"), F.col("arrival_flag").alias("arrivalFlag"),
         F.col("departure_flag").alias("departureFlag"), F.col("update_flag").alias("updateFlag"),
         F.col("match_flag").alias("matchFlag"), F.col("admitted_until").alias("admittedDate"))
-    return key_sequence(rows, [F.col("Tourist_id")], key="arrive_id").select(*FACT_COLUMNS)
+    return key_unique(rows, "arrive_id").select(*FACT_COLUMNS)
 
 
 # ---------------------------------------------------------------- queries over the raw tables
@@ -162,8 +162,9 @@ FROM dates LEFT JOIN temps ON temps.dt = dates.d
 """
 
 
+# The fact without arrive_id, whose values are open.
 ARRIVALS_FACT_SQL = "WITH" + b.AIR_ARRIVALS_CTE + "," + b.PORT_LABELS_CTE + f"""
-SELECT row_number() OVER (ORDER BY a.cicid) AS arrive_id, CAST(a.cicid AS BIGINT) AS Tourist_id,
+SELECT CAST(a.cicid AS BIGINT) AS Tourist_id,
        strftime({b.SQL_ARRIVAL_DATE}, '%Y-%m-%d') AS arrivedate_id, {b.SQL_ADDRESS_TO} AS AddressTo,
        {b.SQL_PORT_CITY} AS portOfEntryCity, {b.SQL_DEPARTURE_DATE} AS departdate,
        coalesce(entdepa, 'Nil') AS arrivalFlag, coalesce(entdepd, 'Nil') AS departureFlag,

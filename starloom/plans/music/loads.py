@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from starloom.operators.keys import key_sequence, next_key_start
+from starloom.operators.keys import key_dense, key_sequence, next_key_start
 from starloom.operators.merge import merge_insert_ignore, merge_update_columns
 from starloom.operators.quality import check_not_empty
 from starloom.plans.music import model as m
@@ -114,20 +114,16 @@ def music_warehouse_load(spark: SparkSession, data_dir: str, out_dir: str | None
     tables = warehouse_tables(staged_log, staged_cat)
     for name in ("users", "songs", "artists", "time"):
         _write(tables[name], f"{out}/{name}")
-    fact = key_sequence(tables["songplays"], [F.col(c) for c in m.FACT_COLUMNS], key="songplay_id", start=0)
+    fact = key_dense(tables["songplays"], key="songplay_id", start=0)
     return _write(fact.select("songplay_id", *m.FACT_COLUMNS), f"{out}/songplays")
 
 
+# The fact without songplay_id, which numbers the rows in any order.
 MUSIC_WAREHOUSE_LOAD_SQL = """
-WITH fact AS (
-  SELECT DISTINCT make_timestamp((p.ts // 1000) * 1000000) AS start_time, p.userId AS user_id, p.level,
-         c.song_id, c.artist_id, p.sessionId AS session_id, p.location, p.userAgent AS user_agent
-  FROM play_log p JOIN song_catalog c ON p.song = c.title AND p.artist = c.artist_name
-  WHERE p.page = 'NextSong')
-SELECT row_number() OVER (ORDER BY start_time NULLS FIRST, user_id NULLS FIRST, level NULLS FIRST,
-                          song_id NULLS FIRST, artist_id NULLS FIRST, session_id NULLS FIRST,
-                          location NULLS FIRST, user_agent NULLS FIRST) - 1 AS songplay_id, *
-FROM fact
+SELECT DISTINCT make_timestamp((p.ts // 1000) * 1000000) AS start_time, p.userId AS user_id, p.level,
+       c.song_id, c.artist_id, p.sessionId AS session_id, p.location, p.userAgent AS user_agent
+FROM play_log p JOIN song_catalog c ON p.song = c.title AND p.artist = c.artist_name
+WHERE p.page = 'NextSong'
 """
 
 
@@ -467,9 +463,9 @@ def songplay_orphan_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact user ids missing from a user table reloaded from December's files only, with their play counts."""
     use_utc(spark)
     plays = m.unique_lines(m.plays(m.read_log(spark, data_dir)))
-    users = plays.where(m.in_folder(DECEMBER)).select("userId").distinct()
-    missing = plays.where(F.col("userId").isNotNull()).join(users, "userId", "left_anti")
-    return missing.groupBy(F.col("userId").alias("user_id")).agg(F.count(F.lit(1)).alias("fact_rows"))
+    users = plays.where(F.col("userId").isNotNull()).groupBy(F.col("userId").alias("user_id")).agg(
+        F.count(F.lit(1)).alias("fact_rows"), F.count_if(m.in_folder(DECEMBER)).alias("_reloaded"))
+    return users.where(F.col("_reloaded") == 0).drop("_reloaded")
 
 
 SONGPLAY_ORPHAN_USERS_SQL = """

@@ -100,9 +100,10 @@ def layout_distributed(df: DataFrame, table: str, dist_key: str, sort_key: str |
     """Save ``df`` as a catalog table bucketed on ``dist_key`` (and sorted on ``sort_key``).
 
     Two tables bucketed on the same key into the same number of buckets join
-    without a shuffle on either side.
+    without a shuffle on either side. Rows are brought together by bucket
+    first, so each bucket is one file.
     """
-    writer = df.write.mode("overwrite").format("parquet").bucketBy(buckets, dist_key)
+    writer = df.repartition(buckets, dist_key).write.mode("overwrite").format("parquet").bucketBy(buckets, dist_key)
     if sort_key:
         writer = writer.sortBy(sort_key)
     if path:

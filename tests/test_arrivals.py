@@ -19,7 +19,6 @@ CASES = [
     ("tourist_dimension", st.tourist_dimension, st.TOURIST_DIMENSION_SQL, False),
     ("airport_dimension", st.airport_dimension, st.AIRPORT_DIMENSION_SQL, False),
     ("arrival_date_dimension", st.arrival_date_dimension, st.ARRIVAL_DATE_DIMENSION_SQL, False),
-    ("arrivals_warehouse_load", st.arrivals_warehouse_load, st.ARRIVALS_FACT_SQL, False),
     ("arrivals_in_month", rp.arrivals_in_month, rp.ARRIVALS_IN_MONTH_SQL, True),
     ("arrivals_with_update", rp.arrivals_with_update, rp.ARRIVALS_WITH_UPDATE_SQL, True),
     ("invalid_stays", rp.invalid_stays, rp.INVALID_STAYS_SQL, True),
@@ -46,3 +45,12 @@ def test_matches_sql(spark, folder, name, fn, sql, ordered):
     got = rows_of_spark(fn(spark, path))
     want = rows_of_duck(duck_for(path), sql)
     assert_same_rows(got, want, ordered=ordered)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fact_matches_sql_and_has_unique_keys(spark, folder):
+    path = sf_dir(folder)
+    fact = st.arrivals_warehouse_load(spark, path)
+    assert fact.columns == st.FACT_COLUMNS
+    assert fact.where("arrive_id IS NOT NULL").select("arrive_id").distinct().count() == fact.count()
+    assert_same_rows(rows_of_spark(fact.drop("arrive_id")), rows_of_duck(duck_for(path), st.ARRIVALS_FACT_SQL))

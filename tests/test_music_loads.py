@@ -11,7 +11,6 @@ from tests.conftest import assert_same_rows, duck_for, rows_of_duck, rows_of_spa
 
 CASES = [
     ("music_rowstore_load", ld.music_rowstore_load, ld.MUSIC_ROWSTORE_LOAD_SQL, False),
-    ("music_warehouse_load", ld.music_warehouse_load, ld.MUSIC_WAREHOUSE_LOAD_SQL, False),
     ("music_lake_load", ld.music_lake_load, ld.MUSIC_LAKE_LOAD_SQL, False),
     ("songplays_hashed", ld.songplays_hashed, ld.SONGPLAYS_HASHED_SQL, False),
     ("music_period_load", ld.music_period_load, ld.MUSIC_PERIOD_LOAD_SQL, False),
@@ -112,3 +111,12 @@ def test_backfill_empties_a_date_without_files(spark, tmp_path):
     ld.backfill(spark, f"{out}/songplays", rows.where("load_date <> '2018-11-15'"), "2018-11-10", "2018-11-20")
     after = {r[0]: r[1] for r in spark.read.parquet(f"{out}/songplays").groupBy(F.col("load_date").cast("string")).count().collect()}
     assert before.pop("2018-11-15") and after == before
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_warehouse_fact_matches_sql_and_is_numbered_from_zero(spark, folder):
+    path = sf_dir(folder)
+    fact = ld.music_warehouse_load(spark, path)
+    assert fact.columns == ld.HASHED_COLUMNS
+    assert sorted(r[0] for r in fact.select("songplay_id").collect()) == list(range(fact.count()))
+    assert_same_rows(rows_of_spark(fact.drop("songplay_id")), rows_of_duck(duck_for(path), ld.MUSIC_WAREHOUSE_LOAD_SQL))

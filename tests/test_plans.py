@@ -40,6 +40,7 @@ def test_colocated_fact_and_tourist_join_without_shuffle(spark, tmp_path):
     plan = _plan(ck.arrivals_colocated_layout(spark, sf_dir("sf0.01"), buckets=4, out_dir=str(tmp_path / "lay")))
     assert "SortMergeJoin" in plan
     assert "Exchange hashpartitioning" not in plan
+    assert plan.count("BroadcastHashJoin") == 3
     assert "Bucketed: true" in _formatted(ck.arrivals_colocated_layout(spark, sf_dir("sf0.001"), buckets=4,
                                                                        out_dir=str(tmp_path / "lay2")))
 
