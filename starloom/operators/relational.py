@@ -5,17 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup (in rows) that is broadcast to every task. Above it the join
-# is left to the planner, which can still broadcast at run time (AQE) or fall
-# back to a shuffled join.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking its row count against ``max_rows``."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def join_first_match(df: DataFrame, lookup: DataFrame, on: list[tuple[str, str]], take: list[str],
                      order: list[str]) -> DataFrame:
@@ -53,17 +42,11 @@ def join_tuple_in(df: DataFrame, tuples: DataFrame, cols: list[str]) -> DataFram
     return df.join(tuples.select(*cols).distinct(), cols, "left_semi")
 
 
-def join_star(fact: DataFrame, dims: list[tuple[DataFrame, str, bool]], how: str = "inner") -> DataFrame:
-    """Join a fact to its dimensions, each given as (dimension, key column, small).
-
-    A dimension marked small (bounded by its nature: codes, states, calendar
-    days) is size-checked and broadcast; the others are left to the planner.
-    """
-    out = fact
-    for dim, key, small in dims:
-        side = bounded_broadcast(dim) if small else dim
-        out = out.join(side, key, how)
-    return out
+def join_star(fact: DataFrame, dims: list[tuple[DataFrame, str]], how: str = "inner") -> DataFrame:
+    """Join a fact to its dimensions, each given as (dimension, key column); Spark broadcasts those small in bytes."""
+    for dim, key in dims:
+        fact = fact.join(dim, key, how)
+    return fact
 
 
 def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:

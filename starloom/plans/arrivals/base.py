@@ -14,8 +14,6 @@ NO_RECORD = "No record"
 AIR_MODE = 1
 # Codebooks whose codes are numbers written as text, compared as whole numbers.
 NUMERIC_BOOKS = ("country", "mode", "visa")
-# Largest codebook broadcast to every task (the lookups are a few hundred rows).
-CODEBOOK_ROW_LIMIT = 100_000
 
 
 def read_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,26 +36,13 @@ def codebook_table(codes: DataFrame, book: str) -> DataFrame:
 
 
 class Codebooks:
-    """The lookups of one code_labels table.
-
-    The size of every codebook is counted in one small job (one row per
-    codebook comes back); a lookup is broadcast only when its count is within
-    ``CODEBOOK_ROW_LIMIT``, otherwise the planner joins it like any table.
-    """
+    """The lookups of one code_labels table, by codebook. Spark broadcasts them while they are small in bytes."""
 
     def __init__(self, codes: DataFrame):
         self.codes = codes
-        self._sizes: dict[str, int] | None = None
-
-    def sizes(self) -> dict[str, int]:
-        if self._sizes is None:
-            counted = self.codes.groupBy("codebook").agg(F.count(F.lit(1)).alias("n")).collect()
-            self._sizes = {r["codebook"]: r["n"] for r in counted}
-        return self._sizes
 
     def __getitem__(self, book: str) -> DataFrame:
-        table = codebook_table(self.codes, book)
-        return F.broadcast(table) if self.sizes().get(book, 0) <= CODEBOOK_ROW_LIMIT else table
+        return codebook_table(self.codes, book)
 
 
 def decode(df: DataFrame, col: str, table: DataFrame, out: str, default: str | None = NO_RECORD) -> DataFrame:

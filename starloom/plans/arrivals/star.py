@@ -13,15 +13,11 @@ from pyspark.sql import functions as F
 
 from starloom.functions.time import calendar_parts, date_key
 from starloom.operators.keys import key_sequence, key_unique
-from starloom.operators.relational import bounded_broadcast
 from starloom.plans.arrivals import base as b
 from starloom.plans.arrivals import cleaning as c
 from starloom.session import run_dir, use_utc
 from starloom.sources.tables import read_table
 
-# State demographics hold one row per state: small enough to send to every task.
-STATE_ROW_LIMIT = 100_000
-
 FACT_COLUMNS = ["arrive_id", "Tourist_id", "arrivedate_id", "AddressTo", "portOfEntryCity", "departdate",
                 "arrivalFlag", "departureFlag", "updateFlag", "matchFlag", "admittedDate"]
 
@@ -29,8 +25,7 @@ FACT_COLUMNS = ["arrive_id", "Tourist_id", "arrivedate_id", "AddressTo", "portOf
 def state_dim(arrivals: DataFrame, states: DataFrame) -> DataFrame:
     """Every destination code seen in arrivals, with that state's demographics or NULLs."""
     keys = arrivals.select(F.col("address_to").alias("AddressTo")).distinct()
-    st = bounded_broadcast(states, STATE_ROW_LIMIT)
-    return keys.join(st, keys["AddressTo"] == st["StateCode"], "left").select(
+    return keys.join(states, keys["AddressTo"] == states["StateCode"], "left").select(
         "AddressTo", "StateCode", "State", "MedianAge", "MalePopulation", "FemalePopulation", "TotalPopulation",
         "NumberOfVeterans", "ForeignBorn", "AverageHouseholdSize")
 

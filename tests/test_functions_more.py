@@ -110,7 +110,7 @@ def test_cleaning_and_relational_helpers(spark):
     keys = sorted((r.code, r.name) for r in join_enrich_keys(fact, "code", "code", attrs, "code").collect()
                   if r.code is not None)
     assert keys == [("A", "alpha"), ("Z", None)]
-    starred = join_star(fact, [(attrs, "code", True)])
+    starred = join_star(fact, [(attrs, "code")])
     assert sorted(r.id for r in starred.collect()) == [1, 2]
 
 
