@@ -7,9 +7,11 @@ components.
 1. Every text gets a SetSketch: per register, the smallest of the shingles'
    exponentially distributed hashes on a truncated exponential scale. Equal
    sets collapse into one class.
-2. Bands of registers put classes into buckets. In each bucket every class is
-   paired with two representatives, and a likelihood estimate from both
-   sketches drops pairs far below the threshold. What remains forms families.
+2. Bands of registers put classes into buckets. A likelihood estimate from the
+   sketches of two classes tells pairs far below the threshold, and all others
+   that share a bucket form families. In each bucket every class first meets
+   two representatives. Where that leaves more than one family in a bucket,
+   all its classes meet, block against block, inside the tasks.
 3. Within a family all full sets are compared, block against block, inside the
    tasks. Only a spanning forest of the confirmed links leaves a task, so the
    work inside a large group never becomes rows.
@@ -35,7 +37,7 @@ BANDS, BAND_ROWS = 24, 4
 REGISTERS = BANDS * BAND_ROWS
 BASE, RATE, TOP = 1.001, 20.0, 65_534
 ESTIMATE_SLACK = 0.2
-BLOCK = 512
+BLOCK, SKETCH_BLOCK = 512, 2048
 _draw = np.random.default_rng(20)
 _FACTORS = _draw.integers(0, 1 << 31, REGISTERS, np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _draw.integers(0, 1 << 32, REGISTERS, np.uint32)
@@ -102,6 +104,95 @@ def _likely_pairs(least: float):
     return keep
 
 
+def likely_forest(groups: np.ndarray, trees: np.ndarray, sketches: np.ndarray, sizes: np.ndarray,
+                  least: float) -> list[tuple[int, int]]:
+    """Pairs of positions that join the ``trees`` as all likely pairs within the groups would.
+
+    Rows of a group stand together. Each row meets the next one, then the one
+    after that and so on, in all groups at once, unless both are in one tree.
+    """
+    tree = np.unique(trees, return_inverse=True)[1]
+    rows, links, step = np.arange(len(groups)), [], 0
+    while len(rows):
+        step += 1
+        rows = rows[rows < len(groups) - step]
+        rows = rows[groups[rows] == groups[rows + step]]
+        a = rows[tree[rows] != tree[rows + step]]
+        for i in a[likely_similar(sketches[a], sketches[a + step], sizes[a], sizes[a + step], least)]:
+            if tree[i] != tree[i + step]:
+                tree[tree == tree[i + step]] = tree[i]
+                links.append((int(i), int(i) + step))
+    return links
+
+
+def _whole_groups(batches, key: list[str]):
+    """The rows in batches that split no group; the rows of a group arrive one after the other."""
+    rest = None
+    for batch in batches:
+        rest = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        last = (rest[key] == rest[key].iloc[-1]).all(axis=1) if len(rest) else None
+        if last is None or last.all():
+            continue
+        yield rest[~last]
+        rest = rest[last]
+    if rest is not None and len(rest):
+        yield rest
+
+
+def _join_trees(least: float):
+    """Likely links between the trees of each (band, bucket, low, high) group; the rows arrive sorted by these columns."""
+    key = ["band", "bucket", "low", "high"]
+
+    def join(batches):
+        for p in _whole_groups(batches, key):
+            sketches = np.frombuffer(b"".join(p["sketch"]), np.uint16).reshape(len(p), -1)
+            groups = p.groupby(key, sort=False).ngroup().to_numpy()
+            found = likely_forest(groups, p["tree"].to_numpy(), sketches, p["n"].to_numpy(), least)
+            ids = p["doc"].to_numpy()
+            yield pd.DataFrame({"a": [ids[i] for i, _ in found], "b": [ids[j] for _, j in found]}, dtype="int64")
+
+    return join
+
+
+def _block_pairs(rows: DataFrame) -> DataFrame:
+    """Rows of every pair (low, high) of the ``blocks`` that their group is dealt out to; a single block meets itself."""
+    return (rows.withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.expr("if(blocks = 1, array(0), array_remove(sequence(0, blocks - 1), block))")))
+            .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+            .drop("blocks", "block", "other"))
+
+
+def _crowded_links(classes: DataFrame, families: DataFrame, least: float) -> DataFrame:
+    """Likely links (a, b) between families that share a bucket of more than three classes."""
+    members = (classes.join(families.withColumnRenamed("node", "doc"), "doc", "left")
+               .select("doc", F.coalesce("component", "doc").alias("tree"), F.posexplode("bands").alias("band", "bucket")))
+    mixed = (members.groupBy("band", "bucket")
+             .agg(F.count("*").alias("members"), F.min("tree").alias("x"), F.max("tree").alias("y"))
+             .where("members > 3 and x <> y")
+             .select("band", "bucket", F.ceil(F.col("members") / SKETCH_BLOCK).cast("int").alias("blocks")))
+    met = _block_pairs(members.join(mixed, ["band", "bucket"])).join(classes.select("doc", "n", "sketch"), "doc")
+    key = ["band", "bucket", "low", "high"]
+    return met.repartition(*key).sortWithinPartitions(*key).mapInPandas(_join_trees(least), "a long, b long")
+
+
+def likely_families(classes: DataFrame, least: float) -> DataFrame:
+    """(node, component) of the classes that chains of likely pairs join, each pair within a common bucket.
+
+    ``classes`` has the columns doc, n (set size), sketch and bands.
+    """
+    members = classes.select("doc", F.posexplode("bands").alias("band", "bucket"))
+    turn = F.struct(F.xxhash64("doc"), "doc")
+    buckets = (members.groupBy("band", "bucket").agg(F.min(turn)["doc"].alias("x"), F.max(turn)["doc"].alias("y"))
+               .where("x <> y"))
+    pairs = (members.join(buckets, ["band", "bucket"]).select("doc", F.explode(F.array("x", "y")).alias("b"))
+             .where("doc <> b").select(F.least("doc", "b").alias("a"), F.greatest("doc", "b").alias("b")).distinct())
+    side = lambda c: classes.select(F.col("doc").alias(c), F.col("n").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}"))
+    likely = pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(_likely_pairs(least), "a long, b long")
+    stars = connected_components(likely)
+    return connected_components(
+        stars.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_crowded_links(classes, stars, least)))
+
+
 def linked_forest(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Spanning forest, as pairs of positions, of all pairs of sets whose similarity reaches ``percent``.
 
@@ -144,16 +235,8 @@ def _confirm(size: int, percent: int):
         return pd.DataFrame({"a": [ids[i] for i, _ in found], "b": [ids[j] for _, j in found]}, dtype="int64")
 
     def confirm(batches):
-        rest = None
-        for batch in batches:
-            rest = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            last = (rest[key] == rest[key].iloc[-1]).all(axis=1) if len(rest) else None
-            if last is None or last.all():
-                continue
-            yield pd.concat([link(g) for _, g in rest[~last].groupby(key, sort=False)])
-            rest = rest[last]
-        if rest is not None and len(rest):
-            yield pd.concat([link(g) for _, g in rest.groupby(key, sort=False)])
+        for rows in _whole_groups(batches, key):
+            yield pd.concat([link(g) for _, g in rows.groupby(key, sort=False)])
 
     return confirm
 
@@ -174,26 +257,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", shingle_words: int = S
         seen.where("digest is not null").groupBy("digest")
         .agg(F.min("doc").alias("doc"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"),
              F.first("bands").alias("bands")))
-    members = classes.select("doc", F.posexplode("bands").alias("band", "bucket"))
-    turn = F.struct(F.xxhash64("doc"), "doc")
-    buckets = (members.groupBy("band", "bucket").agg(F.min(turn)["doc"].alias("x"), F.max(turn)["doc"].alias("y"))
-               .where("x <> y"))
-    pairs = (members.join(buckets, ["band", "bucket"]).select("doc", F.explode(F.array("x", "y")).alias("b"))
-             .where("doc <> b").select(F.least("doc", "b").alias("a"), F.greatest("doc", "b").alias("b")).distinct())
-    side = lambda c: classes.select(F.col("doc").alias(c), F.col("n").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}"))
-    likely = pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(
-        _likely_pairs(percent / 100 - ESTIMATE_SLACK), "a long, b long")
-    families = connected_components(likely)
+    families = likely_families(classes, percent / 100 - ESTIMATE_SLACK)
     blocks = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = cut_lineage(
-        families.join(blocks, "component")
-        .select(F.col("node").alias("doc"), F.col("component").alias("family"), "blocks",
-                F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block")))
-    # each pair of blocks of a family becomes one group; a single block meets itself
-    met = (placed.join(probably_in(docs, "doc", placed, "doc"), "doc")  # most texts stay out of the shuffle
-           .select("doc", "family", "text", "block", F.explode(F.expr(
-               "if(blocks = 1, array(0), array_remove(sequence(0, blocks - 1), block))")).alias("other"))
-           .select("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "doc", "text"))
+        families.join(blocks, "component").select(F.col("node").alias("doc"), F.col("component").alias("family"), "blocks"))
+    met = _block_pairs(
+        placed.join(probably_in(docs, "doc", placed, "doc"), "doc"))  # most texts stay out of the shuffle
     links = (met.repartition("family", "low", "high").sortWithinPartitions("family", "low", "high", "doc")
              .mapInPandas(_confirm(shingle_words, percent), "a long, b long"))
     groups = classes.select("digest", "doc").join(

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starloom.llm.components import connected_components
 from starloom.llm.decontaminate import BenchmarkBlock, _words, drop_leaks, leaked_items
-from starloom.llm.near_dedup import drop_near_duplicates, likely_similar, linked_forest, near_duplicates, set_sketch
+from starloom.llm.near_dedup import (drop_near_duplicates, likely_families, likely_forest, likely_similar, linked_forest,
+                                     near_duplicates, set_sketch)
 
 
 def test_components_of_chains_stars_and_loops(spark):
@@ -55,6 +56,22 @@ def test_near_duplicates_match_all_pairs(spark):
     assert all(found[i]["kept"] == (root[i] == i) for i in found)
 
 
+def test_every_likely_pair_of_a_crowded_bucket_joins(spark):
+    rng = np.random.default_rng(4)
+    sketches = [set_sketch(rng.integers(0, 2**64, 300, np.uint64)).tobytes() for _ in range(30)]
+    rows = [(i, 300, sketches[i % 30], [5]) for i in range(60)]
+    classes = spark.createDataFrame(rows, "doc long, n long, sketch binary, bands array<long>")
+    assert {tuple(r) for r in likely_families(classes, 0.6).collect()} == {(i, i % 30) for i in range(60)}
+
+
+def test_likely_forest_stays_within_groups_and_joins_trees_once():
+    rng = np.random.default_rng(8)
+    near, far = (set_sketch(rng.integers(0, 2**64, 500, np.uint64)) for _ in range(2))
+    sketches, sizes = np.array([near, far, near, near, near, near]), np.full(6, 500)
+    assert likely_forest(np.array([0, 0, 0, 0, 1, 1]), np.array([1, 2, 3, 3, 4, 5]), sketches, sizes, 0.6) == [(4, 5), (0, 2)]
+    assert likely_forest(np.arange(6), np.arange(6), sketches, sizes, 0.6) == []
+
+
 def test_forest_joins_only_through_real_links():
     base = np.arange(100, dtype=np.uint64)
     sets = [base, np.sort(np.r_[base[10:], base[:10] + 500]), np.sort(np.r_[base[:90], base[90:] + 700]), base + 9000]
