@@ -98,6 +98,15 @@ def test_main_text_of_a_page():
     assert main_text("<div>" * 3000 + "deep", None) == "deep"
 
 
+def test_layout_classes_keep_the_article():
+    for page in ('<body class="no-sidebar search-results"><article>Story</article></body>',
+                 '<body class="search"><div class="post with-comments"><p>Story</p></div><div class="site-footer">Imprint</div></body>',
+                 '<form id="search"><main class="comments">Story</main></form>',
+                 '<div class="sidebar"><article class="related">Story</article></div>',
+                 '<article>Story<div id="comments"><article>Nice</article></div></article><div class="related"><article>More</article></div>'):
+        assert main_text(page, None) == "Story"
+
+
 def test_wrappers_take_out_constant_text(spark):
     page = "<body><div class=top>Daily News</div><div class=story>Story {0}</div></body>"
     assert '"Daily News"' in induce_wrapper([page.format(i) for i in range(6)])
