@@ -10,6 +10,8 @@ _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"
 _ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements whose content is no markup or no text of the page.
 SKIPPED = ["script", "style", "noscript", "template", "iframe", "textarea", "select", "button", "svg", "title", "object"]
+#: Of these, the ones that never hold their own kind: a second opening tag shows that the first has no end tag.
+UNNESTED = ["noscript", "select", "button"]
 #: Elements that begin and end a text block.
 BLOCKS = set("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer
 form h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
@@ -84,6 +86,19 @@ def _settle(root: Node) -> None:
     extend(root, False, not lone)
 
 
+def _skipped_to(page: str, at: int, tag: str, attributes: str) -> int:
+    """Where the page goes on after the opening tag of a skipped element; without an end tag only the tag is skipped.
+
+    Unclosed scripts and styles reach to the end of the page.
+    """
+    if tag == "svg" and attributes.endswith("/"):
+        return at
+    end = re.compile(rf"<(/{'?' if tag in UNNESTED else ''}){re.escape(tag)}(?![^\s/>])[^>]*>", re.I).search(page, at)
+    if end:
+        return end.end() if end[1] else at
+    return len(page) if tag in ("script", "style") else at
+
+
 def read_page(page: str | None) -> tuple[Node, list[tuple[Node, str]]]:
     """Tree of the page and its text blocks in order, character references decoded, white space run together.
 
@@ -110,8 +125,7 @@ def read_page(page: str | None) -> tuple[Node, list[tuple[Node, str]]]:
         at = token.end()
         tag = (token[2] or "").lower()
         if tag in SKIPPED and not token[1]:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            at = _skipped_to(page, at, tag, token[3])
         elif tag == "br":
             parts.append(" ")
         elif tag in BLOCKS:

@@ -107,6 +107,14 @@ def test_layout_classes_keep_the_article():
         assert main_text(page, None) == "Story"
 
 
+def test_skipped_elements_without_end_tag_keep_the_page():
+    assert main_text('<p>a <svg class="icon"/>b</p><p>c <svg><path/></svg>d</p>', None) == "a b\n\nc d"
+    for tag in ("button", "select", "object", "noscript"):
+        assert main_text(f"<p>a</p><{tag}><p>b</p>", None) == "a\n\nb"
+    assert main_text("<p>a <button></p><p>b <button>Send</button></p>", None) == "a\n\nb"
+    assert main_text("<p>a</p><script>let b = 1", None) == "a"
+
+
 def test_wrappers_take_out_constant_text(spark):
     page = "<body><div class=top>Daily News</div><div class=story>Story {0}</div></body>"
     assert '"Daily News"' in induce_wrapper([page.format(i) for i in range(6)])
