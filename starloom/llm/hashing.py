@@ -7,18 +7,22 @@ from dataclasses import dataclass, field
 import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so that its powers stay invertible modulo 2**64
+_KEPT = 1 << 16
 
 
 @dataclass
 class _Powers:
-    """Powers of the base, grown to the longest word seen so far."""
+    """Powers of the base, kept for words of up to ``_KEPT`` bytes."""
 
     table: np.ndarray = field(default_factory=lambda: np.ones(1, np.uint64))
 
     def upto(self, n: int) -> np.ndarray:
         if n > len(self.table):
             size = max(n, 2 * len(self.table), 64)
-            self.table = np.cumprod(np.r_[np.uint64(1), np.full(size - 1, _BASE, np.uint64)], dtype=np.uint64)
+            table = np.cumprod(np.r_[np.uint64(1), np.full(size - 1, _BASE, np.uint64)], dtype=np.uint64)
+            if size > _KEPT:
+                return table
+            self.table = table
         return self.table
 
 

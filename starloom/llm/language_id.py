@@ -22,6 +22,7 @@ UNDETERMINED = "und"
 PROFILE_SIZE = 400
 SAMPLE_PER_LANGUAGE = 3000
 _BLANK = 32
+_COUNTED = 500_000
 
 
 @cache
@@ -88,14 +89,17 @@ class LanguageProfiles:
 
 
 def _gram_counts(batches):
-    """(label, gram, n) of the rows of one task."""
-    totals: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
+    """(label, gram, n), counted over a few hundred thousand n-grams of a label at a time."""
     for batch in batches:
         for label, texts in batch.groupby("label")["text"]:
-            totals.setdefault(label, []).append(sorted_counts(np.concatenate([ngrams(t) for t in texts])))
-    for label, parts in totals.items():
-        grams = np.concatenate([p[0] for p in parts])
-        yield pd.DataFrame({"label": label, "gram": grams, "n": np.concatenate([p[1] for p in parts])})
+            pending, held = [], 0
+            for i, text in enumerate(texts, 1):
+                pending.append(ngrams(text))
+                held += len(pending[-1])
+                if held > _COUNTED or i == len(texts):
+                    grams, n = sorted_counts(np.concatenate(pending))
+                    yield pd.DataFrame({"label": label, "gram": grams, "n": n})
+                    pending, held = [], 0
 
 
 def learn_profiles(docs: DataFrame, key: str = "doc_id", size: int = PROFILE_SIZE,
@@ -149,9 +153,12 @@ def drop_undetermined(docs: DataFrame) -> DataFrame:
     """Documents whose language can be told from their text, all columns kept.
 
     Rejected are null and empty texts and texts without a single letter.
-    Profiles are learned from the rows' own ``lang`` column.
+    Profiles are learned from the rows' own ``lang`` column. Where no row has a
+    language, every text with a letter stays.
     """
     profiles = learn_profiles(docs)
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     verdict = "_" + "_".join(docs.columns)  # longer than any column's name, so it clashes with none
     return (docs.withColumn(verdict, predicted_language(profiles, docs["text"]))
             .where(F.col(f"`{verdict}`.lang") != UNDETERMINED).select(*(f"`{c}`" for c in docs.columns)))

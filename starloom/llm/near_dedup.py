@@ -280,6 +280,15 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """One row of every near-duplicate group (five-word shingles), the one with the smallest key, all columns kept."""
-    kept = near_duplicates(docs, key).where("kept").select(key).distinct()
-    return docs.join(kept, key, "left_semi").dropDuplicates([key]).select(*(f"`{c}`" for c in docs.columns))
+    """One row of every near-duplicate group (five-word shingles), all columns kept: the one with the smallest key.
+
+    Rows are told apart by their place, so null and repeated keys lose nothing;
+    null keys come last. Every text without a word stays.
+    """
+    place = "_" + "_".join(docs.columns)  # longer than any column's name, so it clashes with none
+    placed = cut_lineage(docs.withColumn(place, F.monotonically_increasing_id()))
+    groups = near_duplicates(placed.select(F.col(place).alias("place"), "text"), "place").select("place", "component_id")
+    first = F.min(F.struct(F.col("key").isNull(), "key", "place"))["place"]
+    kept = (groups.join(placed.select(F.col(place).alias("place"), F.col(key).alias("key")), "place")
+            .groupBy("component_id").agg(first.alias(place)).select(place))
+    return placed.join(kept, place, "left_semi").select(*(f"`{c}`" for c in docs.columns))

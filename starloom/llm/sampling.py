@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.session import cut_lineage
+
 
 def key_remainder(key: str, modulus: int) -> Column:
     """Remainder of the CRC-32 of a key written as text; it splits rows into folds that never change."""
@@ -19,7 +21,8 @@ def labelled_sample(labelled: DataFrame, texts: DataFrame, key: str, label: str,
     The keys with the smallest hashes are taken, so the same rows give the same
     sample on any cluster. A frequent label's keys are first thinned out to about
     twice the number wanted, so that ranking them stays small. The texts are then
-    fetched by a join with the chosen keys, whose number ``per_label`` bounds.
+    fetched by a join with the chosen keys. These are written first, so that Spark
+    knows their size and broadcasts them only if they are few.
     Rows without a label or text take no part.
     """
     turn = F.xxhash64(key)
@@ -27,11 +30,11 @@ def labelled_sample(labelled: DataFrame, texts: DataFrame, key: str, label: str,
     known = labelled.where(F.col(label).isNotNull()).select(key, label)
     large = known.groupBy(label).count().where(F.col("count") > 2 * per_label + 1000).collect()
     above = [(F.col(label) == r[label]) & (turn > int((2 * per_label + 1000) / r["count"] * 2**64) - 2**63) for r in large]
-    chosen = (
+    chosen = cut_lineage(
         known.where(~reduce(Column.__or__, above, F.lit(False))).dropDuplicates([key])
         .withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= per_label).drop("_place")
     )
     return (
         texts.where(F.col("text").isNotNull()).select(key, "text")
-        .join(F.broadcast(chosen), key).select(F.col(label).alias("label"), "text")
+        .join(chosen, key).select(F.col(label).alias("label"), "text")
     )

@@ -4,18 +4,23 @@ from __future__ import annotations
 
 import os
 import re
-import struct
+from collections.abc import Iterable, Iterator
 from functools import cache
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 VOCABULARY = "byte_bpe_50k.json"
-CACHED_PIECES = 600_000
+CACHED_PIECES = 200_000
 _SPACE_RUN = re.compile(r"\s\s")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+BLOCK_CHARS = 4_000_000
+_TOGETHER = 32  # new pieces encoded in one text
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -24,37 +29,94 @@ def vocabulary_path(folder: str | None = None) -> str:
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece and remembers the ids of every piece.
+    """Encodes texts piece by piece and remembers the ids of the pieces met lately.
 
-    A byte-level BPE never joins bytes across a single space that stands
-    between two other characters. Texts are therefore cut there, and only
-    pieces not met before go to the tokenizer. The result equals that of
-    encoding the whole text.
+    A byte-level BPE never joins bytes across a single space or line feed that
+    stands between two other characters. Texts are therefore cut there, and only
+    pieces not met before go to the tokenizer. The result equals that of encoding
+    the whole text. A piece without a space before it is written with a line feed
+    in front.
     """
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         self.tokenizer = Tokenizer.from_file(path)
-        self.starts: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
-
-    def _learn(self, known: dict[str, bytes], wanted: set[str], prefix: str) -> None:
-        if len(known) > CACHED_PIECES:
-            known.clear()
-        new = list(wanted.difference(known))
-        for start in range(0, len(new), 10_000):
-            part = new[start : start + 10_000]
-            for piece, found in zip(part, self.tokenizer.encode_batch_fast([prefix + p for p in part], add_special_tokens=False)):
-                ids = found.ids
-                known[piece] = struct.pack(f"<{len(ids)}I", *ids)
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+        # ids that begin with a space, which this vocabulary writes as a dotted G
+        spaced = (self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size()))
+        self.spaced = np.array([t.startswith("\u0120") for t in spaced])
+        self.recent: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, new: list[str]) -> None:
+        """Take in new pieces; those that hold no space share a text, which is cut where an id begins with a space."""
+        plain, alone = [], []
+        for piece in new:
+            (plain if piece and " " not in piece and piece[0] != "\n" else alone).append(piece)
+        self.recent.update(zip(alone, self._encode([p if p[:1] == "\n" else " " + p for p in alone])))
+        groups = [plain[i : i + _TOGETHER] for i in range(0, len(plain), _TOGETHER)]
+        data = b"".join(self._encode([" " + " ".join(g) for g in groups]))
+        starts = (4 * np.flatnonzero(self.spaced[np.frombuffer(data, "<u4")])).tolist()
+        self.recent.update(zip(plain, (data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])), strict=True))
+
+    def _ids(self, pieces: list[str]) -> list[bytes]:
+        """Ids of distinct pieces; those not asked for since the last but one full table are forgotten."""
+        if len(self.recent) > CACHED_PIECES:
+            self.earlier, self.recent = self.recent, {}
+        missing = [p for p in pieces if p not in self.recent]
+        self.recent.update((p, self.earlier[p]) for p in missing if p in self.earlier)
+        self._learn([p for p in missing if p not in self.earlier])
+        return list(map(self.recent.__getitem__, pieces))
+
+    def _cut(self, texts: list[str]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """Ids of the distinct pieces, the number of each piece of all texts in a row, and where each text begins there.
+
+        No text begins with a space run. The ids of each text begin with that of a line feed.
+        """
+        spaced = [_SINGLE_SPACE.split("\n" + t) if _SPACE_RUN.search(t) else None for t in texts]
+        lists = pc.split_pattern(pa.array(["\n" + t.replace("\n", " \n") for t in texts], pa.large_string()), " ")
+        if any(spaced):
+            lists = pa.array([s or p for s, p in zip(spaced, lists.to_pylist())], lists.type)
+        pieces = lists.flatten().dictionary_encode()
+        return self._ids(pieces.dictionary.to_pylist()), pieces.indices.to_numpy(), lists.offsets.to_numpy()
+
+    def _blocks(self, texts: Iterable[str | None]) -> Iterator[tuple[dict[int, bytes], list[bytes], np.ndarray, np.ndarray, np.ndarray]]:
+        """For each block of texts: ids of those encoded whole, ids of the distinct pieces, the number of each piece,
+        how many ids all pieces up to there have, and the same at the edges of the texts."""
+        for block in _by_length(texts):
+            whole = {i: self._encode([t])[0] for i, t in enumerate(block) if t[:1].isspace() and _SPACE_RUN.search(t)}
+            known, piece, begins = self._cut(["" if i in whole else t for i, t in enumerate(block)])
+            ends = np.r_[0, np.cumsum(np.array([len(ids) // 4 for ids in known])[piece])]
+            yield whole, known, piece, ends, ends[begins]
+
+    def count(self, texts: Iterable[str | None]) -> Iterator[int]:
+        """Number of ids of every text."""
+        for whole, _, _, _, edges in self._blocks(texts):
+            for i, n in enumerate((np.diff(edges) - 1).tolist()):
+                yield len(whole[i]) // 4 if i in whole else n
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of every text as little-endian unsigned 32-bit integers; none for null and empty texts."""
-        cut = [(_SINGLE_SPACE.split(t) if _SPACE_RUN.search(t) else t.split(" ")) if t else [""] for t in texts]
-        self._learn(self.starts, {p[0] for p in cut}, "")
-        self._learn(self.pieces, set().union(*(p[1:] for p in cut)), " ")
-        ids = self.pieces.__getitem__
-        return [self.starts[p[0]] + b"".join(map(ids, p[1:])) for p in cut]
+        for whole, known, piece, ends, edges in self._blocks(texts):
+            place = np.cumsum([0, *(len(ids) // 4 for ids in known)])[piece]
+            ids = np.frombuffer(b"".join(known), "<u4")[np.repeat(place - ends[:-1], np.diff(ends)) + np.arange(ends[-1])]
+            for i, (a, b) in enumerate(zip(edges, edges[1:])):
+                yield whole[i] if i in whole else ids[a + 1 : b].tobytes()
+
+
+def _by_length(texts: Iterable[str | None]) -> Iterator[list[str]]:
+    """The texts in blocks of about ``BLOCK_CHARS`` characters."""
+    block, size = [], 0
+    for text in texts:
+        block.append(text or "")
+        size += len(block[-1])
+        if size > BLOCK_CHARS:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
 
 
 @cache
@@ -68,6 +130,6 @@ def token_count(text: Column, path: str) -> Column:
 
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
-        return pd.Series([len(ids) // 4 for ids in encoder(path).encode(list(texts))], dtype="int64")
+        return pd.Series(list(encoder(path).count(texts)), dtype="int64")
 
     return count.asNondeterministic()(text)

@@ -164,7 +164,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", per_
     ``docs`` has ``key``, ``text`` and ``lang``; ``labels`` has ``key`` and
     ``toxic`` (0, 1 or null). A quarter of the sample sets the thresholds. A
     language gets its own where that quarter holds ten texts of each label in
-    it. Without labelled texts every score stays near 0.5 or below.
+    it. Without a toxic example no text counts as toxic: every score is near 0.
     """
     profiles = learn_profiles(docs, key, per_language=per_language)
     sample = labelled_sample(labels, docs, key, "toxic", per_label).toPandas()
@@ -191,7 +191,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", per_
     found = {str(x): threshold(languages == x) for x in set(languages)}
     overall = threshold(np.ones(len(held), bool))
     return ToxicityModel(net, profiles, {k: v for k, v in found.items() if v is not None},
-                         0.0 if overall is None else overall)
+                         np.inf if not len(toxic) else 0.0 if overall is None else overall)
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:
