@@ -1,22 +1 @@
 """Column expressions built from Spark's built-in functions (no Python UDFs)."""
-
-from starloom.functions.text import (
-    address_field,
-    after_first,
-    coordinate_text,
-    normalize_text,
-    place_label_city,
-    place_label_state,
-    play_key_hash,
-    split_token,
-    try_int,
-    try_long,
-)
-from starloom.functions.time import (
-    calendar_parts,
-    date_key,
-    day_offset_to_date,
-    epoch_ms_to_second,
-    to_event_time,
-    weekday_number,
-)

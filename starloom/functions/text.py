@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,10 +55,12 @@ def address_field(c: Column | str, key: str = "city", strict: bool = False) -> C
     """Value of ``key`` in an address dictionary written as text, else 'Nil'.
 
     The text is read as a dictionary whose keys and values use single or double
-    quotes. The value is trimmed and lower-cased. ``strict`` keeps only values
+    quotes; bare ``None``, ``True`` and ``False`` are read too. The value is trimmed and lower-cased. ``strict`` keeps only values
     made of letters, digits, underscores and spaces.
     """
-    parsed = F.from_json(_col(c), "map<string,string>", {"allowSingleQuotes": "true"})
+    words = [("None", "null"), ("True", "true"), ("False", "false")]
+    text = reduce(lambda t, w: F.regexp_replace(t, rf"(: *){w[0]}(?= *[,}}])", f"$1{w[1]}"), words, _col(c))
+    parsed = F.from_json(text, "map<string,string>", {"allowSingleQuotes": "true"})
     value = F.lower(F.trim(F.try_element_at(parsed, F.lit(key))))
     if strict:
         value = F.when(value.rlike(r"(?U)^[\w ]+$"), value)

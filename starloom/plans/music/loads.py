@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -209,6 +209,14 @@ class PeriodStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
+        self.written: dict[str, int] = {}  # rows that this object has last written to each table
+
+    def _write(self, table: str, df: DataFrame, path: str, mode: str) -> DataFrame:
+        """Write rows, counting them on the way, and return all that the folder then holds."""
+        seen = Observation()
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
+        self.written[table] = seen.get["rows"]
+        return self.spark.read.parquet(path)
 
     def _version(self) -> int:
         versions = read_if_there(self.spark, f"{self.root}/users")
@@ -221,15 +229,13 @@ class PeriodStore:
     def replace(self, table: str, df: DataFrame) -> DataFrame:
         """Write the table anew and return it."""
         path = f"{self.root}/{table}" + (f"/version={self._version() + 1}" if table == "users" else "")
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return self._write(table, df, path, "overwrite")
 
     def append_new(self, table: str, df: DataFrame, key: str) -> DataFrame:
         """Add the rows whose key the table lacks; files written by earlier loads stay as they are."""
         stored = self.read(table)
         new = df if stored is None else df.join(stored.select(key), key, "left_anti").select(*df.columns)
-        new.write.mode("append").parquet(f"{self.root}/{table}")
-        return self.spark.read.parquet(f"{self.root}/{table}")
+        return self._write(table, new, f"{self.root}/{table}", "append")
 
 
 def merge_users(target: DataFrame | None, plays: DataFrame) -> DataFrame:
@@ -314,6 +320,49 @@ FROM k WHERE rn = 1
 """
 
 
+LEDGER_RUNS = ((2018, 11, "append"), (2018, 12, "append"), (2018, 12, "append"), (2018, 12, "truncate_insert"))
+
+
+def music_load_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What each of four scheduled runs changed: November, December, December again, then December alone.
+
+    Each run opens the store anew and finds the tables in its folder, as a run in
+    another process would.
+    """
+    use_utc(spark)
+    root, catalog, ledger = out_dir or run_dir(spark, "music_ledger"), m.read_catalog(spark, data_dir), []
+    for run, (year, month, mode) in enumerate(LEDGER_RUNS, 1):
+        store = PeriodStore(spark, root)
+        before = store.read("songplays")
+        rows_before = 0 if before is None else before.count()
+        fact = load_period(store, table_path(data_dir, m.LOG_TABLE), catalog, year, month, mode=mode, fail_on_empty=False)
+        after = fact.agg(F.count("*").alias("rows"), F.count("song_id").alias("matched")).first()
+        ledger.append((run, f"{year}-{month:02d}", mode, store.read("staging_events").count(), rows_before,
+                       store.written["songplays"], after["rows"], after["matched"], store.read("users").count()))
+    return spark.createDataFrame(ledger, "run int, period string, load_mode string, staged_rows long, rows_before long, "
+                                         "rows_written long, rows_after long, matched_after long, users_after long")
+
+
+MUSIC_LOAD_LEDGER_SQL = "WITH" + _HASHED_ROWS_CTE + """,
+runs(run, period, load_mode, since) AS (
+  VALUES (1, '2018-11', 'append', '2018-11'), (2, '2018-12', 'append', '2018-11'), (3, '2018-12', 'append', '2018-11'),
+         (4, '2018-12', 'truncate_insert', '2018-12')),
+d AS (SELECT *, replace(file_name[10:16], '/', '-') AS month FROM j WHERE starts_with(file_name, 'log_data/')),
+w AS (
+  SELECT run, song_id, row_number() OVER (PARTITION BY run, songplay_id
+                                          ORDER BY month, itemInSession, song_id NULLS LAST, file_name, line_no) AS rn
+  FROM d JOIN runs ON month BETWEEN since AND period),
+f AS (SELECT run, count(*) AS n, count(song_id) AS matched FROM w WHERE rn = 1 GROUP BY run),
+u AS (SELECT run, count(DISTINCT user_id) AS users FROM d JOIN runs ON month BETWEEN '2018-11' AND period GROUP BY run),
+s AS (SELECT run, count(*) AS staged FROM play_log JOIN runs ON starts_with(file_name, 'log_data/' || replace(period, '-', '/') || '/')
+      GROUP BY run)
+SELECT CAST(run AS INTEGER) AS run, period, load_mode, staged, coalesce(lag(n) OVER (ORDER BY run), 0) AS rows_before,
+       CASE load_mode WHEN 'append' THEN n - coalesce(lag(n) OVER (ORDER BY run), 0) ELSE n END AS rows_written,
+       n AS rows_after, matched AS matched_after, users AS users_after
+FROM runs JOIN f USING (run) JOIN u USING (run) JOIN s USING (run)
+"""
+
+
 def dimensions_not_empty_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """After the scheduled load of both months: each dimension's row count and whether it has rows.
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.session import cut_lineage
+
 FORMATS = ("json", "csv", "parquet")
 
 
@@ -44,33 +46,46 @@ def scan_tree(spark: SparkSession, root: str, pattern: str, fmt: str = "json",
     return df.withColumn("file_name", F.col("_metadata.file_path"))
 
 
-def scan_lines(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """Raw text lines with their file and 1-based line number.
+def number_lines(text: DataFrame, file_name: Column) -> DataFrame:
+    """(file_name, line_no, line) of a text scan: lines numbered from 1 in each file, however large it is.
 
-    Each file is read whole and split in its task, so line numbers are exact;
-    a single file must fit in one task's memory.
+    A file is read in blocks, by many tasks. Each line gets its place in its
+    block, and the lines of the blocks before it are added. The lines are written
+    once, because another scan could cut the files into other blocks.
     """
-    whole = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
-             .text(root, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("file_name"), F.col("value")))
-    lines = whole.select("file_name", F.posexplode(F.split(F.col("value"), "\r?\n")).alias("pos", "line"))
-    return lines.where(~((F.col("line") == "") & (F.col("pos") > 0))) \
-        .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    lines = cut_lineage(text.select(
+        file_name.alias("file_name"), F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("id"), F.col("value").alias("line")))
+    blocks = lines.groupBy("file_name", "path", "block").agg(F.min("id").alias("first"), F.count("*").alias("lines"))
+    before = Window.partitionBy("file_name").orderBy("path", "block").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("lines").over(before), F.lit(0)) - F.col("first") + 1
+    return lines.join(blocks.select("path", "block", shift.alias("shift")), ["path", "block"]).select(
+        "file_name", (F.col("id") + F.col("shift")).alias("line_no"), "line")
 
 
-def scan_json_ignorecase(spark: SparkSession, root: str, schema: T.StructType, pattern: str = "*") -> DataFrame:
-    """JSON lines into typed columns, matching keys regardless of case.
+def scan_lines(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+    """Raw text lines with their file's path and 1-based line number; empty lines count but are left out after the first."""
+    text = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).text(root)
+    return number_lines(text, F.col("_metadata.file_path")).where((F.col("line") != "") | (F.col("line_no") == 1))
 
-    Each line is read as a text map, keys are lower-cased (the first of keys
-    that differ only by case wins), and values are cast with ``try_cast`` so a
-    bad value becomes NULL instead of failing the load.
-    """
-    lines = scan_lines(spark, root, pattern)
-    parsed = lines.withColumn("_m", F.from_json("line", "map<string,string>"))
-    lowered = parsed.withColumn("_m", F.map_from_entries(F.transform(F.map_entries("_m"),
-                                lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value")))))
-    cols = [F.try_element_at("_m", F.lit(f.name.lower())).try_cast(f.dataType).alias(f.name) for f in schema.fields]
-    return lowered.select("file_name", "line_no", *cols)
+
+def lower_case_keys(fields: Column) -> Column:
+    """A map with its keys in lower case; the first of keys that differ only by case wins."""
+    entries = F.transform(F.map_entries(fields), lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value")))
+    keys = entries["key"]
+    firsts = F.filter(entries, lambda e, i: F.array_position(keys, e["key"]) == i + 1)
+    return F.map_from_entries(F.when(F.size(F.array_distinct(keys)) < F.size(keys), firsts).otherwise(entries))
+
+
+def typed_fields(fields: str, schema: T.StructType) -> list[Column]:
+    """Columns of ``schema`` from a text map with lower-case keys; a value of another type becomes NULL."""
+    return [F.try_element_at(fields, F.lit(f.name.lower())).try_cast(f.dataType).alias(f.name) for f in schema.fields]
+
+
+def scan_json_ignorecase(spark: SparkSession, root: str, schema: T.StructType, pattern: str = "*") -> DataFrame:
+    """JSON lines into typed columns, matching keys regardless of case; see :func:`lower_case_keys` and :func:`typed_fields`."""
+    parsed = scan_lines(spark, root, pattern).withColumn("_m", lower_case_keys(F.from_json("line", "map<string,string>")))
+    return parsed.select("file_name", "line_no", *typed_fields("_m", schema))
 
 
 def load_errors(lines: DataFrame, schema: T.StructType, table: str) -> DataFrame:
@@ -85,8 +100,7 @@ def load_errors(lines: DataFrame, schema: T.StructType, table: str) -> DataFrame
         F.lit(table).alias("table_name"), "file_name", "line_no", F.lit(None).cast("string").alias("column_name"),
         F.col("line").alias("value"), F.lit("malformed record").alias("reason"))
     lowered = parsed.where(F.col("_m").isNotNull()).withColumn(
-        "_m", F.map_from_entries(F.transform(F.map_entries("_m"),
-                                 lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value")))))
+        "_m", lower_case_keys(F.col("_m")))
     checks = F.array(*[F.struct(F.lit(f.name).alias("c"), F.try_element_at("_m", F.lit(f.name.lower())).alias("v"),
                                 F.lit(f.dataType.simpleString()).alias("t")) for f in schema.fields])
     values = lowered.select("file_name", "line_no", F.explode(checks).alias("x"),
@@ -139,8 +153,8 @@ def scan_csv_skip_lines(spark: SparkSession, root: str, schema: str, skip: int,
                         pattern: str = "*") -> DataFrame:
     """Typed CSV files whose first ``skip`` lines are headers or notes; fields are cast with ``try_cast``.
 
-    Lines are numbered per file (each file read whole in its task), the
-    first ``skip`` dropped, and the rest parsed with the schema.
+    Lines are numbered per file, the first ``skip`` dropped, and the rest parsed
+    with the schema.
     """
     fields = [f.strip().split()[0] for f in schema.split(",")]
     types = [f.strip().split(None, 1)[1] for f in schema.split(",")]

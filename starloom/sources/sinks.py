@@ -31,10 +31,10 @@ def sink_partitioned(df: DataFrame, path: str, cols: list[str], dynamic: bool =
     writer.parquet(path)
 
 
-def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None where nothing has been written yet."""
+def read_if_there(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+    """The table at ``path``, or None where nothing has been written yet."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.format(fmt).load(path)
     except AnalysisException as e:
         if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise

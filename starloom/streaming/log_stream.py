@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starloom.plans.music import model as m
 from starloom.plans.music.loads import HASHED_COLUMNS, hash_key_order, hashed_rows
 from starloom.session import use_utc
+from starloom.sources.sinks import read_if_there
 
 LOG_SCHEMA = m.LOG_SCHEMA
 LATENESS = "4 days"
@@ -70,9 +71,8 @@ def _live_rows(spark: SparkSession, store: str, name: str) -> DataFrame:
     """
     batches = spark.read.parquet(f"{store}/{name}_batches")
     snapshots_path = f"{store}/{name}_snapshots"
-    try:
-        snapshots = spark.read.parquet(snapshots_path)
-    except Exception:
+    snapshots = read_if_there(spark, snapshots_path)
+    if snapshots is None:
         return batches.drop("batch_id")
     upto = snapshots.agg(F.max("upto")).first()[0]
     latest = snapshots.where(F.col("upto") == upto).drop("upto")
@@ -120,6 +120,10 @@ END_OF_STREAM_TS = 253402300799000  # 9999-12-31 23:59:59 UTC in epoch milliseco
 END_OF_STREAM_FOLDER = "end-of-stream"
 
 
+class StreamClosed(Exception):
+    """Files were offered to a stream whose last hours have been emitted."""
+
+
 def ingest_hourly_plays(spark: SparkSession, landing: str, store: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> None:
     """Count plays per (hour of event time, user) as files arrive, emitting each hour once it is final.
@@ -129,9 +133,12 @@ def ingest_hourly_plays(spark: SparkSession, landing: str, store: str, checkpoin
     hour's counts stay in the checkpointed state until the watermark passes
     the hour's end; only then are they emitted (append mode), once. No row up
     to four days late is lost. After ``close_hourly_stream``, the next run
-    emits every hour still open.
+    emits every hour still open. That run is the last one: a later one would drop
+    its plays as too late, so it raises an error instead.
     """
     use_utc(spark)
+    if read_if_there(spark, f"{store}/closed") is not None:
+        raise StreamClosed(f"the hourly plays in {store} are closed; take a new store and checkpoint for further files")
     events = read_log_stream(spark, landing, max_files_per_trigger).withColumn("event_time", F.timestamp_millis("ts"))
     unique = events.withWatermark("event_time", LATENESS).dropDuplicatesWithinWatermark(["file_name", "line_no"])
     per_user = unique.where(F.col("page") == m.PLAY_PAGE).groupBy(
@@ -142,6 +149,9 @@ def ingest_hourly_plays(spark: SparkSession, landing: str, store: str, checkpoin
             .write.mode("overwrite").parquet(f"{store}/hourly_batches/batch_id={batch_id}")
 
     _run(per_user.writeStream.outputMode("append").foreachBatch(append_final), checkpoint)
+    end = read_if_there(spark, f"{landing}/{END_OF_STREAM_FOLDER}", "json")
+    if end is not None:
+        end.write.mode("overwrite").parquet(f"{store}/closed")
 
 
 def close_hourly_stream(spark: SparkSession, landing: str) -> None:
