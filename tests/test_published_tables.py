@@ -5,6 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
+from starloom.plans.arrivals import constraints as k
 from starloom.plans.arrivals import dictionary as d
 from starloom.plans.arrivals import star as s
 from starloom.plans.music import loads as ld
@@ -54,3 +55,25 @@ def test_a_closed_hourly_stream_refuses_later_files(spark, tmp_path):
     log.where("file_name like '%2018-12%'").write.json(f"{tmp_path}/landing/december")
     with pytest.raises(ls.StreamClosed):
         run()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_constraint_report_counts_broken_rules(spark, folder):
+    path = sf_dir(folder)
+    got = {tuple(r)[:3]: r.violations for r in k.arrivals_constraint_report(spark, path).collect()}
+    assert len(got) == 34
+    con = duck_for(path)
+    for table, sql in STAR_SQL.items():
+        con.execute(f"CREATE OR REPLACE TEMP TABLE t AS {sql}")
+        for (name, column, rule), violations in got.items():
+            if name == table and column != "arrive_id":
+                repeated = f"{column} IN (SELECT {column} FROM t GROUP BY 1 HAVING count(*) > 1)"
+                broken = {"width": f"strlen({column}) > {k.WIDTHS.get(column)}", "not_null": f"{column} IS NULL", "unique": repeated,
+                          "primary_key": f"{column} IS NULL OR {repeated}"}[rule]
+                assert violations == con.execute(f"SELECT count(*) FROM t WHERE {broken}").fetchone()[0], (table, column, rule)
+
+
+def test_repeated_and_missing_keys_count_every_row(spark):
+    df = spark.createDataFrame([(1, "a", "x"), (1, "b", "yyy"), (None, "b", None), (2, None, "ää")], "id int, name string, note string")
+    got = {(r.column_name, r.rule): r.violations for r in k.constraint_violations(df, "t", "id", ["note"], ["name"], {"note": 2}).collect()}
+    assert got == {("id", "primary_key"): 3, ("note", "not_null"): 1, ("note", "width"): 2, ("name", "unique"): 2}
