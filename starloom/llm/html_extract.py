@@ -1,10 +1,10 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host come from the same templates. A few pages of every host are
-aligned by simple tree matching. Text that stays the same at a node in all of
-them belongs to the template; what varies is content. Every page is then
-aligned with its host's wrapper, and the template's text is taken out, along
-with the elements that mark themselves as menus, adverts, comments and so on.
+Pages of one host come from the same templates. Every page is aligned with one
+reference page of its host by simple tree matching, so that its text blocks fall
+into that page's slots. A text that fills the same slot beside many different
+texts belongs to the template; what varies is content. The template's text is taken
+out, along with the elements that mark themselves as menus, adverts, comments and so on.
 """
 
 from __future__ import annotations
@@ -12,15 +12,16 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.html_tree import Node, read_page
 from starloom.llm.url_filter import url_host
 from starloom.session import cut_lineage
 
-SAMPLE_PAGES = 8
-LEAST_PAGES = 5
+LEAST_TEXTS_BESIDE = 5
+LEAST_SHARE = 0.5
 
 
 def matched_nodes(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
@@ -39,71 +40,111 @@ def matched_nodes(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
     return best[-1][0] + 1, [(a, b), *best[-1][1]]
 
 
-def induce_wrapper(pages: list[str]) -> str:
-    """Wrapper of pages of one host as JSON: [label, constant texts, children].
+def _text_hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
 
-    The first page is the reference that all others are aligned with. Below
-    ``LEAST_PAGES`` different pages nothing counts as constant.
-    """
-    trees = [read_page(p)[0] for p in dict.fromkeys(pages)]
-    constant = {id(trees[0]): set()}
 
-    def visit(node: Node) -> None:
-        constant[id(node)] = set(node.texts) if len(trees) >= LEAST_PAGES else set()
-        for child in node.children.values():
-            visit(child)
+class Wrapper:
+    """A host's reference tree, its slots numbered from the root down, and the template's text hashes in each slot."""
+
+    def __init__(self, form: str, template: list | None = None) -> None:
+        self.slots: dict[int, int] = {}
+        self.root = self._tree(json.loads(form))
+        self.template = {(t["slot"], t["text"]) for t in template} if template is not None else set()
+
+    def _tree(self, form: list) -> Node:
+        node = Node(form[0])
+        self.slots[id(node)] = len(self.slots)
+        node.children = {c[0]: self._tree(c) for c in form[1]}
+        return node
+
+    def align(self, page: Node) -> dict[int, int]:
+        """Slot of every node of the page that has one, by the node's id."""
+        return {id(b): self.slots[id(a)] for a, b in matched_nodes(self.root, page)[1]}
 
-    visit(trees[0])
-    for tree in trees[1:]:
-        pairs = {id(a): b for a, b in matched_nodes(trees[0], tree)[1]}
-        for key, texts in constant.items():
-            texts &= pairs[key].texts if key in pairs else set()
-    form = lambda node: [node.label, sorted(constant[id(node)]), [form(c) for c in node.children.values()]]
-    return json.dumps(form(trees[0]))
 
+def reference_form(page: str) -> str:
+    """Tree of a page as JSON: [label, children]."""
+    form = lambda node: [node.label, [form(c) for c in node.children.values()]]
+    return json.dumps(form(read_page(page)[0]))
 
-def _wrapper_tree(form: list) -> Node:
-    label, texts, children = form
-    return Node(label, children={c[0]: _wrapper_tree(c) for c in children}, texts=set(texts))
 
+def filled_slots(page: str | None, wrapper: Wrapper) -> tuple[int, list[tuple[int, int, int]]]:
+    """Hash of the page's texts, and (slot, text hash, hash of the text beside it) of all blocks with a slot.
+
+    The text beside a block is the longest other one of the page. A block more than
+    twice as long as that is the page's content itself and stands alone, beside its own text.
+    """
+    root, blocks = read_page(page)
+    slots, kept = wrapper.align(root), [(n, t) for n, t in blocks if not n.aside]
+    longest = sorted({t for _, t in kept}, key=lambda t: (-len(t), t))[:2]
+
+    def beside(text: str) -> str:
+        other = longest[-1] if text == longest[0] else longest[0]
+        return other if 2 * len(other) >= len(text) else text
 
-def main_text(page: str | None, wrapper: Node | None) -> str:
+    found = {(slots[id(n)], _text_hash(t), _text_hash(beside(t))) for n, t in kept if id(n) in slots}
+    return _text_hash("\n".join(t for _, t in kept)), sorted(found)
+
+
+def main_text(page: str | None, wrapper: Wrapper | None) -> str:
     """Text blocks of the page's main part, joined by empty lines.
 
     If the page marks an article or main element, only blocks inside count.
     """
     root, blocks = read_page(page)
-    template = {id(b): a.texts for a, b in matched_nodes(wrapper, root)[1]} if wrapper else {}
-    kept = [(n, t) for n, t in blocks if not n.aside and t not in template.get(id(n), ())]
+    kept = [(n, t) for n, t in blocks if not n.aside]
+    if wrapper and wrapper.template:
+        slots = wrapper.align(root)
+        kept = [(n, t) for n, t in kept if (slots.get(id(n)), _text_hash(t)) not in wrapper.template]
     inside = [(n, t) for n, t in kept if n.main]
     return "\n\n".join(t for _, t in inside or kept)
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, wrapper) from at most ``SAMPLE_PAGES`` pages a host, those with the smallest URL hashes."""
-    order = Window.partitionBy("host").orderBy("_turn", "html")
-    sample = (
-        pages.where(F.col("html").isNotNull()).select("host", "html", F.xxhash64("url", "page_id").alias("_turn"))
-        .withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= SAMPLE_PAGES)
-        .groupBy("host").agg(F.collect_list("html").alias("pages"))
-    )
+    """(host, form, template) of every host, from all its pages.
 
+    A text is template if it fills its slot beside at least ``LEAST_TEXTS_BESIDE``
+    different texts, as many as ``LEAST_SHARE`` of the host's different pages. Copies of
+    one article stand beside the same texts, so however many there are, they stay content.
+    """
     @F.pandas_udf("string")
-    def induce(samples: pd.Series) -> pd.Series:
-        return pd.Series([induce_wrapper(sorted(s)) for s in samples], dtype=object)
-
-    return sample.select("host", induce("pages").alias("wrapper"))
-
-
-def extracted_text(html: Column, wrapper: Column) -> Column:
-    """Main text of an HTML column; null pages give an empty text."""
+    def form(html: pd.Series) -> pd.Series:
+        return html.map(reference_form)
+
+    @F.pandas_udf("page long, slots array<struct<slot: int, text: long, beside: long>>")
+    def fill(html: pd.Series, forms: pd.Series) -> pd.DataFrame:
+        wrappers = {f: Wrapper(f) for f in forms.unique()}
+        rows = [filled_slots(p, wrappers[f]) for p, f in zip(html, forms)]
+        slots = [[dict(slot=s, text=t, beside=b) for s, t, b in found] for _, found in rows]
+        return pd.DataFrame({"page": [page for page, _ in rows], "slots": slots})
+
+    pages = pages.where(F.col("html").isNotNull())
+    turn = F.struct(F.xxhash64("url", "page_id"), "html")
+    references = cut_lineage(pages.groupBy("host").agg(F.min(turn)["html"].alias("html")).select("host", form("html").alias("form")))
+    filled = cut_lineage(pages.join(references, "host").select("host", fill.asNondeterministic()("html", "form").alias("f")))
+    different = filled.select("host", "f.page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    seen = filled.select("host", F.explode("f.slots").alias("s")).select("host", "s.*").distinct()
+    often = seen.groupBy("host", "slot", "text").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_TEXTS_BESIDE)
+    template = often.join(different, "host").where(F.col("n") >= LEAST_SHARE * F.col("pages")).groupBy("host").agg(
+        F.sort_array(F.collect_list(F.struct("slot", "text"))).alias("template"))  # about twice the blocks of a page at most
+    return references.join(template, "host", "left")
+
+
+def extracted_text(html: Column, host: Column, form: Column, template: Column) -> Column:
+    """Main text of an HTML column by the wrapper of its host; null pages give an empty text."""
 
     @F.pandas_udf("string")
-    def extract(pages: pd.Series, wrappers: pd.Series) -> pd.Series:
-        trees = {w: _wrapper_tree(json.loads(w)) for w in wrappers.dropna().unique()}
-        return pd.Series([main_text(p, trees.get(w)) for p, w in zip(pages, wrappers)], dtype=object)
+    def extract(pages: pd.Series, hosts: pd.Series, forms: pd.Series, templates: pd.Series) -> pd.Series:
+        wrappers: dict[str, Wrapper] = {}
+        texts = []
+        for page, name, tree, found in zip(pages, hosts, forms, templates):
+            if found is not None and name not in wrappers:
+                wrappers[name] = Wrapper(tree, found)
+            texts.append(main_text(page, wrappers.get(name)))
+        return pd.Series(texts, dtype=object)
 
-    return extract.asNondeterministic()(html, wrapper)  # evaluated once, however often it is used
+    return extract.asNondeterministic()(html, host, form, template)  # evaluated once, however often it is used
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -116,7 +157,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     wrappers = cut_lineage(host_wrappers(pages))
     return (
         pages.join(wrappers, "host", "left")
-        .select("page_id", "url", extracted_text(F.col("html"), F.col("wrapper")).alias("text"))
+        .select("page_id", "url", extracted_text(*map(F.col, ("html", "host", "form", "template"))).alias("text"))
         .withColumn("n_chars", F.length("text").cast("long"))
     )
 

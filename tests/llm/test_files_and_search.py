@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starloom.llm import simple8b
-from starloom.llm.html_extract import extract_pages, induce_wrapper, main_text
+from starloom.llm.html_extract import extract_pages, host_wrappers, main_text
 from starloom.llm.merkle_audit import audit_replicas
 from starloom.llm.packing import bucket_lengths, pack
 from starloom.llm.token_files import read_token_files, write_token_files
@@ -117,7 +117,8 @@ def test_skipped_elements_without_end_tag_keep_the_page():
 
 def test_wrappers_take_out_constant_text(spark):
     page = "<body><div class=top>Daily News</div><div class=story>Story {0}</div></body>"
-    assert '"Daily News"' in induce_wrapper([page.format(i) for i in range(6)])
+    six = spark.createDataFrame([("n.org", page.format(i), str(i), i) for i in range(6)], "host string, html string, url string, page_id int")
+    assert [len(r["template"]) for r in host_wrappers(six).collect()] == [1]
     rows = [(i, "http://n.org/" + str(i), page.format(i), 1) for i in range(20)] + [(50, None, None, 1), (51, "http://alone.org", page.format(1), 1)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, host int")
     got = {r["page_id"]: r["text"] for r in extract_pages(pages).collect()}
