@@ -57,14 +57,18 @@ def rowstore_fact(log: DataFrame, catalog: DataFrame) -> DataFrame:
     return rowstore_fact_from_plays(m.unique_lines(m.plays(log)), catalog)
 
 
-def rowstore_fact_from_plays(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """``rowstore_fact`` over plays already reduced to one row per (file, line)."""
+def rowstore_rows(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Fact rows in no order and without keys, from plays with one row per (file, line)."""
     lookup = (catalog.groupBy("title", "artist_name")
               .agg(F.min_by(F.struct("song_id", "artist_id"), "song_id").alias("_m"))
               .select("title", "artist_name", "_m.song_id", "_m.artist_id"))
     joined = rows.join(lookup, (rows["song"] == lookup["title"]) & (rows["artist"] == lookup["artist_name"]), "left")
-    fact = joined.select(*m.fact_columns(joined, F.timestamp_millis("ts")), "file_name", "line_no")
-    keyed = key_sequence(fact, [F.col("file_name"), F.col("line_no")], key="songplay_id", start=1)
+    return joined.select(*m.fact_columns(joined, F.timestamp_millis("ts")), "file_name", "line_no")
+
+
+def rowstore_fact_from_plays(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``rowstore_fact`` over plays already reduced to one row per (file, line)."""
+    keyed = key_sequence(rowstore_rows(rows, catalog), [F.col("file_name"), F.col("line_no")], key="songplay_id", start=1)
     return keyed.select("songplay_id", *m.FACT_COLUMNS)
 
 
@@ -129,6 +133,12 @@ WHERE p.page = 'NextSong'
 
 # ---------------------------------------------------------------- lake
 
+def lake_fact(play_rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Distinct plays that match a song on title, artist and exact duration."""
+    matched = m.matched_plays(play_rows, catalog, with_duration=True)
+    return matched.select(*m.fact_columns(matched)).distinct()
+
+
 def music_lake_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the star as partitioned Parquet folders; the fact holds distinct plays matching songs exactly."""
     use_utc(spark)
@@ -143,8 +153,7 @@ def music_lake_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     time = m.time_dimension_from(plays.select(m.start_second().alias("start_time")), "monday")
     (time.hint("rebalance", "year", "month").write.mode("overwrite").partitionBy("year", "month")
      .parquet(f"{out}/time"))
-    matched = m.matched_plays(plays, cat, with_duration=True)
-    fact = matched.select(*m.fact_columns(matched)).distinct()
+    fact = lake_fact(plays, cat)
     fact = fact.withColumn("year", F.year("start_time")).withColumn("month", F.month("start_time"))
     back = replace_partitioned(fact, f"{out}/songplays", ["year", "month"])
     return back.select(*m.FACT_COLUMNS, F.col("year").cast("int").alias("year"),

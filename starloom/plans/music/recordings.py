@@ -1,4 +1,5 @@
-"""What belongs together: catalogue songs that are one recording, songs heard together, and songs that listeners skip."""
+"""What belongs together: catalogue songs that are one recording, songs heard together, songs that listeners skip,
+and misspelled plays with the song that was meant."""
 
 from __future__ import annotations
 
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.components import connected_components
 from starloom.plans.music import model as m
+from starloom.plans.music.reports import unmatched_plays
 from starloom.session import cut_lineage, use_utc
 
 SAME_RECORDING_SECONDS = 2.0
@@ -127,3 +129,37 @@ SELECT artist, song, count(*) AS plays, count(*) FILTER (WHERE length + gap IS N
        coalesce(sum(least(gap, length)) FILTER (WHERE length + gap IS NOT NULL), 0) AS heard_seconds
 FROM t GROUP BY artist, song
 """
+
+
+# A title of n characters takes at most n/9 edits to a text of which they are a tenth. Cut into one piece more than
+# that, it has a piece that no edit touches. ``{n}`` stands for the length.
+_PIECES = "cast({n} div 9 + 1 as int)"
+_PIECE_LENGTH = "cast({n} div ({n} div 9 + 1) as int)"
+
+
+def unmatched_play_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue song meant by each unmatched (artist, song), if one is spelled nearly alike.
+
+    The artist must be the same but for case and spaces. The titles may differ
+    by edits of a tenth of the longer one's characters. Fewest edits win, then
+    the smallest song id. Titles are compared only where they share a piece that
+    the edits cannot all have touched, at about the same place; no match is lost.
+    """
+    missed = cut_lineage(unmatched_plays(spark, data_dir).select(
+        "artist", "song", "plays", _plain("artist").alias("band"), _plain("song").alias("heard")))
+    titles = m.read_catalog(spark, data_dir).groupBy(_plain("artist_name").alias("band"), _plain("title").alias("title")).agg(
+        F.min("song_id").alias("song_id"))
+    size = {"n": "length(title)"}
+    pieces = titles.withColumn("size", F.expr(_PIECE_LENGTH.format(**size))).withColumn(
+        "i", F.explode(F.expr(f"sequence(0, {_PIECES.format(**size)} - 1)"))).selectExpr(
+        "band", "title", "song_id", "i * size + 1 as place", "substring(title, i * size + 1, size) as piece")
+    # Titles within reach of a text of m characters have 9m/10 to 10m/9 of them.
+    sizes = f"array_distinct(transform(sequence((9 * length(heard) + 9) div 10, 10 * length(heard) div 9), n -> {_PIECE_LENGTH.format(n='n')}))"
+    probes = missed.select("band", "heard").distinct().withColumn("size", F.explode(F.expr(sizes))).withColumn(
+        "at", F.explode(F.expr("sequence(1, length(heard) - size + 1)"))).selectExpr(
+        "band", "heard", "at", "substring(heard, at, size) as piece")
+    edits = F.expr("levenshtein(heard, title, cast(greatest(length(heard), length(title)) div 10 as int))")
+    best = (probes.join(pieces, ["band", "piece"]).where("abs(at - place) <= length(title) div 9")
+            .withColumn("edits", edits).where("edits >= 0")
+            .groupBy("band", "heard").agg(F.min(F.struct("edits", "song_id")).alias("best")))
+    return missed.join(best, ["band", "heard"], "left").select("artist", "song", "plays", "best.song_id", "best.edits")
