@@ -8,6 +8,7 @@ also where its parts appear in another order.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,11 +22,14 @@ LEAST_TILE = 5
 LEAST_COVERAGE = 0.5
 BLOCK_BYTES = 16_000_000
 _BASE = np.uint64(0xD6E8FEB86659FD93)
+#: Characters of scripts that write no blanks between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff]")
 
 
 def _words(text: str | None) -> np.ndarray:
-    """Word hashes without case and punctuation."""
-    return word_hashes((text or "").lower(), NOT_ALPHANUMERIC)[0]
+    """Word hashes without case and punctuation; each character of a script without blanks is a word."""
+    text = (text or "").lower()
+    return word_hashes(text if text.isascii() else _UNSPACED.sub(r" \g<0> ", text), NOT_ALPHANUMERIC)[0]
 
 
 class RunHashes:

@@ -7,8 +7,9 @@ best score so far. Before that, the partial sum over the first components plus
 the Cauchy-Schwarz bound of the rest decides which candidates are scored in
 full, in exact integers.
 
-Queries go to the candidates in blocks of bounded size. Each pass reads the
-candidate table once and returns at most k rows a query and task.
+Queries go to the candidates in blocks of bounded size, one after the other.
+Each pass reads the candidate table once and stores at most k rows a query and
+task, so the driver never holds more than one block.
 """
 
 from __future__ import annotations
@@ -58,10 +59,13 @@ def principal_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
     """Right singular vectors of the vectors of each size, strongest first, from their summed outer products."""
 
     def products(batches):
+        totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for size, part in _by_size(batch):
                 v = _stack(part["v"]).astype(float)
-                yield pd.DataFrame({"size": size, "at": np.arange(size * size), "x": (v.T @ v).ravel()})
+                totals[size] = totals.get(size, 0) + v.T @ v
+        for size, total in totals.items():
+            yield pd.DataFrame({"size": size, "at": np.arange(size * size), "x": total.ravel()})
 
     sums = (vectors.select("v").mapInPandas(products, "size int, at int, x double")
             .groupBy("size", "at").agg(F.sum("x").alias("x")).orderBy("size", "at").toPandas())
@@ -154,7 +158,7 @@ def top_products(vectors: DataFrame, is_query: Column, key: str = "vec_id", vect
             if size in blocks:
                 blocks[size].search(part["id"].to_numpy(np.int64), _stack(part["v"]))
                 blocks[size].clear()
-        found.append(stored.mapInPandas(_search(blocks), "query_id long, vec_id long, score long"))
+        found.append(cut_lineage(stored.mapInPandas(_search(blocks), "query_id long, vec_id long, score long")))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (reduce(DataFrame.union, found).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
             .select("query_id", "rank", "vec_id", "score"))
