@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from starloom.operators.keys import key_dense, key_sequence, next_key_start
+from starloom.operators.keys import key_sequence, next_key_start
 from starloom.operators.merge import merge_insert_ignore, merge_update_columns
 from starloom.operators.quality import check_not_empty
 from starloom.plans.music import model as m
@@ -118,8 +118,7 @@ def music_warehouse_load(spark: SparkSession, data_dir: str, out_dir: str | None
     tables = warehouse_tables(staged_log, staged_cat)
     for name in ("users", "songs", "artists", "time"):
         _write(tables[name], f"{out}/{name}")
-    fact = key_dense(tables["songplays"], key="songplay_id", start=0)
-    return _write(fact.select("songplay_id", *m.FACT_COLUMNS), f"{out}/songplays")
+    return _write(m.numbered_warehouse_fact(staged_log, staged_cat), f"{out}/songplays")
 
 
 # The fact without songplay_id, which numbers the rows in any order.

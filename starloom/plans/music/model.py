@@ -8,12 +8,14 @@ second delivery of the same file share ``(file_name, line_no)``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.text import play_key_hash
 from starloom.functions.time import calendar_parts, epoch_ms_to_second
 from starloom.operators.cleaning import keep_first_per_key
+from starloom.operators.keys import key_dense
+from starloom.session import cut_lineage
 from starloom.sources.tables import read_table
 
 PLAY_PAGE = "NextSong"
@@ -35,6 +37,8 @@ LOG_SCHEMA = (
 )
 
 FACT_COLUMNS = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"]
+SONGS_IN_A_PART = 64
+KEY_BUCKETS = 4096
 
 
 def read_log(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
@@ -50,9 +54,17 @@ def plays(log: DataFrame) -> DataFrame:
     return log.where(F.col("page") == PLAY_PAGE)
 
 
-def unique_lines(log: DataFrame) -> DataFrame:
-    """Each (file_name, line_no) once: drops rows repeated by a second delivery of a file."""
-    return log.dropDuplicates(LINE_KEY)
+def unique_lines(log: DataFrame, lines_together: int | None = None) -> DataFrame:
+    """Each (file_name, line_no) once: drops rows repeated by a second delivery of a file.
+
+    Few lines repeat, so rows are dealt out before they are compared; comparing
+    them first would sort the whole log twice. ``lines_together`` keeps so many
+    neighbouring lines of a file in one task.
+    """
+    if lines_together is None:
+        return log.repartition(*LINE_KEY).dropDuplicates(LINE_KEY)
+    blocks = log.withColumn("_block", F.floor(F.col("line_no") / lines_together))
+    return blocks.repartition("file_name", "_block").dropDuplicates(["file_name", "_block", "line_no"]).drop("_block")
 
 
 def start_second(ts: Column | str = "ts") -> Column:
@@ -145,7 +157,7 @@ def named_matches(catalog: DataFrame) -> DataFrame:
             .select("title", "artist_name", "song_id", "artist_id", "song_title", "artist_label"))
 
 
-def _match_condition(left: DataFrame, right: DataFrame) -> Column:
+def _names_match(left: DataFrame, right: DataFrame) -> Column:
     return (left["song"] == right["title"]) & (left["artist"] == right["artist_name"])
 
 
@@ -159,7 +171,7 @@ def matched_plays(play_rows: DataFrame, catalog: DataFrame, with_duration: bool
     """
     cols = ["title", "artist_name", "song_id", "artist_id"] + (["duration"] if with_duration else [])
     keys = catalog.select(*cols).distinct()
-    cond = _match_condition(play_rows, keys)
+    cond = _names_match(play_rows, keys)
     if with_duration:
         cond = cond & (play_rows["length"] == keys["duration"])
     return play_rows.join(keys, cond, "inner").drop(*[c for c in cols if c not in ("song_id", "artist_id")])
@@ -178,7 +190,7 @@ def plays_left_rounded(play_rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     keys = catalog.select("title", "artist_name", rounded_duration("duration").alias("_dur"), "song_id", "artist_id")
     p = play_rows.withColumn("_len", rounded_duration("length"))
-    cond = _match_condition(p, keys) & (p["_len"] == keys["_dur"])
+    cond = _names_match(p, keys) & (p["_len"] == keys["_dur"])
     return p.join(keys, cond, "left").drop("title", "artist_name", "_dur", "_len")
 
 
@@ -196,10 +208,94 @@ def fact_columns(matched: DataFrame, start: Column | None = None) -> list[Column
     ]
 
 
+def distinct_plays(play_rows: DataFrame) -> DataFrame:
+    """What the fact tells of a play, with its song and artist text: each distinct row once."""
+    named = play_rows.where(F.col("song").isNotNull() & F.col("artist").isNotNull())
+    return named.select(start_second().alias("start_time"), F.col("userId").alias("user_id"), "level",
+                        F.col("sessionId").alias("session_id"), "location", F.col("userAgent").alias("user_agent"),
+                        "song", "artist").distinct()
+
+
+def _own_and_shared_ids(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Match keys whose ids one (title, artist name) leads to, and those whose ids several lead to.
+
+    Only shared ids can give a fact row twice. They are rare, so they are
+    stored apart, where their size can be told before a join.
+    """
+    names = F.count(F.lit(1)).over(Window.partitionBy("song_id", "artist_id"))
+    keys = cut_lineage(catalog_match_keys(catalog).withColumn("_names", names))
+    return keys.where("_names = 1").drop("_names"), cut_lineage(keys.where("_names > 1").drop("_names"))
+
+
+def _matched_rows(once: DataFrame, ids: DataFrame, key: Column | None = None) -> DataFrame:
+    """Fact rows of distinct plays and match keys, with ``key`` before them if given.
+
+    A title can stand for hundreds of songs, and popular ones do. The plays of
+    such a title are dealt over several parts, each with all its songs, so that
+    no task makes all the rows of a title.
+    """
+    parts = ids.groupBy("title", "artist_name").agg(F.ceil(F.count(F.lit(1)) / SONGS_IN_A_PART).cast("int").alias("parts"))
+    songs = ids.join(parts, ["title", "artist_name"]).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    crowded = parts.where("parts > 1").select(F.col("title").alias("song"), F.col("artist_name").alias("artist"), "parts")
+    # At most one row for every SONGS_IN_A_PART records of the catalogue.
+    dealt = once.join(F.broadcast(crowded), ["song", "artist"], "left").withColumn(
+        "part", F.pmod(F.xxhash64("start_time", "session_id", "user_id"), F.coalesce("parts", F.lit(1))).cast("int"))
+    matched = dealt.join(songs, _names_match(dealt, songs) & (dealt["part"] == songs["part"]))
+    return matched.select(*([] if key is None else [key]), *FACT_COLUMNS)
+
+
 def warehouse_fact(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Distinct songplay rows of plays matched on title and artist name (unmatched plays dropped)."""
-    matched = matched_plays(plays(log), catalog)
-    return matched.select(*fact_columns(matched)).distinct()
+    """Distinct songplay rows of plays matched on title and artist name (unmatched plays dropped).
+
+    There can be many times more rows than plays. Plays and match keys are made
+    distinct before they meet, so that the rows needn't be compared, except
+    those with ids that several names lead to.
+    """
+    once = distinct_plays(plays(log))
+    own, shared = _own_and_shared_ids(catalog)
+    return _matched_rows(once, own).union(_matched_rows(once, shared).distinct())
+
+
+def numbered_warehouse_fact(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``warehouse_fact`` with ``songplay_id``, which numbers its rows from 0 without gaps.
+
+    Each play reserves as many numbers as its title has songs, before the rows
+    are made. So they needn't be stored to be counted.
+    """
+    own, shared = _own_and_shared_ids(catalog)
+    once = distinct_plays(plays(log))
+    songs = own.groupBy("title", "artist_name").agg(F.count(F.lit(1)).alias("_songs"))
+    sized = once.join(songs, _names_match(once, songs)).select(*once.columns, "_songs")
+    sized = cut_lineage(sized.withColumn("_bucket", F.pmod(F.xxhash64(*once.columns), F.lit(KEY_BUCKETS))))
+    buckets = sized.groupBy("_bucket").agg(F.sum("_songs").alias("_rows"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)  # one row a bucket
+    buckets = cut_lineage(buckets.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))))
+    inside = Window.partitionBy("_bucket").orderBy(*once.columns).rowsBetween(Window.unboundedPreceding, -1)
+    reserved = sized.withColumn("_inside", F.coalesce(F.sum("_songs").over(inside), F.lit(0))).join(F.broadcast(buckets), "_bucket")
+    reserved = reserved.select(*once.columns, (F.col("_before") + F.col("_inside")).alias("_first"))
+    place = F.row_number().over(Window.partitionBy("title", "artist_name").orderBy("song_id", "artist_id")) - 1
+    rows = _matched_rows(reserved, own.withColumn("_place", place), (F.col("_first") + F.col("_place")).alias("songplay_id"))
+    total = buckets.agg(F.sum("_rows")).first()[0] or 0
+    return rows.union(key_dense(_matched_rows(once, shared).distinct(), "songplay_id", total))
+
+
+def warehouse_fact_counts(log: DataFrame, catalog: DataFrame, by_play: list[Column | str] = (),
+                          by_song: list[str] = ()) -> DataFrame:
+    """How many rows ``warehouse_fact`` has (``fact_rows``), by columns of its plays and by song or artist id.
+
+    Plays and songs of a name are counted apart and multiplied, so the rows are
+    not made, except those with ids that several names lead to.
+    """
+    once = distinct_plays(plays(log))
+    own, shared = _own_and_shared_ids(catalog)
+    played = once.groupBy(*by_play, F.col("song").alias("_song"), F.col("artist").alias("_artist")).agg(F.count(F.lit(1)).alias("_plays"))
+    songs = own.groupBy("title", "artist_name", *by_song).agg(F.count(F.lit(1)).alias("_songs"))
+    single = played.join(songs, (played["_song"] == songs["title"]) & (played["_artist"] == songs["artist_name"])).drop(
+        "_song", "_artist", "title", "artist_name")
+    by = [c for c in single.columns if c not in ("_plays", "_songs")]
+    several = _matched_rows(once, shared).distinct().select(*by_play, *by_song, F.lit(1).alias("fact_rows"))
+    counts = single.select(*by, (F.col("_plays") * F.col("_songs")).alias("fact_rows")).union(several)
+    return counts.groupBy(*by).agg(F.coalesce(F.sum("fact_rows"), F.lit(0)).cast("long").alias("fact_rows"))
 
 
 def hashed_fact(play_rows: DataFrame, catalog: DataFrame, extra: list[str] | None = None) -> DataFrame:

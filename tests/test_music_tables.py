@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.plans.music import activity as a
 from starloom.plans.music import dimensions as d
 from starloom.plans.music import logs as lg
+from starloom.plans.music import loads, reports
+from starloom.plans.music import model as m
 from starloom.plans.music import query_tables as qt
 from tests.conftest import assert_same_rows, duck_for, rows_of_duck, rows_of_spark, sf_dir
 
@@ -92,3 +95,34 @@ def test_later_log_files_keep_the_lines_of_a_day(spark, tmp_path):
     lg.log_dedup_by_day(spark, str(tmp_path / "a"), out)
     both = lg.log_dedup_by_day(spark, str(tmp_path / "b"), out)
     assert both.count() == log.select("file_name", "line_no").distinct().count()
+
+
+def _shared_names(spark, path):
+    """Made-up plays and songs: one song id under two titles, a crowded title, and plays within one second."""
+    songs = [(f"S{i}", "Hit", "Band", "A1", f"{i}") for i in range(150)] + [
+        ("S0", "Hit (live)", "Band", "A1", "x"), ("T", "Other", "Band", "A1", "y"), ("T", "Other", "Band", "A2", "z")]
+    spark.createDataFrame(songs, "song_id string, title string, artist_name string, artist_id string, file_name string") \
+        .selectExpr("*", "1 AS num_songs", "0 AS year", "1.5D AS duration", "'' AS artist_location", "0D AS artist_latitude",
+                    "0D AS artist_longitude").write.parquet(f"{path}/song_catalog.parquet")
+    plays = [(f"f{i % 2}", i, song, 1541030448000 + i % 3, "free" if i % 2 else "paid")
+             for i, song in enumerate(["Hit", "Hit", "Hit (live)", "Hit (live)", "Other", "None", None])]
+    spark.createDataFrame(plays + plays[:2], "file_name string, line_no long, song string, ts long, level string").selectExpr(
+        "*", "'NextSong' AS page", "'Band' AS artist", "'7' AS userId", "3L AS sessionId", "'Here' AS location", "'x' AS userAgent",
+        "'F' AS firstName", "'L' AS lastName", "'F' AS gender").write.parquet(f"{path}/play_log.parquet")
+
+
+def test_fact_counts_equal_the_fact_where_songs_share_names(spark, tmp_path):
+
+    _shared_names(spark, tmp_path)
+    path = str(tmp_path)
+    con = duckdb.connect()
+    for t in ("play_log", "song_catalog"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}/{t}.parquet/*.parquet')")
+    log, catalog = m.read_log(spark, path), m.read_catalog(spark, path)
+    assert_same_rows(rows_of_spark(m.warehouse_fact(log, catalog)), rows_of_duck(con, loads.MUSIC_WAREHOUSE_LOAD_SQL))
+    for fn, sql in ((reports.plays_by_level, reports.PLAYS_BY_LEVEL_SQL), (reports.traffic_by_hour, reports.TRAFFIC_BY_HOUR_SQL),
+                    (reports.top_artists, reports.TOP_ARTISTS_SQL), (d.star_row_counts, d.STAR_ROW_COUNTS_SQL)):
+        assert_same_rows(rows_of_spark(fn(spark, path)), rows_of_duck(con, sql))
+    fact = loads.music_warehouse_load(spark, path, f"{path}/out")
+    assert sorted(r.songplay_id for r in fact.collect()) == list(range(fact.count()))
+    assert_same_rows(rows_of_spark(fact.drop("songplay_id")), rows_of_duck(con, loads.MUSIC_WAREHOUSE_LOAD_SQL))
