@@ -36,10 +36,13 @@ def _unpack(merged: DataFrame, keys: list[str], packed: list[tuple[str, list[str
 
 
 def merge_insert_ignore(target: DataFrame | None, batch: DataFrame, keys: list[str],
-                        order: list[str | Column]) -> DataFrame:
-    """Insert-or-ignore: the first row per key wins; keys already in the target keep their row."""
+                        order: list[str | Column], columns: list[str] | None = None) -> DataFrame:
+    """Insert-or-ignore: the first row per key wins; keys already in the target keep their row.
+
+    With ``columns``, the result has only the keys and these; columns that serve the order alone aren't moved twice.
+    """
     stacked = _stack(target, batch)
-    values = [c for c in stacked.columns if c not in keys and c != _SRC]
+    values = [c for c in columns or stacked.columns if c not in keys and c != _SRC]
     merged = stacked.groupBy(*keys).agg(F.min_by(F.struct(*values), _load_order(order)).alias("_first"))
     return _unpack(merged, keys, [("_first", values)])
 

@@ -199,10 +199,12 @@ def hashed_rows(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     return m.hashed_fact(plays, catalog, extra=["itemInSession", "file_name", "line_no"])
 
 
-def merge_hashed(target: DataFrame | None, rows: DataFrame) -> DataFrame:
-    """Insert-or-ignore by hashed key: keys in the target keep their row; among new rows the first wins."""
-    merged = merge_insert_ignore(target, rows, ["songplay_id"], hash_key_order())
-    return merged.select(*HASHED_COLUMNS)
+def merge_hashed(target: DataFrame | None, rows: DataFrame, columns: list[str] = HASHED_COLUMNS) -> DataFrame:
+    """Insert-or-ignore by hashed key: keys in the target keep their row; among new rows the first wins.
+
+    Only ``columns`` of the winning rows are carried along.
+    """
+    return merge_insert_ignore(target, rows, ["songplay_id"], hash_key_order(), columns).select(*columns)
 
 
 # ---------------------------------------------------------------- scheduled loads
