@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.components import connected_components
+from starloom.operators.keys import key_sequence
 from starloom.plans.music import model as m
 from starloom.plans.music.reports import unmatched_plays
 from starloom.session import cut_lineage, use_utc
@@ -14,6 +15,7 @@ from starloom.session import cut_lineage, use_utc
 SAME_RECORDING_SECONDS = 2.0
 SUGGESTIONS = 10
 SONGS_IN_A_PART = 200
+PAIRS_IN_A_TASK = 4_000_000
 SKIP_SECONDS = 1.0
 
 
@@ -64,26 +66,28 @@ JOIN (SELECT master_song_id, CAST(sum(n) AS BIGINT) AS records FROM masters JOIN
 def songs_heard_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every song, the ten others heard in the most sessions with it.
 
-    Each pair of a session's songs is made once. Sessions with many songs are
-    cut into parts, and only two parts meet in one task. The pairs are counted
-    before they are shuffled by song, and each task ranks its own songs first.
+    Songs are numbered in the order of their names. Each song is sent with the
+    lists of songs of its sessions to one task, which counts and ranks them, so
+    that no pair is shuffled. Sessions with many songs are cut into parts, and only
+    two parts meet in one task.
     """
     plays = m.read_log(spark, data_dir).where((F.col("page") == m.PLAY_PAGE) & F.col("artist").isNotNull() & F.col("song").isNotNull())
-    heard = plays.select("sessionId", F.struct("artist", "song").alias("title")).distinct()
-    parts = heard.groupBy("sessionId").agg(F.ceil(F.count("*") / SONGS_IN_A_PART).cast("int").alias("parts")).where("parts > 0")
-    dealt = cut_lineage(heard.join(parts, "sessionId").withColumn("part", F.pmod(F.xxhash64("title"), "parts").cast("int")))
-    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    one = dealt.select("sessionId", F.col("part").alias("i"), every_part.alias("j"), F.col("title").alias("a"))
-    other = dealt.select("sessionId", every_part.alias("i"), F.col("part").alias("j"), F.col("title").alias("b"))
-    pairs = one.join(other, ["sessionId", "i", "j"]).where("a < b").groupBy("a", "b").agg(F.count("*").alias("sessions"))
-    both = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("x"), F.col("b").alias("y")),
-                                          F.struct(F.col("b").alias("x"), F.col("a").alias("y")))).alias("p"), "sessions")
-    ranked = both.select("p.x", "p.y", "sessions").withColumn(
+    heard = plays.select("sessionId", "artist", "song").distinct()
+    songs = key_sequence(heard.select("artist", "song").distinct(), ["artist", "song"], key="id")
+    numbered = heard.join(songs, ["artist", "song"]).select("sessionId", F.col("id").cast("int").alias("x"))
+    parts = numbered.groupBy("sessionId").agg(F.ceil(F.count("*") / SONGS_IN_A_PART).cast("int").alias("parts"), F.count("*").alias("n"))
+    dealt = cut_lineage(numbered.join(parts, "sessionId").withColumn("part", F.pmod(F.xxhash64("x"), "parts").cast("int")))
+    lists = dealt.groupBy("sessionId", "parts", "part").agg(F.collect_list("x").alias("others"))
+    met = dealt.select("sessionId", F.col("part").alias("i"), "x").join(
+        lists.select("sessionId", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("i"), "others"), ["sessionId", "i"])
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), (dealt.agg(F.sum("n")).first()[0] or 0) // PAIRS_IN_A_TASK)
+    pairs = met.select("x", "others").repartition(tasks, "x").select("x", F.explode("others").alias("y")).where("x <> y")
+    ranked = pairs.groupBy("x", "y").agg(F.count("*").alias("sessions")).withColumn(
         "rank", F.row_number().over(Window.partitionBy("x").orderBy(F.desc("sessions"), "y"))).where(F.col("rank") <= SUGGESTIONS)
-    totals = dealt.groupBy(F.col("title").alias("x")).agg(F.count("*").alias("song_sessions"))
-    return ranked.join(totals, "x").select(
-        "x.artist", "x.song", "rank", F.col("y.artist").alias("other_artist"), F.col("y.song").alias("other_song"),
-        "sessions", "song_sessions")
+    totals = dealt.groupBy("x").agg(F.count("*").alias("song_sessions"))
+    others = songs.select(F.col("id").alias("y"), F.col("artist").alias("other_artist"), F.col("song").alias("other_song"))
+    return ranked.join(totals, "x").join(songs.withColumnRenamed("id", "x"), "x").join(others, "y").select(
+        "artist", "song", "rank", "other_artist", "other_song", "sessions", "song_sessions")
 
 
 SONGS_HEARD_TOGETHER_SQL = """
