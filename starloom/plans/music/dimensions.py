@@ -116,13 +116,19 @@ def star_row_counts(spark: SparkSession, data_dir: str, where: dict[str, str] |
     that table then counts only the rows meeting it.
     """
     use_utc(spark)
-    tables = warehouse_tables(m.read_log(spark, data_dir), m.read_catalog(spark, data_dir))
+    log, catalog = m.read_log(spark, data_dir), m.read_catalog(spark, data_dir)
+    tables = warehouse_tables(log, catalog)
     where = where or {}
     unknown = set(where) - set(tables)
     if unknown:
         raise ValueError(f"no such star tables: {sorted(unknown)}")
     counts = [(df.where(where[name]) if name in where else df).agg(F.count(F.lit(1)).alias("row_count"))
-              .select(F.lit(name).alias("table_name"), "row_count") for name, df in tables.items()]
+              for name, df in tables.items() if name != "songplays" or name in where]
+    names = [name for name in tables if name != "songplays" or name in where]
+    if "songplays" not in where:  # counted without making its rows
+        counts.append(m.warehouse_fact_counts(log, catalog).withColumnRenamed("fact_rows", "row_count"))
+        names.append("songplays")
+    counts = [df.select(F.lit(name).alias("table_name"), "row_count") for name, df in zip(names, counts)]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
