@@ -205,8 +205,7 @@ FROM fact GROUP BY 1 ORDER BY hour_count DESC, hour
 def top_artists(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The k artists with the most songplay fact rows, named by their first catalogue record."""
     log, cat = _inputs(spark, data_dir)
-    fact = m.warehouse_fact(log, cat)
-    counts = fact.groupBy("artist_id").agg(F.count(F.lit(1)).alias("songcount"))
+    counts = m.warehouse_fact_counts(log, cat, by_song=["artist_id"]).withColumnRenamed("fact_rows", "songcount")
     names = cat.groupBy("artist_id").agg(F.min_by("artist_name", "file_name").alias("artist_name"))
     ranked = top_k(counts, [F.desc("songcount"), F.asc("artist_id")], k)
     return ranked.join(names, "artist_id").select("artist_id", "artist_name", "songcount") \
