@@ -180,7 +180,7 @@ fact AS (
 def plays_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of songplay fact rows per subscription level (plays, not users)."""
     log, cat = _inputs(spark, data_dir)
-    return m.warehouse_fact(log, cat).groupBy("level").agg(F.count(F.lit(1)).alias("plays"))
+    return m.warehouse_fact_counts(log, cat, ["level"]).withColumnRenamed("fact_rows", "plays")
 
 
 PLAYS_BY_LEVEL_SQL = "WITH" + _WAREHOUSE_FACT_CTE + """
