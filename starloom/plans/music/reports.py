@@ -191,8 +191,7 @@ SELECT level, count(*) AS plays FROM fact GROUP BY level
 def traffic_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Songplay fact rows per UTC hour of day, busiest hour first."""
     log, cat = _inputs(spark, data_dir)
-    fact = m.warehouse_fact(log, cat)
-    counts = fact.groupBy(F.hour("start_time").alias("hour")).agg(F.count(F.lit(1)).alias("hour_count"))
+    counts = m.warehouse_fact_counts(log, cat, [F.hour("start_time").alias("hour")]).withColumnRenamed("fact_rows", "hour_count")
     return counts.orderBy(F.desc("hour_count"), F.asc("hour"))
 
 
