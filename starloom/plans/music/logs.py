@@ -14,6 +14,8 @@ from starloom.sources.tables import table_path
 # Declared widths of the log staging table's text columns, in UTF-8 bytes.
 STAGING_WIDTHS = {"auth": 20, "gender": 2, "level": 10, "location": 50, "method": 10, "page": 20}
 
+LINES_TOGETHER = 50_000
+
 
 def file_date(c: str = "file_name"):
     """The date written in a log file name (``yyyy-MM-dd`` before ``-events``)."""
@@ -84,12 +86,13 @@ def log_dedup_by_day(spark: SparkSession, data_dir: str, out_dir: str | None = N
     use_utc(spark)
     out = out_dir or run_dir(spark, "log_by_day")
     log = m.read_log(spark, data_dir)
-    rows = m.unique_lines(log).withColumn("event_date", F.to_date(F.timestamp_millis("ts")))
+    # Neighbouring lines are of few days, so each task writes few files and the rows needn't be moved again by day.
+    rows = m.unique_lines(log, LINES_TOGETHER).withColumn("event_date", F.to_date(F.timestamp_millis("ts")))
     stored = read_if_there(spark, out)
     if stored is not None:
         touched = stored.join(rows.select("event_date").distinct(), "event_date", "left_semi")
         rows = cut_lineage(m.unique_lines(rows.unionByName(touched)))  # written aside, as it reads what it replaces
-    back = replace_partitioned(rows, out, ["event_date"], dynamic=True)
+    back = replace_partitioned(rows, out, ["event_date"], dynamic=True, gather=stored is not None)
     cols = ["file_name", "line_no", "event_date"] + [c for c in log.columns if c not in ("file_name", "line_no")]
     return back.select(*[F.col(c).cast("date").alias(c) if c == "event_date" else F.col(c) for c in cols])
 

@@ -16,16 +16,17 @@ def sink_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def sink_partitioned(df: DataFrame, path: str, cols: list[str], dynamic: bool = False) -> None:
+def sink_partitioned(df: DataFrame, path: str, cols: list[str], dynamic: bool = False, gather: bool = True) -> None:
     """Write Parquet partitioned by ``cols``.
 
     A rebalance hint clusters rows by the partition columns, so each task
     writes few folders, while adaptive execution splits a partition value
     that holds too many rows (one busy month) over several tasks instead of
     one. ``dynamic`` replaces only the partitions present in ``df`` and
-    leaves the rest of the folder untouched.
+    leaves the rest of the folder untouched. ``gather=False`` leaves out the
+    rebalance, for rows whose partitions already lie together.
     """
-    writer = df.hint("rebalance", *cols).write.mode("overwrite").partitionBy(*cols)
+    writer = (df.hint("rebalance", *cols) if gather else df).write.mode("overwrite").partitionBy(*cols)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
@@ -41,13 +42,13 @@ def read_if_there(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
         return None
 
 
-def replace_partitioned(df: DataFrame, path: str, cols: list[str], dynamic: bool = False) -> DataFrame:
+def replace_partitioned(df: DataFrame, path: str, cols: list[str], dynamic: bool = False, gather: bool = True) -> DataFrame:
     """``sink_partitioned``, then the table as it now reads, also where it has no row.
 
     A partitioned write of no rows leaves no file, so an empty table gets one
     that tells its columns.
     """
-    sink_partitioned(df, path, cols, dynamic)
+    sink_partitioned(df, path, cols, dynamic, gather)
     back = read_if_there(df.sparkSession, path)
     if back is None:
         sink_parquet(df.limit(0), path)
