@@ -55,7 +55,7 @@ def load_event_csv(spark: SparkSession, source: str, table: str) -> DataFrame:
     last = max(EVENT_CSV_FIELDS)
     fields = F.from_csv("line", ", ".join(f"_{i} string" for i in range(last + 1)), {"escape": '"', "maxCharsPerColumn": "-1"})
     types = {f.name: f.dataType for f in EVENT_SCHEMA.fields}
-    lines.join(files, "file_name").withColumn("_f", fields).select(
+    lines.join(F.broadcast(files), "file_name").withColumn("_f", fields).select(
         "file_name", F.col("line_no").alias("line"), (F.col("before") + F.col("line_no")).alias("load_order"),
         *(F.nullif(F.col(f"_f._{i}"), F.lit("")).try_cast(types[n]).alias(n) for i, n in EVENT_CSV_FIELDS.items())).write.parquet(table)
     return spark.read.parquet(table)

@@ -59,7 +59,8 @@ def number_lines(text: DataFrame, file_name: Column) -> DataFrame:
     blocks = lines.groupBy("file_name", "path", "block").agg(F.min("id").alias("first"), F.count("*").alias("lines"))
     before = Window.partitionBy("file_name").orderBy("path", "block").rowsBetween(Window.unboundedPreceding, -1)
     shift = F.coalesce(F.sum("lines").over(before), F.lit(0)) - F.col("first") + 1
-    return lines.join(blocks.select("path", "block", shift.alias("shift")), ["path", "block"]).select(
+    # One row a block of a file: small enough to send everywhere, so that no line is moved.
+    return lines.join(F.broadcast(blocks.select("path", "block", shift.alias("shift"))), ["path", "block"]).select(
         "file_name", (F.col("id") + F.col("shift")).alias("line_no"), "line")
 
 
