@@ -41,6 +41,10 @@ def hash_key_order() -> list:
 
 HASHED_COLUMNS = ["songplay_id"] + m.FACT_COLUMNS
 
+# What the loads need of a play; the log's other columns are not moved.
+PLAY_COLUMNS = ["file_name", "line_no", "artist", "firstName", "gender", "itemInSession", "lastName", "length", "level",
+                "location", "sessionId", "song", "ts", "userAgent", "userId"]
+
 
 def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     writer = df.write.mode("overwrite")
@@ -78,7 +82,7 @@ def music_rowstore_load(spark: SparkSession, data_dir: str, out_dir: str | None
     out = out_dir or run_dir(spark, "music_rowstore")
     log, cat = m.read_log(spark, data_dir), m.read_catalog(spark, data_dir)
     # Users, time and the fact all read the plays; kept for this run only.
-    plays = m.unique_lines(m.plays(log)).persist(StorageLevel.MEMORY_AND_DISK)
+    plays = m.unique_lines(m.plays(log).select(*PLAY_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
     _write(m.song_dimension(cat), f"{out}/songs")
     _write(m.artist_dimension(cat), f"{out}/artists")
     users = merge_update_columns(
