@@ -285,7 +285,7 @@ def load_period(store: PeriodStore, log_path: str, catalog: DataFrame, year: int
     staged = stage_period(spark, log_path, fmt, m.month_prefix(year, month), f"{store.root}/staging_events", schema)
     store.replace("staging_songs", catalog)
     # The period's plays feed both merges; kept for this run only (a lost block re-reads the staged files).
-    plays = m.unique_lines(m.plays(staged)).persist(StorageLevel.MEMORY_AND_DISK)
+    plays = m.unique_lines(m.plays(staged).select(*PLAY_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = merge_hashed(None, hashed_rows(plays, catalog))
         fact = store.replace("songplays", rows) if mode == "truncate_insert" else store.append_new("songplays", rows, "songplay_id")
