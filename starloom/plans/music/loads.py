@@ -421,8 +421,8 @@ def backfill(spark: SparkSession, fact_path: str, rows: DataFrame, first: str, l
     dates = [r[0] for r in stored.where(_in_range(first, last)).select(F.col("load_date").cast("string")).distinct().collect()]
     existing = stored.where(~_in_range(first, last)).select("songplay_id").distinct()
     existing = cut_lineage(existing)
-    fresh = merge_insert_ignore(None, rows.where(_in_range(first, last)), ["songplay_id"], hash_key_order())
-    fresh = cut_lineage(fresh.join(existing, "songplay_id", "left_anti").select(*HASHED_COLUMNS, "load_date"))
+    fresh = merge_hashed(None, rows.where(_in_range(first, last)), [*HASHED_COLUMNS, "load_date"])
+    fresh = cut_lineage(fresh.join(existing, "songplay_id", "left_anti"))
     rebuilt = {r[0] for r in fresh.select(F.col("load_date").cast("string")).distinct().collect()}
     sink_partitioned(fresh, fact_path, ["load_date"], dynamic=True)
     for date in sorted(set(dates) - rebuilt):  # at most one a day of the range
@@ -438,9 +438,9 @@ def music_backfill(spark: SparkSession, data_dir: str, first: str = "2018-11-10"
     rows = m.hashed_fact(plays, m.read_catalog(spark, data_dir),
                          extra=["itemInSession", "file_name", "line_no", "load_date"])
     rows = cut_lineage(rows)
-    outside = merge_insert_ignore(None, rows.where(~_in_range(first, last)), ["songplay_id"], hash_key_order())
+    outside = merge_hashed(None, rows.where(~_in_range(first, last)), [*HASHED_COLUMNS, "load_date"])
     fact_path = f"{out}/songplays"
-    replace_partitioned(outside.select(*HASHED_COLUMNS, "load_date"), fact_path, ["load_date"])
+    replace_partitioned(outside, fact_path, ["load_date"])
     backfill(spark, fact_path, rows, first, last)
     back = spark.read.parquet(fact_path)
     return back.select(*HASHED_COLUMNS, F.col("load_date").cast("date").alias("load_date"))
