@@ -58,15 +58,19 @@ def erase_users(spark: SparkSession, table: StoredTable, user_ids: list[str]) ->
     touched = before.where("hits > 0").collect()  # one row a partition
     if touched:
         stored = spark.read.parquet(table.path)
-        kept = cut_lineage(stored.where(table.part.isin([t["part"] for t in touched]) & ~users))
+        kept = stored.where(table.part.isin([t["part"] for t in touched]) & ~users)
         if table.partition_by:
-            sink_partitioned(kept, table.path, list(table.partition_by), dynamic=True)
+            # Files are read and written partition by partition, so no row has to change its task.
+            aside = run_dir(spark, "kept")
+            sink_partitioned(kept, aside, list(table.partition_by), gather=False)
+            kept = spark.read.schema(stored.schema).parquet(aside)
+            sink_partitioned(kept, table.path, list(table.partition_by), dynamic=True, gather=False)
             for t in touched:
                 if t["rows"] == t["hits"]:
                     folder = "/".join(f"{c}={NO_VALUE if t[c] is None else t[c]}" for c in table.partition_by)
                     sink_parquet(kept.drop(*table.partition_by).limit(0), f"{table.path}/{folder}")
         else:
-            sink_parquet(kept, table.path)
+            sink_parquet(cut_lineage(kept), table.path)
     after = _rows_by_part(spark, table, users)
     left = after.agg(F.sum("hits")).first()[0]
     if left:
