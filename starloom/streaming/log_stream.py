@@ -42,15 +42,18 @@ def _run(stream_writer, checkpoint: str) -> None:
 
 def ingest_songplays(spark: SparkSession, landing: str, catalog: DataFrame, store: str, checkpoint: str,
                      max_files_per_trigger: int | None = None) -> None:
-    """Process the log files present: each batch's best row per hashed key and per-user partials."""
+    """Process the log files present: each batch's best row per hashed key and per-user partials.
+
+    Both keep one row a key, so lines delivered twice need not be dropped before.
+    Every batch meets the catalogue in a sort-merge join: a broadcast would
+    pass it through the driver each time.
+    """
     use_utc(spark)
+    songs = catalog.hint("merge")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        plays = m.unique_lines(m.plays(batch))
-        rows = hashed_rows(plays, catalog)
-        order = F.struct(*hash_key_order())
-        best = rows.groupBy("songplay_id").agg(F.min_by(F.struct(*rows.columns), order).alias("r")).select("r.*")
-        best.write.mode("overwrite").parquet(f"{store}/songplay_batches/batch_id={batch_id}")
+        plays = m.plays(batch)
+        _merge_songplays(hashed_rows(plays, songs)).write.mode("overwrite").parquet(f"{store}/songplay_batches/batch_id={batch_id}")
         ev = F.struct(*[F.col(c) for c in m.EVENT_ORDER])
         users = plays.groupBy(F.col("userId").alias("user_id")).agg(
             F.min_by(F.struct(F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"),

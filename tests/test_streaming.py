@@ -54,3 +54,16 @@ def test_restart_and_duplicate_delivery_give_one_batch_result(spark, tmp_path):
     hours = plays.groupBy(F.date_trunc("hour", F.timestamp_millis("ts")).alias("window_start")).agg(
         F.count(F.lit(1)).alias("plays"), F.count_distinct("userId").alias("listeners"))
     assert_same_rows(rows_of_spark(ls.current_hourly_plays(spark, store)), rows_of_spark(hours))
+
+
+def test_batches_do_not_pass_the_catalogue_through_the_driver(spark, tmp_path, monkeypatch):
+    path, merge, plans = sf_dir("sf0.001"), ls._merge_songplays, []
+
+    def noted(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return merge(rows)
+
+    monkeypatch.setattr(ls, "_merge_songplays", noted)
+    _land(spark, m.read_log(spark, path), str(tmp_path / "landing"), ["2018-11-05"])
+    ls.ingest_songplays(spark, str(tmp_path / "landing"), m.read_catalog(spark, path), str(tmp_path / "store"), str(tmp_path / "cp"))
+    assert plans and not any("Broadcast" in p for p in plans)
