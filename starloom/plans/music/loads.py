@@ -284,14 +284,11 @@ def load_period(store: PeriodStore, log_path: str, catalog: DataFrame, year: int
     schema = None if fmt == "parquet" else m.LOG_SCHEMA
     staged = stage_period(spark, log_path, fmt, m.month_prefix(year, month), f"{store.root}/staging_events", schema)
     store.replace("staging_songs", catalog)
-    # The period's plays feed both merges; kept for this run only (a lost block re-reads the staged files).
-    plays = m.unique_lines(m.plays(staged).select(*PLAY_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows = merge_hashed(None, hashed_rows(plays, catalog))
-        fact = store.replace("songplays", rows) if mode == "truncate_insert" else store.append_new("songplays", rows, "songplay_id")
-        users = store.replace("users", merge_users(store.read("users"), plays))
-    finally:
-        plays.unpersist()
+    # Both merges keep one row a key, so lines of a second delivery need not be dropped before them.
+    plays = m.plays(staged)
+    rows = merge_hashed(None, hashed_rows(plays, catalog))
+    fact = store.replace("songplays", rows) if mode == "truncate_insert" else store.append_new("songplays", rows, "songplay_id")
+    users = store.replace("users", merge_users(store.read("users"), plays))
     songs = store.replace("songs", m.song_dimension(catalog))
     artists = store.replace("artists", m.artist_dimension(catalog))
     time = store.replace("time", m.time_dimension_from(fact.select("start_time"), "sunday"))

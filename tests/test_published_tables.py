@@ -9,6 +9,7 @@ from starloom.plans.arrivals import constraints as k
 from starloom.plans.arrivals import dictionary as d
 from starloom.plans.arrivals import star as s
 from starloom.plans.music import loads as ld
+from starloom.plans.music import model as m
 from starloom.streaming import log_stream as ls
 from tests.conftest import assert_same_rows, duck_for, rows_of_duck, rows_of_spark, sf_dir
 
@@ -77,3 +78,15 @@ def test_repeated_and_missing_keys_count_every_row(spark):
     df = spark.createDataFrame([(1, "a", "x"), (1, "b", "yyy"), (None, "b", None), (2, None, "ää")], "id int, name string, note string")
     got = {(r.column_name, r.rule): r.violations for r in k.constraint_violations(df, "t", "id", ["note"], ["name"], {"note": 2}).collect()}
     assert got == {("id", "primary_key"): 3, ("note", "not_null"): 1, ("note", "width"): 2, ("name", "unique"): 2}
+
+
+def test_period_load_moves_plays_only_to_merge_them(spark, tmp_path, monkeypatch):
+    path, merge, plans = sf_dir("sf0.001"), ld.merge_hashed, []
+
+    def noted(target, rows, *more):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return merge(target, rows, *more)
+
+    monkeypatch.setattr(ld, "merge_hashed", noted)
+    ld.load_period(ld.PeriodStore(spark, str(tmp_path)), f"{path}/play_log.parquet", m.read_catalog(spark, path), 2018, 11)
+    assert plans and not any("Repartition" in p or "InMemoryRelation" in p for p in plans)
