@@ -24,16 +24,17 @@ def load_raw_log(spark: SparkSession, source: str, store: str) -> DataFrame:
 
     The log shipper writes each line as the file's name, the line number and the
     JSON text, with tabs between them, so that files of any size can be cut
-    anywhere. Field names match whatever their case. One pass writes both tables:
-    ``outcome=staged`` and ``outcome=rejected`` below ``store``. Returned is one
-    row per line, without the text.
+    anywhere. Field names match whatever their case. The tables are
+    ``outcome=staged`` and ``outcome=rejected`` below ``store``, each written in a
+    pass of its own, since one pass would sort all rows by their outcome.
+    Returned is one row per line, without the text.
     """
     part = F.split("value", "\t", 3)
     lines = spark.read.text(source).select(part[0].alias("file_name"), part[1].try_cast("long").alias("line_no"), part[2].alias("raw"))
-    parsed = lines.withColumn("_m", lower_case_keys(F.from_json("raw", "map<string,string>")))
-    bad = F.col("_m").isNull()
-    parsed.select("file_name", "line_no", F.when(bad, F.col("raw")).alias("raw"), *typed_fields("_m", EVENT_SCHEMA),
-                  F.when(bad, "rejected").otherwise("staged").alias("outcome")).write.partitionBy("outcome").parquet(store)
+    fields = F.from_json("raw", "map<string,string>")
+    good = lines.where(fields.isNotNull()).withColumn("_m", lower_case_keys(fields))
+    good.select("file_name", "line_no", *typed_fields("_m", EVENT_SCHEMA)).write.parquet(f"{store}/outcome=staged")
+    lines.where(fields.isNull()).write.parquet(f"{store}/outcome=rejected")
     written = spark.read.schema(f"file_name string, line_no long, raw string, {_ddl()}, outcome string").parquet(store)
     return written.select("file_name", "line_no", "outcome", *EVENT_SCHEMA.names)
 

@@ -54,15 +54,15 @@ def plays(log: DataFrame) -> DataFrame:
     return log.where(F.col("page") == PLAY_PAGE)
 
 
-def unique_lines(log: DataFrame, lines_together: int | None = None) -> DataFrame:
+def unique_lines(log: DataFrame, lines_together: int | None = None, parts: int | None = None) -> DataFrame:
     """Each (file_name, line_no) once: drops rows repeated by a second delivery of a file.
 
     Few lines repeat, so rows are dealt out before they are compared; comparing
     them first would sort the whole log twice. ``lines_together`` keeps so many
-    neighbouring lines of a file in one task.
+    neighbouring lines of a file in one task. ``parts`` sets the number of tasks.
     """
     if lines_together is None:
-        return log.repartition(*LINE_KEY).dropDuplicates(LINE_KEY)
+        return log.repartition(*filter(None, [parts]), *LINE_KEY).dropDuplicates(LINE_KEY)
     blocks = log.withColumn("_block", F.floor(F.col("line_no") / lines_together))
     return blocks.repartition("file_name", "_block").dropDuplicates(["file_name", "_block", "line_no"]).drop("_block")
 
