@@ -131,10 +131,10 @@ def ingest_hourly_plays(spark: SparkSession, landing: str, store: str, checkpoin
                         max_files_per_trigger: int | None = None) -> None:
     """Count plays per (hour of event time, user) as files arrive, emitting each hour once it is final.
 
-    The watermark trails the latest event time by four days. Repeated (file,
-    line) rows are dropped while the watermark can still see them, and an
-    hour's counts stay in the checkpointed state until the watermark passes
-    the hour's end; only then are they emitted (append mode), once. No row up
+    The watermark trails the latest event time by four days. The checkpointed
+    state holds, for each hour and user, the set of lines (file, line) with a
+    play, so a line delivered again counts once. When the watermark passes the
+    hour's end, the sizes of its sets are emitted (append mode), once. No row up
     to four days late is lost. After ``close_hourly_stream``, the next run
     emits every hour still open. That run is the last one: a later one would drop
     its plays as too late, so it raises an error instead.
@@ -143,9 +143,10 @@ def ingest_hourly_plays(spark: SparkSession, landing: str, store: str, checkpoin
     if read_if_there(spark, f"{store}/closed") is not None:
         raise StreamClosed(f"the hourly plays in {store} are closed; take a new store and checkpoint for further files")
     events = read_log_stream(spark, landing, max_files_per_trigger).withColumn("event_time", F.timestamp_millis("ts"))
-    unique = events.withWatermark("event_time", LATENESS).dropDuplicatesWithinWatermark(["file_name", "line_no"])
-    per_user = unique.where(F.col("page") == m.PLAY_PAGE).groupBy(
-        F.window("event_time", "1 hour").alias("w"), "userId").agg(F.count(F.lit(1)).alias("plays"))
+    # The condition names event_time so that it stays behind the watermark, which every row moves on.
+    plays = events.withWatermark("event_time", LATENESS).where(F.when(F.col("page") == m.PLAY_PAGE, F.col("event_time")).isNotNull())
+    per_user = plays.groupBy(F.window("event_time", "1 hour").alias("w"), "userId").agg(
+        F.size(F.collect_set(F.struct(*m.LINE_KEY))).cast("long").alias("plays"))
 
     def append_final(batch: DataFrame, batch_id: int) -> None:
         batch.select(F.col("w.start").alias("window_start"), "userId", "plays", F.lit(batch_id).alias("_seq")) \

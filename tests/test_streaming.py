@@ -67,3 +67,17 @@ def test_batches_do_not_pass_the_catalogue_through_the_driver(spark, tmp_path, m
     _land(spark, m.read_log(spark, path), str(tmp_path / "landing"), ["2018-11-05"])
     ls.ingest_songplays(spark, str(tmp_path / "landing"), m.read_catalog(spark, path), str(tmp_path / "store"), str(tmp_path / "cp"))
     assert plans and not any("Broadcast" in p for p in plans)
+
+
+def test_hourly_state_holds_one_row_for_each_hour_and_user(spark, tmp_path):
+    landing, store, cp = (str(tmp_path / x) for x in ("landing", "store", "cp"))
+    # Made-up log: two users play 30 songs each within an hour, and both deliveries of the file hold all lines.
+    lines = spark.range(60).select(F.lit("made-up.json").alias("file_name"), F.col("id").alias("line_no"), F.lit(m.PLAY_PAGE).alias("page"),
+                                   (F.lit(1541030400000) + F.col("id") * 1000).alias("ts"), (F.col("id") % 2).cast("string").alias("userId"))
+    for delivery in ("a", "b"):
+        lines.coalesce(1).write.json(f"{landing}/{delivery}")
+    ls.ingest_hourly_plays(spark, landing, store, cp, max_files_per_trigger=1)
+    assert spark.read.format("statestore").load(cp).count() == 2
+    ls.close_hourly_stream(spark, landing)
+    ls.ingest_hourly_plays(spark, landing, store, cp)
+    assert [(r.plays, r.listeners) for r in ls.current_hourly_plays(spark, store).collect()] == [(60, 2)]
