@@ -23,6 +23,16 @@ from starloom.llm.warc_files import read_record, write_warc
 TEXTS = ["It's  a\n test", " lead", "trail ", None, "", "é ü\u00a0x <|endoftext|> y", "a \t b", "word " * 300]
 
 
+def test_a_word_is_encoded_once_whatever_marks_follow_it(monkeypatch):
+    text = "tree tree, tree. tree!?) 12 12; (tree tree's tree', tree<|endoftext|>. \ntree... ... \n, x_ \u00e9t\u00e9: \u00bd% a"
+    encoder, sent = PieceEncoder(vocabulary_path()), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts, *how: sent.extend(texts) or encode(texts, *how))
+    (ids,) = encoder.encode([text])
+    assert np.frombuffer(ids, "<u4").tolist() == Tokenizer.from_file(vocabulary_path()).encode(text, add_special_tokens=False).ids
+    assert [w for t in sent for w in t.split(" ") if w.strip("\u0120,.!?)") == "tree"] == ["\u0120tree"]
+
+
 def test_bucket_lengths_are_optimal():
     rng = np.random.default_rng(1)
     for _ in range(20):
