@@ -10,7 +10,6 @@ from functools import cache
 from operator import add
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
@@ -25,6 +24,7 @@ _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 BLOCK_CHARS = 4_000_000
 SPACE = "\u0120"  # as a byte-level vocabulary writes it
 _TOGETHER = 32  # new pieces encoded in one text
+_AT_ONCE = 64  # texts the tokenizer gets at a time
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -60,8 +60,10 @@ class PieceEncoder:
         self.earlier: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[bytes]:
-        found = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(f.ids, "<u4").tobytes() for f in found]
+        """Ids of every text. What the tokenizer returns takes many times their memory, so it gets a few texts at a time."""
+        encode = (tokenizer or self.tokenizer).encode_batch_fast
+        return [np.array(f.ids, "<u4").tobytes() for i in range(0, len(texts), _AT_ONCE)
+                for f in encode(texts[i : i + _AT_ONCE], add_special_tokens=False)]
 
     def _learn(self, new: list[str]) -> None:
         """Take in new pieces; those that hold no space share a text, which is cut where an id begins with a space."""
@@ -150,8 +152,9 @@ def encoder(path: str) -> PieceEncoder:
 def token_count(text: Column, path: str) -> Column:
     """Number of ids of a text column; 0 for null and empty texts."""
 
-    @F.pandas_udf("long")
-    def count(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(encoder(path).count(texts)), dtype="int64")
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        # only the texts of one block become Python strings at a time
+        return pa.array(encoder(path).count(t.as_py() for t in texts), pa.int64())
 
     return count.asNondeterministic()(text)

@@ -68,6 +68,23 @@ def test_pieces_encode_like_whole_texts():
     assert [np.frombuffer(g, "<u4").tolist() for g in got] == [whole.encode(t or "", add_special_tokens=False).ids for t in TEXTS]
 
 
+def test_the_tokenizer_gets_a_few_texts_at_a_time(monkeypatch):
+    class Recorder:
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        def encode_batch_fast(self, texts, **how):
+            sizes.append(len(texts))
+            return self.tokenizer.encode_batch_fast(texts, **how)
+
+    encoder, whole, sizes = PieceEncoder(vocabulary_path()), Tokenizer.from_file(vocabulary_path()), []
+    monkeypatch.setattr(encoder, "tokenizer", Recorder(encoder.tokenizer))
+    monkeypatch.setattr(encoder, "letters", Recorder(encoder.letters))
+    text = " ".join(f"x{i} {'abcdefghij'[i % 10] * (i // 10 + 1)}" for i in range(5000))
+    assert list(encoder.count([text])) == [len(whole.encode(text, add_special_tokens=False).ids)]
+    assert len(sizes) > 4 and max(sizes) <= 64
+
+
 def test_token_files_keep_order_and_lengths(spark, tmp_path):
     docs = spark.createDataFrame([(100 - i, t) for i, t in enumerate(TEXTS)] + [(-5, "x"), (-5, "x"), (None, "lost")], "doc_id long, text string")
     got = read_token_files(write_token_files(docs, str(tmp_path), vocabulary_path()), str(tmp_path)).toPandas().sort_values(["doc_id", "start"])
